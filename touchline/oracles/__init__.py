@@ -1,0 +1,3 @@
+"""Independent DuckDB SQL for queries whose result SQL can state, used by the tests."""
+
+ORACLE_SQL: dict[str, str] = {}
