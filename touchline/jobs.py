@@ -22,8 +22,10 @@ from touchline.operators import (
 from touchline.plans import ticks
 from touchline.plans.publish import publish
 from touchline.plans.sync import fixture_sync_tick as _sync_tick
+from touchline.session import new_run_dir
 from touchline.sources import feeds
 from touchline.sources.tables import Store
+from touchline.streaming import streams
 
 DEFAULT_AS_OF = "2025-01-18 15:40:00"
 
@@ -461,3 +463,55 @@ def constraint_violations(spark: SparkSession, data_dir: str, as_of: clock.AsOf
     return rules_df.join(counts, ["table_name", "rule"], "left").select(
         "table_name", "rule", F.coalesce("violations", F.lit(0)).cast("long").alias("violations")
     )
+
+
+# --------------------------------------------------------------------------
+# Streams over the landed tables
+# --------------------------------------------------------------------------
+
+def _landed(data_dir: str, table: str) -> str:
+    """The landed files of ``table``, as a glob the file stream source can follow."""
+    return f"{data_dir.rstrip('/')}/{table}*.parquet"
+
+
+def stream_fixture_sync(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """The fixture store after streaming every landed payload onto it in fetch order."""
+    s, _ = _ctx(spark, data_dir, as_of)
+    return streams.stream_fixture_sync(
+        spark, s.fixtures, s.team_aliases, _landed(data_dir, "feed_payloads"), new_run_dir(spark, "stream_fixture_sync")
+    )
+
+
+def stream_leaderboard(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """The standings republished after streaming every landed payload."""
+    s, _ = _ctx(spark, data_dir, as_of)
+    return streams.stream_leaderboard(
+        spark, s.profiles, s.predictions, s.fixtures, s.team_aliases, _landed(data_dir, "feed_payloads"),
+        new_run_dir(spark, "stream_leaderboard"),
+    )
+
+
+def stream_auto_picks(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """The picks table after running the automatic-pick tick on every streamed batch of payloads."""
+    s, _ = _ctx(spark, data_dir, as_of)
+    return streams.stream_auto_picks(
+        spark, s.profiles, s.predictions, s.fixtures, s.team_aliases, _landed(data_dir, "feed_payloads"),
+        new_run_dir(spark, "stream_auto_picks"),
+    )
+
+
+def stream_predictions(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """The picks table after streaming every received pick write, judged at submission time."""
+    s, _ = _ctx(spark, data_dir, as_of)
+    return streams.stream_predictions(
+        spark, s.predictions, s.fixture_versions, _landed(data_dir, "pick_attempts"),
+        new_run_dir(spark, "stream_predictions"),
+    )
+
+
+def stream_reminders(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """The reminder log after streaming every delivery receipt."""
+    s, _ = _ctx(spark, data_dir, as_of)
+    return streams.stream_reminders(
+        spark, s.reminder_log, _landed(data_dir, "reminder_receipts"), new_run_dir(spark, "stream_reminders")
+    )
