@@ -515,3 +515,16 @@ def stream_reminders(spark: SparkSession, data_dir: str, as_of: clock.AsOf | Non
     return streams.stream_reminders(
         spark, s.reminder_log, _landed(data_dir, "reminder_receipts"), new_run_dir(spark, "stream_reminders")
     )
+
+
+# --------------------------------------------------------------------------
+# SQL access
+# --------------------------------------------------------------------------
+
+def sql_catalog(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """Register the store, the leaderboard and the read functions for SQL; returns the board via SQL."""
+    from touchline.plans.catalog import register_sql
+
+    s, t = _ctx(spark, data_dir, as_of)
+    register_sql(spark, s.profiles, s.fixtures, s.predictions, s.reminder_log, s.signups, t)
+    return spark.sql("SELECT * FROM get_leaderboard()")

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from touchline import rules
 from touchline.functions import clock
@@ -26,13 +26,6 @@ UUID_PATTERN = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[
 INTEGER_PATTERN = r"\A\s*([+-]?[0-9]+)\s*\z"
 MIN_AGE, MAX_AGE = 18, 120
 
-SIGNUP_META = T.StructType([
-    T.StructField("phone", T.StringType()),
-    T.StructField("age", T.StringType()),
-    T.StructField("full_name", T.StringType()),
-])
-
-
 @dataclass
 class Applied:
     """A new table and the refused inputs (with a ``reason`` column)."""
@@ -53,13 +46,12 @@ def validate_signups(signups: DataFrame) -> DataFrame:
     ``age_range``. The name is the trimmed name if non-empty, else the email's
     local part, else ``Player``. Refused rows carry null values.
     """
-    meta = F.from_json("raw_user_meta_data", SIGNUP_META)
+    # One JSON pass per row: json_tuple is a generator, so the optimizer cannot
+    # split it into a parse per field.
     df = signups.select(
         "id", "email", "created_at",
-        F.coalesce(_trim_spaces(meta.getField("phone")), F.lit("")).alias("_phone"),
-        meta.getField("age").alias("_age_text"),
-        meta.getField("full_name").alias("_name"),
-    )
+        F.json_tuple("raw_user_meta_data", "phone", "age", "full_name").alias("_phone_text", "_age_text", "_name"),
+    ).withColumn("_phone", F.coalesce(_trim_spaces(F.col("_phone_text")), F.lit("")))
     digits = F.regexp_extract(F.col("_age_text"), INTEGER_PATTERN, 1)
     is_integer_text = F.col("_age_text").rlike(INTEGER_PATTERN)
     age = F.when(is_integer_text, digits.try_cast("int"))
@@ -93,7 +85,8 @@ def register_profiles(profiles: DataFrame, signups: DataFrame) -> Applied:
     as ``phone_taken``. The earliest claim per phone is found with a grouped
     ``min``, which stays a partial aggregate even for a phone typed by many.
     """
-    checked = validate_signups(signups)
+    # Every branch below starts from the validated signups; keep them once.
+    checked = validate_signups(signups).persist(StorageLevel.MEMORY_AND_DISK)
     refused = checked.filter(~F.col("accepted")).select("id", "reason")
     fresh = checked.filter(F.col("accepted")).join(
         profiles.select("id"), "id", "left_anti"
@@ -112,8 +105,9 @@ def register_profiles(profiles: DataFrame, signups: DataFrame) -> Applied:
 
 def signup_phones(signups: DataFrame) -> DataFrame:
     """The phone text of every signup that has one, exactly as typed."""
-    meta = F.from_json("raw_user_meta_data", SIGNUP_META)
-    return signups.select(meta.getField("phone").alias("phone")).filter(F.col("phone").isNotNull())
+    return signups.select(F.json_tuple("raw_user_meta_data", "phone").alias("phone")).filter(
+        F.col("phone").isNotNull()
+    )
 
 
 def phones_taken(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
