@@ -46,9 +46,14 @@ def _row_key(*cols: str) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in cols]))
 
 
-def _breach(df: DataFrame, table: str, rule: str, cond: Column, key: tuple[str, ...]) -> DataFrame:
-    return df.filter(cond).select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                                  _row_key(*key).alias("row_key"))
+def _breaches(df: DataFrame, table: str, checks: dict[str, Column], key: tuple[str, ...]) -> DataFrame:
+    """Rows failing any value check, one row per (row, failed rule), in a single pass over ``df``."""
+    failed = F.filter(
+        F.array(*[F.when(cond, F.lit(rule)) for rule, cond in checks.items()]), lambda r: r.isNotNull()
+    )
+    return df.select(_row_key(*key).alias("row_key"), F.explode(failed).alias("rule")).select(
+        F.lit(table).alias("table_name"), "rule", "row_key"
+    )
 
 
 def _duplicates(df: DataFrame, table: str, rule: str, key: tuple[str, ...], row: tuple[str, ...]) -> DataFrame:
@@ -75,21 +80,19 @@ def constraint_violations(profiles: DataFrame, signups: DataFrame, fixtures: Dat
     log_row = ("user_id", "matchday")
     parts = [
         _duplicates(profiles, "profiles", "id_unique", ("id",), prof_row),
-        _breach(profiles, "profiles", "phone_format",
-                ~F.coalesce(F.col("phone").rlike(PHONE_PATTERN), F.lit(False)), prof_row),
         _duplicates(profiles, "profiles", "phone_unique", ("phone",), prof_row),
-        _breach(profiles, "profiles", "age_range",
-                ~F.coalesce((F.col("age_at_signup") >= 18) & (F.col("age_at_signup") < 120), F.lit(False)),
-                prof_row),
-        _breach(profiles, "profiles", "tier_known",
-                F.col("risk_tier").isNotNull() & ~F.col("risk_tier").isin(*rules.TIER_WEIGHTS), prof_row),
+        _breaches(profiles, "profiles", {
+            "phone_format": ~F.coalesce(F.col("phone").rlike(PHONE_PATTERN), F.lit(False)),
+            "age_range": ~F.coalesce((F.col("age_at_signup") >= 18) & (F.col("age_at_signup") < 120), F.lit(False)),
+            "tier_known": F.col("risk_tier").isNotNull() & ~F.col("risk_tier").isin(*rules.TIER_WEIGHTS),
+        }, prof_row),
         _orphans(profiles, "profiles", "user_exists", "id", signups, "id", prof_row),
         _duplicates(fixtures, "fixtures", "id_unique", ("id",), ("id",)),
         _duplicates(predictions, "predictions", "key_unique", ("user_id", "fixture_id"), pred_row),
-        _breach(predictions, "predictions", "pick_known",
-                ~F.coalesce(F.col("pick").isin(*rules.OUTCOMES), F.lit(False)), pred_row),
-        _breach(predictions, "predictions", "source_known",
-                ~F.coalesce(F.col("source").isin("manual", "auto"), F.lit(False)), pred_row),
+        _breaches(predictions, "predictions", {
+            "pick_known": ~F.coalesce(F.col("pick").isin(*rules.OUTCOMES), F.lit(False)),
+            "source_known": ~F.coalesce(F.col("source").isin("manual", "auto"), F.lit(False)),
+        }, pred_row),
         _orphans(predictions, "predictions", "user_exists", "user_id", signups, "id", pred_row),
         _orphans(predictions, "predictions", "fixture_exists", "fixture_id", fixtures, "id", pred_row),
         _duplicates(reminder_log, "reminder_log", "key_unique", ("user_id", "matchday"), log_row),
