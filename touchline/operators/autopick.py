@@ -61,10 +61,12 @@ def missing_picks(players: DataFrame, fixtures: DataFrame, predictions: DataFram
     ``players`` has column ``id``; ``fixtures`` column ``id`` (the auto-pickable
     set, a handful of rows by construction: open and priced).
     """
-    pairs = players.select(F.col("id").alias("user_id")).crossJoin(
-        F.broadcast(fixtures.select(F.col("id").alias("fixture_id")))
-    )
-    return pairs.join(predictions.select("user_id", "fixture_id"), ["user_id", "fixture_id"], "left_anti")
+    fixture_ids = F.broadcast(fixtures.select(F.col("id").alias("fixture_id")))
+    pairs = players.select(F.col("id").alias("user_id")).crossJoin(fixture_ids)
+    # Only picks on these few fixtures can remove a pair: cut the picks down with a
+    # broadcast semi-join before the anti-join, which is keyed by (user, fixture).
+    existing = predictions.select("user_id", "fixture_id").join(fixture_ids, "fixture_id", "left_semi")
+    return pairs.join(existing, ["user_id", "fixture_id"], "left_anti")
 
 
 def implied_probabilities(fixtures: DataFrame) -> DataFrame:

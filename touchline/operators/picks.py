@@ -26,8 +26,12 @@ REASONS = ("not_owner", "closed", "bad_pick")
 
 
 def distinct_attempts(attempts: DataFrame) -> DataFrame:
-    """One row per request ``seq`` (repeated deliveries are identical rows)."""
-    return attempts.dropDuplicates(["seq"])
+    """One row per request ``seq``.
+
+    A repeated delivery is an identical row, so a row-level ``distinct`` (a hash
+    aggregate on the row) is exact and avoids a sort-based ``first`` per column.
+    """
+    return attempts.distinct()
 
 
 def refusal_reason(open_flag: Column) -> Column:
@@ -110,7 +114,7 @@ def version_ranges(fixture_versions: DataFrame) -> DataFrame:
     Rows equal in (id, valid_from) are copies and count once. The history is a
     small per-fixture dimension (a handful of rows per fixture).
     """
-    versions = fixture_versions.dropDuplicates(["id", "valid_from"])
+    versions = fixture_versions.distinct()
     nxt = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
     return versions.select(
         F.col("id").alias("fixture_id"), "valid_from", nxt.alias("valid_to"), "kickoff_utc", "status"

@@ -92,7 +92,8 @@ def reminder_report(receipts: DataFrame, failures_shown: int = 5) -> DataFrame:
     which Spark trims before the shuffle), so no matchday's failures are ever
     collected whole.
     """
-    distinct = receipts.dropDuplicates(["seq"])
+    # A repeated receipt is an identical row.
+    distinct = receipts.distinct()
     counts = distinct.groupBy("matchday").agg(
         F.count_distinct("user_id").cast("long").alias("candidates"),
         F.count_distinct(F.when(F.col("ok") == F.lit(True), F.col("user_id"))).cast("long").alias("sent"),
