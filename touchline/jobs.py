@@ -217,6 +217,12 @@ def sync_report(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = N
     return _tick(spark, data_dir, as_of).report
 
 
+def job_run_summary(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """Health of every named scheduler job from the run log."""
+    s, t = _ctx(spark, data_dir, as_of)
+    return quality.job_run_summary(s.job_runs, t)
+
+
 def send_quota(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
     """Remaining send quota per mail-account response."""
     s, _ = _ctx(spark, data_dir, as_of)

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline import rules
+from touchline.functions import clock
 from touchline.operators.players import PHONE_PATTERN
 
 # Every rule checked, as (table, rule), in report order.
@@ -118,3 +119,46 @@ def recent_runs(runs: DataFrame, job_name: str = rules.FIXTURE_SYNC_JOB, n: int
         .limit(n)
         .select("runid", "jobname", "status", "return_message", "start_time")
     )
+
+
+def job_run_summary(runs: DataFrame, as_of: clock.AsOf) -> DataFrame:
+    """Health of every named scheduler job: runs, failures, last success, longest gap, overdue.
+
+    The longest gap between consecutive starts is computed without putting a
+    job's whole history in one task: gaps are taken within (job, day) slices,
+    and the gaps across day boundaries come from a window over one row per job
+    and day. ``overdue`` compares the time since the last start with the job's
+    cadence (null for a job without a known cadence).
+    """
+    named = runs.filter(F.col("jobname").isNotNull()).select(
+        "jobname", "runid", "status", "return_message", "start_time",
+        F.to_date("start_time").alias("_day"), F.unix_micros("start_time").alias("_t"),
+    )
+    within = Window.partitionBy("jobname", "_day").orderBy("_t", "runid")
+    per_day = (
+        named.withColumn("_gap", F.col("_t") - F.lag("_t").over(within))
+        .groupBy("jobname", "_day")
+        .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.max("_gap").alias("_gap"))
+    )
+    across = Window.partitionBy("jobname").orderBy("_day")
+    gaps = (
+        per_day.withColumn("_cross", F.col("_first") - F.lag("_last").over(across))
+        .groupBy("jobname")
+        .agg(F.greatest(F.max("_gap"), F.max("_cross")).alias("_max_gap"))
+    )
+    totals = named.groupBy("jobname").agg(
+        F.count(F.lit(1)).cast("long").alias("runs"),
+        F.count_if(F.col("status") == "failed").cast("long").alias("failed"),
+        F.max("start_time").alias("last_start"),
+        F.max(F.when(F.col("status") == "succeeded", F.col("start_time"))).alias("last_success"),
+        F.max(F.when(F.col("status") == "failed", F.struct("_t", "runid", "return_message"))).alias("_lf"),
+    )
+    cadence = F.create_map(*[x for k, v in rules.JOB_CADENCE_SECONDS.items() for x in (F.lit(k), F.lit(v))])
+    since = (F.lit(clock.epoch_micros(as_of)) - F.unix_micros("last_start")) / F.lit(1_000_000)
+    every = F.try_element_at(cadence, F.col("jobname"))
+    return totals.join(gaps, "jobname", "left").select(
+        "jobname", "runs", "failed", "last_start", "last_success",
+        F.col("_lf.return_message").alias("last_failure_message"),
+        F.floor(F.col("_max_gap") / F.lit(1_000_000)).cast("long").alias("max_gap_seconds"),
+        F.when(every.isNotNull(), since > every * F.lit(rules.OVERDUE_CADENCES)).alias("overdue"),
+    )

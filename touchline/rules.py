@@ -59,3 +59,9 @@ NEVER_SYNCED_AGE_SECONDS = 999_999
 
 # Name of the scheduled feed-sync job in the scheduler's run log.
 FIXTURE_SYNC_JOB = "fixture-sync"
+
+# Scheduled jobs and their cadence in seconds: feed sync every 5 minutes,
+# automatic picks every 3 hours, reminder mail once a day.
+JOB_CADENCE_SECONDS = {"fixture-sync": 300, "autopick-run": 10_800, "reminder-mail": 86_400}
+# A job is overdue when its last start is older than this many cadences.
+OVERDUE_CADENCES = 2
