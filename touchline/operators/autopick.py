@@ -61,10 +61,12 @@ def missing_picks(players: DataFrame, fixtures: DataFrame, predictions: DataFram
     ``players`` has column ``id``; ``fixtures`` column ``id`` (the auto-pickable
     set, a handful of rows by construction: open and priced).
     """
-    fixture_ids = F.broadcast(fixtures.select(F.col("id").alias("fixture_id")))
+    # The fixture side is a filtered season dimension: Catalyst broadcasts it while
+    # its size estimate stays under the broadcast threshold and shuffles otherwise.
+    fixture_ids = fixtures.select(F.col("id").alias("fixture_id"))
     pairs = players.select(F.col("id").alias("user_id")).crossJoin(fixture_ids)
     # Only picks on these few fixtures can remove a pair: cut the picks down with a
-    # broadcast semi-join before the anti-join, which is keyed by (user, fixture).
+    # semi-join before the anti-join, which is keyed by (user, fixture).
     existing = predictions.select("user_id", "fixture_id").join(fixture_ids, "fixture_id", "left_semi")
     return pairs.join(existing, ["user_id", "fixture_id"], "left_anti")
 
@@ -137,7 +139,7 @@ def choose_picks(pairs: DataFrame, probabilities: DataFrame, tiers: DataFrame,
         weight = F.when(F.col("risk_tier") == tier, F.lit(w)).otherwise(weight)
     probs = probabilities.filter(F.col("p_home").isNotNull())
     df = (
-        pairs.join(F.broadcast(probs), "fixture_id")
+        pairs.join(probs, "fixture_id")
         .join(tiers.select(F.col("id").alias("user_id"), "risk_tier"), "user_id")
         .join(pressure.select(F.col("id").alias("user_id"), "pressure"), "user_id")
     )

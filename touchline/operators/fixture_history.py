@@ -30,7 +30,6 @@ from touchline.operators.fixture_store import FEED_COLUMNS
 from touchline.sources.tables import FIXTURE_COLUMNS
 
 _FEED_STATE = [c for c in FEED_COLUMNS if c != "synced_at"]
-_HOUR = 3_600_000_000
 
 
 def _order(df: DataFrame) -> Column:
@@ -59,7 +58,7 @@ def replay_feed(fixtures: DataFrame, match_rows: DataFrame, odds_payloads: DataF
     # Feed state as of every ok odds payload, per fixture id.
     ids = base.select("id").unionByName(m.select("id")).distinct()
     o = odds_payloads.select("payload_id", "fetched_at").dropDuplicates(["payload_id"])
-    o_rows = ids.crossJoin(F.broadcast(o)).select(
+    o_rows = ids.crossJoin(o).select(
         "id", _order(o).alias("ord"), F.lit(None).cast(m.schema["feed"].dataType).alias("feed"),
         F.col("fetched_at"), F.lit(True).alias("is_odds"),
     )
@@ -113,13 +112,13 @@ def replay_feed(fixtures: DataFrame, match_rows: DataFrame, odds_payloads: DataF
         )).alias("cands"))
     )
     refresh_gap = int(rules.PREVIEW_REFRESH.total_seconds()) * 1_000_000
-    stamp_type = "struct<stamp:bigint,at:timestamp,h:decimal(12,6),d:decimal(12,6),a:decimal(12,6),changed:boolean>"
+    stamp_type = "struct<stamp:bigint,at:timestamp,h:decimal(12,6),d:decimal(12,6),a:decimal(12,6)>"
 
     def step(acc: Column, c: Column) -> Column:
         due = acc["stamp"].isNull() | (acc["stamp"] < c["t"] - F.lit(refresh_gap))
         return F.when(due, F.struct(
             c["t"].alias("stamp"), c["fetched_at"].alias("at"), c["home_price"].alias("h"),
-            c["draw_price"].alias("d"), c["away_price"].alias("a"), F.lit(True).alias("changed"),
+            c["draw_price"].alias("d"), c["away_price"].alias("a"),
         )).otherwise(acc)
 
     # Final assembly.
@@ -133,7 +132,7 @@ def replay_feed(fixtures: DataFrame, match_rows: DataFrame, odds_payloads: DataF
     start = F.struct(
         F.unix_micros("preview_synced_at").alias("stamp"), F.col("preview_synced_at").alias("at"),
         F.col("preview_home_odds").alias("h"), F.col("preview_draw_odds").alias("d"),
-        F.col("preview_away_odds").alias("a"), F.lit(False).alias("changed"),
+        F.col("preview_away_odds").alias("a"),
     ).cast(stamp_type)
     folded = F.aggregate(F.coalesce(F.array_sort("cands"), F.array()), start, step)
     out = out.withColumn("pv", folded)

@@ -125,8 +125,8 @@ def replay_gate(attempts: DataFrame, fixture_versions: DataFrame) -> DataFrame:
     """Judge every write against the fixture as it stood at its ``submitted_at``.
 
     An as-of join: each write is matched to the version whose range holds its
-    submission time (equi-join on fixture id plus a range predicate against the
-    broadcast history). Postponing closes a fixture and re-dating reopens it;
+    submission time (equi-join on fixture id plus a range predicate; the history
+    is a per-fixture dimension that Catalyst broadcasts while it is small). Postponing closes a fixture and re-dating reopens it;
     a write with no version at that time is closed. Arrival time plays no part.
     """
     ranges = version_ranges(fixture_versions)
@@ -137,7 +137,7 @@ def replay_gate(attempts: DataFrame, fixture_versions: DataFrame) -> DataFrame:
         & (ranges["valid_from"] <= t)
         & (ranges["valid_to"].isNull() | (t < ranges["valid_to"]))
     )
-    judged = a.join(F.broadcast(ranges), cond, "left").select(
+    judged = a.join(ranges, cond, "left").select(
         a["seq"], a["actor_id"], a["user_id"], a["fixture_id"], a["pick"], a["submitted_at"],
         a["received_at"],
         (ranges["status"].isin(*rules.PRE_MATCH)
