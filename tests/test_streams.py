@@ -93,3 +93,32 @@ def test_reminder_stream_equals_batch_log(spark, small_dir):
     assert got == expected, diff(got, expected)
     keys = [(r[0], r[1]) for r in got]
     assert len(keys) == len(set(keys))
+
+
+def test_leaderboard_stream_equals_board_over_streamed_store(spark, small_dir):
+    s = Store(spark, small_dir)
+    source = f"{small_dir}/feed_payloads*.parquet"
+    final_store = streams.stream_fixture_sync(spark, s.fixtures, s.team_aliases, source, tempfile.mkdtemp(prefix="sync-"))
+    from touchline.operators import standings
+
+    expected = spark_rows(standings.leaderboard(s.profiles, s.predictions, final_store, ordered=False))
+    got = spark_rows(streams.stream_leaderboard(
+        spark, s.profiles, s.predictions, s.fixtures, s.team_aliases, source, tempfile.mkdtemp(prefix="board-")
+    ))
+    assert got == expected, diff(got, expected)
+
+
+def test_auto_pick_stream_only_adds_automatic_picks(spark, small_dir):
+    s = Store(spark, small_dir)
+    source = f"{small_dir}/feed_payloads*.parquet"
+    out = streams.stream_auto_picks(
+        spark, s.profiles, s.predictions, s.fixtures, s.team_aliases, source, tempfile.mkdtemp(prefix="auto-"),
+    )
+    before = {(r["user_id"], r["fixture_id"]): r for r in s.predictions.collect()}
+    after = {(r["user_id"], r["fixture_id"]): r for r in out.collect()}
+    assert len(after) == out.count()
+    assert set(before) <= set(after)
+    for key, row in before.items():
+        assert after[key] == row
+    added = [after[k] for k in set(after) - set(before)]
+    assert all(r["source"] == "auto" and r["auto_reasoning"]["chosen"] == r["pick"] for r in added)

@@ -398,7 +398,9 @@ def signup_registration(spark: SparkSession, data_dir: str, as_of: clock.AsOf |
     s, _ = _ctx(spark, data_dir, as_of)
     result = players.register_profiles(s.profiles, s.signups)
     publish(result.rejects, "signup_rejects")
-    return publish(result.table, "profiles")
+    table = publish(result.table, "profiles")
+    result.release()
+    return table
 
 
 def phones_taken(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:

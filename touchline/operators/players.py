@@ -28,10 +28,19 @@ MIN_AGE, MAX_AGE = 18, 120
 
 @dataclass
 class Applied:
-    """A new table and the refused inputs (with a ``reason`` column)."""
+    """A new table and the refused inputs (with a ``reason`` column).
+
+    ``kept`` lists intermediate frames held in storage while both outputs are
+    written; :meth:`release` frees them afterwards.
+    """
 
     table: DataFrame
     rejects: DataFrame
+    kept: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        for df in self.kept:
+            df.unpersist()
 
 
 def _trim_spaces(text: Column) -> Column:
@@ -100,7 +109,7 @@ def register_profiles(profiles: DataFrame, signups: DataFrame) -> Applied:
         F.lit(False).alias("auto_predict_enabled"), F.lit(None).cast("string").alias("risk_tier"),
     )
     table = profiles.select(*PROFILE_COLUMNS).unionByName(new_rows.select(*PROFILE_COLUMNS))
-    return Applied(table, refused.unionByName(taken))
+    return Applied(table, refused.unionByName(taken), kept=(checked,))
 
 
 def signup_phones(signups: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline import rules
 from touchline.functions import scoring
@@ -132,6 +133,32 @@ LEADERBOARD_COLUMNS = [
     "user_id", "full_name", "points", "correct_picks", "matches_predicted",
     "matches_completed", "participation_pct", "eligible", "rank",
 ]
+LEADERBOARD = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("full_name", T.StringType()),
+    T.StructField("points", T.LongType()),
+    T.StructField("correct_picks", T.LongType()),
+    T.StructField("matches_predicted", T.LongType()),
+    T.StructField("matches_completed", T.LongType()),
+    T.StructField("participation_pct", T.DoubleType()),
+    T.StructField("eligible", T.BooleanType()),
+    T.StructField("rank", T.LongType()),
+])
+
+
+def build_leaderboard(profiles: DataFrame, predictions: DataFrame,
+                      fixtures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The unordered board and the per-player totals it keeps in storage.
+
+    The totals (one row per player) feed both the board and its rank
+    histogram; keeping them avoids a second pass over the picks. Callers that
+    rebuild the board repeatedly (a stream) release them with ``unpersist()``
+    once the board is written.
+    """
+    totals = player_totals(profiles, scored_picks(predictions, fixtures), keep=("full_name",))
+    totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
+    board = rank_by(participation(totals, fixtures), "points").select(*LEADERBOARD_COLUMNS)
+    return board, totals
 
 
 def leaderboard(profiles: DataFrame, predictions: DataFrame, fixtures: DataFrame,
@@ -140,11 +167,7 @@ def leaderboard(profiles: DataFrame, predictions: DataFrame, fixtures: DataFrame
 
     Ordered by rank, then name, then id when ``ordered`` (a distributed range sort).
     """
-    # The per-player totals feed both the board and its rank histogram; keeping
-    # them (one row per player) avoids a second pass over the picks.
-    totals = player_totals(profiles, scored_picks(predictions, fixtures), keep=("full_name",))
-    totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
-    board = rank_by(participation(totals, fixtures), "points").select(*LEADERBOARD_COLUMNS)
+    board, _ = build_leaderboard(profiles, predictions, fixtures)
     return board.orderBy("rank", "full_name", "user_id") if ordered else board
 
 

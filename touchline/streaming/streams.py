@@ -159,18 +159,15 @@ def stream_leaderboard(spark: SparkSession, profiles: DataFrame, predictions: Da
 
     def process(batch: DataFrame, batch_id: int) -> None:
         state = sync.apply(batch, batch_id)
-        board = standings.leaderboard(profiles, predictions, state, ordered=False)
+        board, totals = standings.build_leaderboard(profiles, predictions, state)
         store.write("leaderboard", batch_id, board)
+        totals.unpersist()
 
     run_available(spark, source, "feed_payloads", process, f"{run_dir}/checkpoint", max_files_per_trigger)
-    latest = store.latest("leaderboard", _board_schema(profiles, predictions, fixtures))
+    latest = store.latest("leaderboard", standings.LEADERBOARD)
     return latest if latest is not None else standings.leaderboard(profiles, predictions, fixtures, ordered=False)
 
 
-def _board_schema(profiles: DataFrame, predictions: DataFrame, fixtures: DataFrame) -> T.StructType:
-    return standings.leaderboard(profiles, predictions, fixtures, ordered=False).schema
-
-
 def stream_auto_picks(spark: SparkSession, profiles: DataFrame, predictions: DataFrame, fixtures: DataFrame,
                       aliases: DataFrame, source: str, run_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -194,9 +191,11 @@ def stream_auto_picks(spark: SparkSession, profiles: DataFrame, predictions: Dat
         if newest is None:
             store.write("predictions", batch_id, current)
             return
-        run = ticks.auto_pick_tick(profiles, current, state, clock.to_utc(newest))
+        board, totals = standings.build_leaderboard(profiles, current, state)
+        run = ticks.auto_pick_tick(profiles, current, state, clock.to_utc(newest), board=board)
         store.write("predictions", batch_id, run.predictions)
         store.write("auto_pick_report", batch_id, run.report)
+        totals.unpersist()
 
     run_available(spark, source, "feed_payloads", process, f"{run_dir}/checkpoint", max_files_per_trigger)
     latest = store.latest("predictions", predictions.schema)
