@@ -24,7 +24,7 @@ from touchline.plans.publish import publish
 from touchline.plans.sync import fixture_sync_tick as _sync_tick
 from touchline.session import new_run_dir
 from touchline.sources import feeds
-from touchline.sources.tables import Store
+from touchline.sources.tables import PREDICTION_COLUMNS, PROFILE_COLUMNS, Store
 from touchline.streaming import streams
 
 DEFAULT_AS_OF = "2025-01-18 15:40:00"
@@ -322,8 +322,10 @@ def auto_pick_tick(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None
     """One automatic-pick run; writes its report and the new picks table."""
     s, t = _ctx(spark, data_dir, as_of)
     run = ticks.auto_pick_tick(s.profiles, s.predictions, s.fixtures, t)
+    # The tick only appends: write the new rows and the report, never rewrite the picks.
+    added = publish(run.added, "auto_picks")
     publish(run.report, "auto_pick_report")
-    return publish(run.predictions, "predictions")
+    return s.predictions.select(*PREDICTION_COLUMNS).unionByName(added)
 
 
 def auto_pick_report(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
@@ -368,7 +370,8 @@ def reminder_tick(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None =
 def record_reminders(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
     """The reminder log with successful deliveries added; writes the new log."""
     s, _ = _ctx(spark, data_dir, as_of)
-    return publish(reminders.record_reminders(s.reminder_log, s.reminder_receipts), "reminder_log")
+    added = publish(reminders.new_reminders(s.reminder_log, s.reminder_receipts), "reminder_log_added")
+    return s.reminder_log.select("user_id", "matchday", "sent_at").unionByName(added)
 
 
 def reminder_report(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
@@ -398,9 +401,10 @@ def signup_registration(spark: SparkSession, data_dir: str, as_of: clock.AsOf |
     s, _ = _ctx(spark, data_dir, as_of)
     result = players.register_profiles(s.profiles, s.signups)
     publish(result.rejects, "signup_rejects")
-    table = publish(result.table, "profiles")
+    # Registration only appends: the new table is the stored one plus the written new rows.
+    added = publish(result.added, "profiles_added")
     result.release()
-    return table
+    return s.profiles.select(*PROFILE_COLUMNS).unionByName(added)
 
 
 def phones_taken(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:

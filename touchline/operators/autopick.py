@@ -184,10 +184,16 @@ def auto_pick_rows(choices: DataFrame, as_of: clock.AsOf) -> DataFrame:
     )
 
 
+def absent_picks(predictions: DataFrame, rows: DataFrame) -> DataFrame:
+    """The automatic pick rows whose (player, fixture) has no pick yet: the rows to append."""
+    return rows.join(predictions.select("user_id", "fixture_id"), ["user_id", "fixture_id"], "left_anti").select(
+        *PREDICTION_COLUMNS
+    )
+
+
 def insert_auto_picks(predictions: DataFrame, rows: DataFrame) -> DataFrame:
     """Insert automatic picks only where no pick exists; an existing pick is never replaced."""
-    new = rows.join(predictions.select("user_id", "fixture_id"), ["user_id", "fixture_id"], "left_anti")
-    return predictions.select(*PREDICTION_COLUMNS).unionByName(new.select(*PREDICTION_COLUMNS))
+    return predictions.select(*PREDICTION_COLUMNS).unionByName(absent_picks(predictions, rows))
 
 
 def auto_picks_per_user(predictions: DataFrame) -> DataFrame:

@@ -37,6 +37,7 @@ class Applied:
     table: DataFrame
     rejects: DataFrame
     kept: tuple[DataFrame, ...] = ()
+    added: DataFrame | None = None
 
     def release(self) -> None:
         for df in self.kept:
@@ -108,8 +109,9 @@ def register_profiles(profiles: DataFrame, signups: DataFrame) -> Applied:
         "id", "full_name", "phone", "age_at_signup", "created_at",
         F.lit(False).alias("auto_predict_enabled"), F.lit(None).cast("string").alias("risk_tier"),
     )
-    table = profiles.select(*PROFILE_COLUMNS).unionByName(new_rows.select(*PROFILE_COLUMNS))
-    return Applied(table, refused.unionByName(taken), kept=(checked,))
+    added = new_rows.select(*PROFILE_COLUMNS)
+    table = profiles.select(*PROFILE_COLUMNS).unionByName(added)
+    return Applied(table, refused.unionByName(taken), kept=(checked,), added=added)
 
 
 def signup_phones(signups: DataFrame) -> DataFrame:

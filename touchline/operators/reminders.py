@@ -72,8 +72,8 @@ def reminder_outbox(candidates: DataFrame) -> DataFrame:
     )
 
 
-def record_reminders(log: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The new reminder log: existing rows plus pairs with at least one successful delivery.
+def new_reminders(log: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Log rows to append: pairs with a successful delivery that the log does not hold yet.
 
     A new pair is stamped with its earliest successful ``sent_at``; repeated
     receipts count once and failed or unknown ones add nothing.
@@ -82,7 +82,12 @@ def record_reminders(log: DataFrame, receipts: DataFrame) -> DataFrame:
         F.min("sent_at").alias("sent_at")
     )
     new = delivered.join(log.select("user_id", "matchday"), ["user_id", "matchday"], "left_anti")
-    return log.select("user_id", "matchday", "sent_at").unionByName(new.select("user_id", "matchday", "sent_at"))
+    return new.select("user_id", "matchday", "sent_at")
+
+
+def record_reminders(log: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The new reminder log: existing rows (sent_at kept) plus the newly delivered pairs."""
+    return log.select("user_id", "matchday", "sent_at").unionByName(new_reminders(log, receipts))
 
 
 def reminder_report(receipts: DataFrame, failures_shown: int = 5) -> DataFrame:

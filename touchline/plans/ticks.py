@@ -21,7 +21,10 @@ from touchline.sources.tables import PREDICTION_COLUMNS
 
 @dataclass
 class AutoPickRun:
+    """The new picks table, the rows it appends, the decisions and the run's counters."""
+
     predictions: DataFrame
+    added: DataFrame
     choices: DataFrame
     report: DataFrame
 
@@ -47,14 +50,15 @@ def auto_pick_tick(profiles: DataFrame, predictions: DataFrame, fixtures: DataFr
             board = autopick.board_for_pressure(profiles, predictions, fixtures)
         pressure = autopick.leader_pressure(players, board)
     choices = autopick.choose_picks(pairs, probs, players, pressure)
-    new_predictions = autopick.insert_auto_picks(predictions, autopick.auto_pick_rows(choices, as_of))
+    added = autopick.absent_picks(predictions, autopick.auto_pick_rows(choices, as_of))
+    new_predictions = predictions.select(*PREDICTION_COLUMNS).unionByName(added)
     report = (
         players.agg(F.count(F.lit(1)).cast("long").alias("opted_in"))
         .crossJoin(pickable.agg(F.count(F.lit(1)).cast("long").alias("open_fixtures")))
         .crossJoin(pairs.agg(F.count(F.lit(1)).cast("long").alias("candidates")))
         .crossJoin(choices.agg(F.count(F.lit(1)).cast("long").alias("written")))
     )
-    return AutoPickRun(new_predictions, choices, report)
+    return AutoPickRun(new_predictions, added, choices, report)
 
 
 def reminder_tick(profiles: DataFrame, signups: DataFrame, predictions: DataFrame, fixtures: DataFrame,

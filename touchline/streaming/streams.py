@@ -26,6 +26,7 @@ from touchline.functions import clock
 from touchline.operators import fixture_history, picks, reminders, standings
 from touchline.plans import ticks
 from touchline.sources import feeds
+from touchline.sources.tables import PREDICTIONS as PREDICTIONS_SCHEMA
 from touchline.sources.tables import SCHEMAS
 from touchline.streaming.store import SnapshotStore
 
@@ -175,31 +176,32 @@ def stream_auto_picks(spark: SparkSession, profiles: DataFrame, predictions: Dat
 
     Each batch brings the fixture store up to date (final odds freeze as
     payloads arrive) and runs the tick at the newest payload's fetch time
-    against the picks written so far, so a pair is filled once and never
-    replaced.
+    against the picks so far, so a pair is filled once and never replaced. The
+    tick only appends, so a batch writes just its new automatic picks; the picks
+    table is the stored table plus every batch's appended rows.
     """
     store = SnapshotStore(spark, f"{run_dir}/store")
     sync = FixtureFeedStream(fixtures, aliases, store)
+    base = predictions.select(*PREDICTIONS_SCHEMA.fieldNames())
 
     def process(batch: DataFrame, batch_id: int) -> None:
         state = sync.apply(batch, batch_id)
         newest = store.history("odds_payloads", ODDS_PAYLOADS, batch_id).unionByName(
             store.history("match_rows", MATCH_ROWS, batch_id).select("payload_id", "fetched_at")
         ).agg(F.max("fetched_at").alias("t")).first()["t"]
-        current = store.latest("predictions", predictions.schema, before=batch_id)
-        current = predictions if current is None else current
+        current = base.unionByName(store.history("auto_picks", PREDICTIONS_SCHEMA, batch_id - 1))
         if newest is None:
-            store.write("predictions", batch_id, current)
+            store.write("auto_picks", batch_id, current.limit(0))
             return
         board, totals = standings.build_leaderboard(profiles, current, state)
         run = ticks.auto_pick_tick(profiles, current, state, clock.to_utc(newest), board=board)
-        store.write("predictions", batch_id, run.predictions)
+        store.write("auto_picks", batch_id, run.added)
         store.write("auto_pick_report", batch_id, run.report)
         totals.unpersist()
 
     run_available(spark, source, "feed_payloads", process, f"{run_dir}/checkpoint", max_files_per_trigger)
-    latest = store.latest("predictions", predictions.schema)
-    return latest if latest is not None else predictions
+    last = max(store.committed("auto_picks"), default=-1)
+    return base.unionByName(store.history("auto_picks", PREDICTIONS_SCHEMA, last))
 
 
 # --------------------------------------------------------------------------
@@ -213,7 +215,10 @@ def stream_predictions(spark: SparkSession, predictions: DataFrame, fixture_vers
     Refused writes go to a rejects table (each seq once). The accepted winners
     per (player, fixture) are merged with ``max`` of (submitted_at, seq), which
     is idempotent and order-free, so duplicates, late arrivals and replays do
-    not change the result.
+    not change the result. A batch writes only this change state (one row per
+    written key), never the whole picks table: the picks table of a batch is
+    the stored table merged with its winners, and that merge is what is
+    returned.
     """
     store = SnapshotStore(spark, f"{run_dir}/store")
 
@@ -231,13 +236,14 @@ def stream_predictions(spark: SparkSession, predictions: DataFrame, fixture_vers
         winners = merged.groupBy("user_id", "fixture_id").agg(
             F.max(F.struct("submitted_at", "seq", "pick")).alias("w")
         ).select("user_id", "fixture_id", "w.pick", "w.submitted_at", "w.seq")
-        winners = store.write("winners", batch_id, winners)
+        store.write("winners", batch_id, winners)
         judged.unpersist()
-        store.write("predictions", batch_id, picks.apply_predictions(predictions, winners, "submitted_at"))
 
     run_available(spark, source, "pick_attempts", process, f"{run_dir}/checkpoint", max_files_per_trigger)
-    latest = store.latest("predictions", predictions.schema)
-    return latest if latest is not None else predictions
+    winners = store.latest("winners", WINNERS)
+    if winners is None:
+        return predictions
+    return picks.apply_predictions(predictions, winners, "submitted_at")
 
 
 # --------------------------------------------------------------------------
@@ -250,8 +256,8 @@ def stream_reminders(spark: SparkSession, log: DataFrame, source: str, run_dir:
 
     The successful deliveries seen so far are kept as (player, matchday,
     earliest sent_at); merging with ``min`` makes repeats, replays and a
-    success after a failure harmless. The log is the starting log plus the
-    delivered pairs it does not hold yet.
+    success after a failure harmless. A batch writes only that state; the log
+    is the starting log plus the delivered pairs it does not hold yet.
     """
     store = SnapshotStore(spark, f"{run_dir}/store")
 
@@ -260,10 +266,10 @@ def stream_reminders(spark: SparkSession, log: DataFrame, source: str, run_dir:
         fresh = batch.filter(F.col("ok") == F.lit(True)).select(*DELIVERED.fieldNames())
         merged = fresh if previous is None else previous.unionByName(fresh)
         delivered = merged.groupBy("user_id", "matchday").agg(F.min("sent_at").alias("sent_at"))
-        delivered = store.write("delivered", batch_id, delivered)
-        receipts = delivered.withColumn("ok", F.lit(True))
-        store.write("reminder_log", batch_id, reminders.record_reminders(log, receipts))
+        store.write("delivered", batch_id, delivered)
 
     run_available(spark, source, "reminder_receipts", process, f"{run_dir}/checkpoint", max_files_per_trigger)
-    latest = store.latest("reminder_log", log.schema)
-    return latest if latest is not None else log
+    delivered = store.latest("delivered", DELIVERED)
+    if delivered is None:
+        return log
+    return reminders.record_reminders(log, delivered.withColumn("ok", F.lit(True)))
