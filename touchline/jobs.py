@@ -20,7 +20,7 @@ from touchline.operators import (
     autopick, fixture_store, picks, players, quality, reminders, schedule, standings,
 )
 from touchline.plans import ticks
-from touchline.plans.publish import publish
+from touchline.plans.publish import publish, publish_replacements
 from touchline.plans.sync import fixture_sync_tick as _sync_tick
 from touchline.session import new_run_dir
 from touchline.sources import feeds
@@ -259,7 +259,10 @@ def submit_picks(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None =
     s, t = _ctx(spark, data_dir, as_of)
     result = ticks.submit_picks(s.predictions, s.pick_attempts, s.fixtures, t)
     publish(result.rejects, "pick_rejects")
-    return publish(result.predictions, "predictions")
+    # Only keys with an accepted write change: write those rows, keep the rest in place.
+    return publish_replacements(
+        s.predictions.select(*PREDICTION_COLUMNS), result.written, ["user_id", "fixture_id"], "predictions"
+    )
 
 
 def replay_predictions(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
@@ -425,7 +428,8 @@ def setting_change_batch(spark: SparkSession, data_dir: str, as_of: clock.AsOf |
     s, _ = _ctx(spark, data_dir, as_of)
     result = players.apply_setting_changes(s.profiles, s.setting_requests)
     publish(result.rejects, "setting_rejects")
-    return publish(result.table, "profiles")
+    # Only profiles with an applied change are rewritten.
+    return publish_replacements(s.profiles.select(*PROFILE_COLUMNS), result.replaced, ["id"], "profiles")
 
 
 def visible_profiles(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:

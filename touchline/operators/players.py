@@ -30,14 +30,17 @@ MIN_AGE, MAX_AGE = 18, 120
 class Applied:
     """A new table and the refused inputs (with a ``reason`` column).
 
-    ``kept`` lists intermediate frames held in storage while both outputs are
-    written; :meth:`release` frees them afterwards.
+    ``added`` holds rows the change appends and ``replaced`` the new versions of
+    rows it updates, so a caller can write only what changed. ``kept`` lists
+    intermediate frames held in storage while the outputs are written;
+    :meth:`release` frees them afterwards.
     """
 
     table: DataFrame
     rejects: DataFrame
     kept: tuple[DataFrame, ...] = ()
     added: DataFrame | None = None
+    replaced: DataFrame | None = None
 
     def release(self) -> None:
         for df in self.kept:
@@ -183,6 +186,14 @@ def apply_setting_changes(profiles: DataFrame, requests: DataFrame) -> Applied:
         F.col("user_id").alias("id"), F.col("c.enabled").alias("_enabled"), F.col("c.risk_tier").alias("_tier"),
         F.lit(True).alias("_changed"),
     )
+    replaced = profiles.join(latest, "id").select(
+        *[
+            F.col("_enabled").alias(c) if c == "auto_predict_enabled"
+            else F.col("_tier").alias(c) if c == "risk_tier"
+            else F.col(c)
+            for c in PROFILE_COLUMNS
+        ]
+    )
     merged = profiles.join(latest, "id", "left")
     changed = F.col("_changed").isNotNull()
     table = merged.select(
@@ -194,7 +205,7 @@ def apply_setting_changes(profiles: DataFrame, requests: DataFrame) -> Applied:
         ]
     )
     rejects = checked.filter(~F.col("accepted")).select("seq", "reason").unionByName(unknown)
-    return Applied(table, rejects)
+    return Applied(table, rejects, replaced=replaced)
 
 
 EDITABLE = ("full_name", "phone", "age_at_signup", "auto_predict_enabled", "risk_tier")

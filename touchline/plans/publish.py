@@ -19,3 +19,14 @@ def publish(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     target = path or new_run_dir(spark, name)
     df.write.mode("overwrite").parquet(target)
     return spark.read.schema(df.schema).parquet(target)
+
+
+def publish_replacements(base: DataFrame, changed: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Write only the changed rows; the new table is ``base`` without their keys plus them.
+
+    A job that touches a few keys of a large table (a batch of pick writes,
+    a batch of settings changes) then writes in proportion to its changes,
+    not to the table.
+    """
+    written = publish(changed.select(*base.columns), name)
+    return base.join(written.select(*keys), keys, "left_anti").unionByName(written)

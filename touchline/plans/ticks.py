@@ -84,7 +84,10 @@ def reminder_tick(profiles: DataFrame, signups: DataFrame, predictions: DataFram
 
 @dataclass
 class Submission:
+    """The merged picks table, the rows the merge puts in place and the refused writes."""
+
     predictions: DataFrame
+    written: DataFrame
     rejects: DataFrame
 
 
@@ -99,4 +102,4 @@ def submit_picks(predictions: DataFrame, attempts: DataFrame, fixtures: DataFram
     winners = picks.last_accepted(gated, "received_at")
     merged = picks.apply_predictions(predictions, winners, "received_at")
     rejects = gated.filter(~F.col("accepted")).select("seq", "user_id", "fixture_id", "pick", "reason")
-    return Submission(merged, rejects)
+    return Submission(merged, picks.written_rows(winners, "received_at"), rejects)
