@@ -8,4 +8,4 @@ DataFrame-out function; plans compose them into scheduled ticks and the
 streaming module runs the same ticks over landed payloads.
 """
 
-__all__ = ["rules"]
+__all__ = ["jobs", "rules"]

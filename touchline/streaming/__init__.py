@@ -1,0 +1 @@
+"""Structured Streaming jobs over landed payloads, pick writes and delivery receipts."""
