@@ -365,3 +365,65 @@ def test_outbox_escapes_names(spark):
     assert "&lt;b&gt;Tom &amp; &#39;Jo&#39;&lt;/b&gt;" in rows["u1"]["body"]
     assert rows["u2"]["greeting_name"] == "there" and rows["u3"]["greeting_name"] == "there"
     assert rows["u1"]["subject"] == "Gameweek 7 is open — predict now"
+
+
+# ---------------------------------------------------------------------------
+# Store writers
+# ---------------------------------------------------------------------------
+
+def test_cascade_removes_orphans_and_picks_of_removed_fixtures(spark):
+    profiles = spark.createDataFrame([
+        ("keep", "K", "9000000001", 30, AS_OF, False, None),
+        ("gone", "G", "9000000002", 30, AS_OF, False, None),
+    ], PROFILES)
+    signups = spark.createDataFrame([("keep", None, None, AS_OF)], SCHEMAS["signups"])
+    picks = spark.createDataFrame([
+        ("keep", 1, "H", AS_OF, "manual", None), ("keep", 2, "D", AS_OF, "manual", None),
+        ("gone", 1, "A", AS_OF, "manual", None),
+    ], PREDICTIONS)
+    log = spark.createDataFrame([("keep", 3, AS_OF), ("gone", 3, AS_OF)], SCHEMAS["reminder_log"])
+    removed = spark.createDataFrame([(2,)], "id long")
+    out = players.cascade_delete(profiles, signups, picks, log, removed)
+    assert [r["id"] for r in out.profiles.collect()] == ["keep"]
+    assert [(r["user_id"], r["fixture_id"]) for r in out.predictions.collect()] == [("keep", 1)]
+    assert [r["user_id"] for r in out.reminder_log.collect()] == ["keep"]
+
+
+def test_second_sync_tick_keeps_final_odds_and_fresh_preview_stamps(spark, small_dir):
+    from touchline.plans.sync import fixture_sync_tick
+    from touchline.sources.tables import Store
+
+    s = Store(spark, small_dir)
+    first = fixture_sync_tick(s.fixtures, s.feed_payloads, s.team_aliases, AS_OF, force=True)
+    assert first.ran
+    state = spark.createDataFrame(first.fixtures.collect(), FIXTURES)
+    later = AS_OF + timedelta(minutes=5)
+    second = fixture_sync_tick(state, s.feed_payloads, s.team_aliases, later)
+    assert second.ran
+    before = {r["id"]: r for r in state.collect()}
+    after = {r["id"]: r for r in second.fixtures.collect()}
+    for fid, row in before.items():
+        if row["home_odds"] is not None:
+            assert (after[fid]["home_odds"], after[fid]["draw_odds"], after[fid]["away_odds"]) == (
+                row["home_odds"], row["draw_odds"], row["away_odds"])
+        if row["preview_synced_at"] is not None and row["preview_synced_at"] >= AS_OF.replace(tzinfo=None):
+            assert after[fid]["preview_synced_at"] == row["preview_synced_at"]
+    too_soon = fixture_sync_tick(second.fixtures, s.feed_payloads, s.team_aliases, later)
+    assert not too_soon.ran and too_soon.reason == "too_soon"
+
+
+def test_frozen_odds_never_change(spark):
+    from touchline.operators import fixture_store
+
+    fixtures = spark.createDataFrame([
+        fixture_row(1, "TIMED", kickoff=AS_OF + timedelta(hours=5), odds=(2.0, 3.0, 4.0)),
+        fixture_row(2, "TIMED", kickoff=AS_OF + timedelta(hours=5), home="X", away="Y"),
+    ], FIXTURES)
+    prices = spark.createDataFrame(
+        [("Home", "Away", _d(9.9), _d(9.9), _d(9.9)), ("X", "Y", _d(1.5), _d(4.0), _d(6.0))],
+        "home_team string, away_team string, home_price decimal(12,6), draw_price decimal(12,6), "
+        "away_price decimal(12,6)",
+    )
+    got = {r["id"]: r for r in fixture_store.freeze_odds(fixtures, prices, AS_OF).collect()}
+    assert got[1]["home_odds"] == _d(2.0) and got[1]["away_odds"] == _d(4.0)
+    assert (got[2]["home_odds"], got[2]["draw_odds"], got[2]["away_odds"]) == (_d(1.5), _d(4.0), _d(6.0))

@@ -320,19 +320,25 @@ class CascadeResult:
 
 
 def cascade_delete(profiles: DataFrame, signups: DataFrame, predictions: DataFrame,
-                   reminder_log: DataFrame) -> CascadeResult:
-    """Remove everything owned by accounts that no longer exist.
+                   reminder_log: DataFrame, removed_fixtures: DataFrame | None = None) -> CascadeResult:
+    """Remove everything owned by accounts that no longer exist, and the picks of removed fixtures.
 
     A deleted account is an id used by a pick or a reminder but absent from the
-    account table; its profile, picks and reminders go. Ids compare exactly.
+    account table; its profile, picks and reminders go. ``removed_fixtures``
+    (column ``id``), when given, lists fixtures taken out of the store; their
+    picks go too. Ids compare exactly.
     """
     accounts = signups.select(F.col("id").alias("user_id"))
     orphan_ids = (
         predictions.select("user_id").unionByName(reminder_log.select("user_id"))
         .join(accounts, "user_id", "left_anti").distinct()
     )
+    kept_picks = predictions.join(accounts, "user_id", "left_semi")
+    if removed_fixtures is not None:
+        gone = removed_fixtures.select(F.col("id").alias("fixture_id"))
+        kept_picks = kept_picks.join(gone, "fixture_id", "left_anti")
     return CascadeResult(
         profiles=profiles.join(orphan_ids.select(F.col("user_id").alias("id")), "id", "left_anti"),
-        predictions=predictions.join(accounts, "user_id", "left_semi"),
+        predictions=kept_picks,
         reminder_log=reminder_log.join(accounts, "user_id", "left_semi"),
     )
