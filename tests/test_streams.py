@@ -20,7 +20,8 @@ def _split_landing(spark, df, key: str, parts: int) -> str:
     folder = tempfile.mkdtemp(prefix="landing-")
     ordered = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(key)))
     for i in range(1, parts + 1):
-        ordered.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(os.path.join(folder, f"part{i:03d}"))
+        part = ordered.filter(F.col("_part") == i).drop("_part", "_order")
+        part.coalesce(1).write.parquet(os.path.join(folder, f"part{i:03d}"))
     return folder + "/part*"
 
 
@@ -122,3 +123,32 @@ def test_auto_pick_stream_only_adds_automatic_picks(spark, small_dir):
         assert after[key] == row
     added = [after[k] for k in set(after) - set(before)]
     assert all(r["source"] == "auto" and r["auto_reasoning"]["chosen"] == r["pick"] for r in added)
+
+
+def test_leaderboard_stream_same_across_cuts(spark, small_dir):
+    s = Store(spark, small_dir)
+    from touchline.operators import standings
+
+    whole_store = streams.stream_fixture_sync(
+        spark, s.fixtures, s.team_aliases, f"{small_dir}/feed_payloads*.parquet", tempfile.mkdtemp(prefix="sync-")
+    )
+    expected = spark_rows(standings.leaderboard(s.profiles, s.predictions, whole_store, ordered=False))
+    landing = _split_landing(spark, s.feed_payloads, "payload_id", 4)
+    got = spark_rows(streams.stream_leaderboard(
+        spark, s.profiles, s.predictions, s.fixtures, s.team_aliases, landing, tempfile.mkdtemp(prefix="board-"),
+        max_files_per_trigger=1,
+    ))
+    assert got == expected, diff(got, expected)
+
+
+def test_fixture_stream_with_payloads_landing_newest_first(spark, small_dir):
+    s = Store(spark, small_dir)
+    whole = spark_rows(streams.stream_fixture_sync(
+        spark, s.fixtures, s.team_aliases, f"{small_dir}/feed_payloads*.parquet", tempfile.mkdtemp(prefix="sync-")
+    ))
+    reversed_payloads = s.feed_payloads.withColumn("_order", -F.unix_micros("fetched_at"))
+    landing = _split_landing(spark, reversed_payloads, "_order", 4)
+    late = spark_rows(streams.stream_fixture_sync(
+        spark, s.fixtures, s.team_aliases, landing, tempfile.mkdtemp(prefix="sync-"), max_files_per_trigger=1
+    ))
+    assert late == whole, diff(late, whole)

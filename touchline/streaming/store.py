@@ -20,7 +20,8 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _path(self, table: str, batch_id: int) -> str:
+    def path(self, table: str, batch_id: int) -> str:
+        """The folder of ``table``'s snapshot for ``batch_id``."""
         return f"{self.root}/{table}/batch={batch_id:012d}"
 
     def committed(self, table: str) -> list[int]:
@@ -40,7 +41,7 @@ class SnapshotStore:
 
     def write(self, table: str, batch_id: int, df: DataFrame) -> DataFrame:
         """Write the snapshot of ``table`` for ``batch_id`` and return it read back."""
-        path = self._path(table, batch_id)
+        path = self.path(table, batch_id)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
@@ -49,11 +50,11 @@ class SnapshotStore:
         ids = [i for i in self.committed(table) if before is None or i < before]
         if not ids:
             return None
-        return self.spark.read.schema(schema).parquet(self._path(table, ids[-1]))
+        return self.spark.read.schema(schema).parquet(self.path(table, ids[-1]))
 
     def history(self, table: str, schema: StructType, upto: int) -> DataFrame:
         """The union of every committed batch of an append-only ``table`` up to ``upto``."""
         ids = [i for i in self.committed(table) if i <= upto]
         if not ids:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[self._path(table, i) for i in ids])
+        return self.spark.read.schema(schema).parquet(*[self.path(table, i) for i in ids])

@@ -56,7 +56,12 @@ ODDS_PRICES = T.StructType([
     T.StructField("draw_price", T.DecimalType(12, 6)),
     T.StructField("away_price", T.DecimalType(12, 6)),
 ])
-PAYLOAD_IDS = T.StructType([T.StructField("payload_id", T.LongType())])
+PAYLOADS_SEEN = T.StructType([
+    T.StructField("payload_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("applies", T.BooleanType()),
+])
+BOARD_SOURCE = T.StructType([T.StructField("source_batch", T.LongType())])
 SEQS = T.StructType([T.StructField("seq", T.LongType())])
 WINNERS = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -97,9 +102,13 @@ class FixtureFeedStream:
     """Applies landed match and odds payloads to the fixture store in fetch order.
 
     Each batch parses its new payloads (a payload stored twice, or landed again
-    in a later batch, applies once), appends the parsed rows to the history and
-    replays the whole history onto the starting store. The sync-interval guard
-    does not apply; each payload's clock is its own ``fetched_at``.
+    in a later batch, applies once) and appends the parsed rows to the history.
+    When every new payload comes after everything applied so far (the normal
+    case), the batch is applied to the previous snapshot: the replay is a fold,
+    so this equals replaying the whole history, at the cost of the batch alone.
+    A payload that lands out of order makes the batch replay the whole history
+    onto the starting store instead. The sync-interval guard does not apply;
+    each payload's clock is its own ``fetched_at``.
     """
 
     def __init__(self, fixtures: DataFrame, aliases: DataFrame, store: SnapshotStore):
@@ -109,8 +118,9 @@ class FixtureFeedStream:
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         store = self.store
-        seen = store.history("payload_ids", PAYLOAD_IDS, batch_id - 1)
-        new = batch.dropDuplicates(["payload_id"]).join(seen, "payload_id", "left_anti").persist()
+        seen = store.history("payloads", PAYLOADS_SEEN, batch_id - 1)
+        new = batch.dropDuplicates(["payload_id"]).join(seen.select("payload_id"), "payload_id", "left_anti")
+        new = new.persist()
         ok_matches = new.filter((F.col("feed") == "matches") & F.col("ok"))
         ok_odds = new.filter((F.col("feed") == "odds") & F.col("ok"))
         rows = feeds.match_rows(ok_matches).select(*MATCH_ROWS.fieldNames())
@@ -119,20 +129,39 @@ class FixtureFeedStream:
         prices = prices.groupBy("payload_id", "home_team", "away_team").agg(last).select(
             "payload_id", "home_team", "away_team", *[F.col(f"w.{c}").alias(c) for c in feeds.PRICE_COLUMNS]
         )
-        store.write("match_rows", batch_id, rows)
-        store.write("odds_payloads", batch_id, ok_odds.select(*ODDS_PAYLOADS.fieldNames()))
-        store.write("odds_prices", batch_id, prices)
-        store.write("payload_ids", batch_id, new.select("payload_id"))
+        applies = F.col("ok") & F.col("feed").isin("matches", "odds")
+        new_rows = store.write("match_rows", batch_id, rows)
+        new_odds = store.write("odds_payloads", batch_id, ok_odds.select(*ODDS_PAYLOADS.fieldNames()))
+        new_prices = store.write("odds_prices", batch_id, prices)
+        store.write("payloads", batch_id, new.select("payload_id", "fetched_at", applies.alias("applies")))
         new.unpersist()
-        state = fixture_history.replay_feed(
-            self.fixtures,
-            store.history("match_rows", MATCH_ROWS, batch_id),
-            store.history("odds_payloads", ODDS_PAYLOADS, batch_id),
-            store.history("odds_prices", ODDS_PRICES, batch_id),
-        )
+
+        previous = store.latest("fixtures", self.fixtures.schema, before=batch_id)
+        order = F.struct("fetched_at", "payload_id")
+        applied_max = seen.filter("applies").agg(F.max(order).alias("o")).first()["o"]
+        new_min = store.history("payloads", PAYLOADS_SEEN, batch_id).filter("applies").join(
+            seen.select("payload_id"), "payload_id", "left_anti"
+        ).agg(F.min(order).alias("o")).first()["o"]
+        in_order = new_min is None or applied_max is None or tuple(new_min) > tuple(applied_max)
+        if previous is not None and in_order:
+            state = fixture_history.replay_feed(previous, new_rows, new_odds, new_prices)
+        else:
+            state = fixture_history.replay_feed(
+                self.fixtures,
+                store.history("match_rows", MATCH_ROWS, batch_id),
+                store.history("odds_payloads", ODDS_PAYLOADS, batch_id),
+                store.history("odds_prices", ODDS_PRICES, batch_id),
+            )
         return store.write("fixtures", batch_id, state)
 
 
+def scoring_inputs(fixtures: DataFrame) -> DataFrame:
+    """The fixture columns the standings depend on: finished fixtures' scores and final odds."""
+    return standings.finished_fixtures(fixtures).select(
+        "id", "home_score", "away_score", "home_odds", "draw_odds", "away_odds"
+    )
+
+
 def stream_fixture_sync(spark: SparkSession, fixtures: DataFrame, aliases: DataFrame, source: str,
                         run_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply every landed payload to the fixture store; returns the final store.
@@ -153,20 +182,36 @@ def stream_leaderboard(spark: SparkSession, profiles: DataFrame, predictions: Da
     """Republish the standings after every batch of landed payloads; returns the last board.
 
     The board is recomputed from the current fixture store, so a corrected
-    score replaces the earlier one instead of adding to it.
+    score replaces the earlier one instead of adding to it. It depends only on
+    finished fixtures' scores and final odds; a batch that changes none of them
+    republishes the previous board (a one-row pointer) instead of recomputing
+    over every pick.
     """
     store = SnapshotStore(spark, f"{run_dir}/store")
     sync = FixtureFeedStream(fixtures, aliases, store)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        before = store.latest("fixtures", fixtures.schema, before=batch_id)
+        before = fixtures if before is None else before
         state = sync.apply(batch, batch_id)
-        board, totals = standings.build_leaderboard(profiles, predictions, state)
-        store.write("leaderboard", batch_id, board)
-        totals.unpersist()
+        pointer = store.latest("board_source", BOARD_SOURCE, before=batch_id)
+        old, new = scoring_inputs(before), scoring_inputs(state)
+        unchanged = pointer is not None and old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty()
+        if unchanged:
+            source_batch = pointer.first()["source_batch"]
+        else:
+            board, totals = standings.build_leaderboard(profiles, predictions, state)
+            store.write("leaderboard", batch_id, board)
+            totals.unpersist()
+            source_batch = batch_id
+        store.write("board_source", batch_id, spark.createDataFrame([(source_batch,)], BOARD_SOURCE))
 
     run_available(spark, source, "feed_payloads", process, f"{run_dir}/checkpoint", max_files_per_trigger)
-    latest = store.latest("leaderboard", standings.LEADERBOARD)
-    return latest if latest is not None else standings.leaderboard(profiles, predictions, fixtures, ordered=False)
+    pointer = store.latest("board_source", BOARD_SOURCE)
+    if pointer is None:
+        return standings.leaderboard(profiles, predictions, fixtures, ordered=False)
+    source_batch = pointer.first()["source_batch"]
+    return spark.read.schema(standings.LEADERBOARD).parquet(store.path("leaderboard", source_batch))
 
 
 def stream_auto_picks(spark: SparkSession, profiles: DataFrame, predictions: DataFrame, fixtures: DataFrame,
