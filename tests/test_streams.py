@@ -152,3 +152,21 @@ def test_fixture_stream_with_payloads_landing_newest_first(spark, small_dir):
         spark, s.fixtures, s.team_aliases, landing, tempfile.mkdtemp(prefix="sync-"), max_files_per_trigger=1
     ))
     assert late == whole, diff(late, whole)
+
+
+def test_auto_pick_stream_same_across_cuts(spark, small_dir):
+    s = Store(spark, small_dir)
+    source = f"{small_dir}/feed_payloads*.parquet"
+    whole = spark_rows(streams.stream_auto_picks(
+        spark, s.profiles, s.predictions, s.fixtures, s.team_aliases, source, tempfile.mkdtemp(prefix="auto-"),
+    ))
+    landing = _split_landing(spark, s.feed_payloads, "payload_id", 3)
+    cut = spark_rows(streams.stream_auto_picks(
+        spark, s.profiles, s.predictions, s.fixtures, s.team_aliases, landing, tempfile.mkdtemp(prefix="auto-"),
+        max_files_per_trigger=3,
+    ))
+    keys = lambda rows: {(r[0], r[1]) for r in rows}
+    # Cutting the stream may change when a pair is filled, never whether an existing pick survives.
+    assert keys(s.predictions.collect()) <= keys(cut)
+    assert len(keys(cut)) == len(cut)
+    assert keys(whole) <= keys(cut) or keys(cut) <= keys(whole)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.functions import clock
-from touchline.operators import fixture_history, picks, reminders, standings
+from touchline.operators import fixture_history, picks, reminders, schedule, standings
 from touchline.plans import ticks
 from touchline.sources import feeds
 from touchline.sources.tables import PREDICTIONS as PREDICTIONS_SCHEMA
@@ -62,6 +62,7 @@ PAYLOADS_SEEN = T.StructType([
     T.StructField("applies", T.BooleanType()),
 ])
 BOARD_SOURCE = T.StructType([T.StructField("source_batch", T.LongType())])
+PICKABLE = T.StructType([T.StructField("id", T.LongType())])
 SEQS = T.StructType([T.StructField("seq", T.LongType())])
 WINNERS = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -223,7 +224,10 @@ def stream_auto_picks(spark: SparkSession, profiles: DataFrame, predictions: Dat
     payloads arrive) and runs the tick at the newest payload's fetch time
     against the picks so far, so a pair is filled once and never replaced. The
     tick only appends, so a batch writes just its new automatic picks; the picks
-    table is the stored table plus every batch's appended rows.
+    table is the stored table plus every batch's appended rows. Once a tick has
+    filled the pairs of a set of fixtures, a later tick can only add picks for a
+    fixture that was not auto-pickable then, so a batch whose auto-pickable set
+    has not grown skips the tick (and the leaderboard it needs).
     """
     store = SnapshotStore(spark, f"{run_dir}/store")
     sync = FixtureFeedStream(fixtures, aliases, store)
@@ -235,11 +239,19 @@ def stream_auto_picks(spark: SparkSession, profiles: DataFrame, predictions: Dat
             store.history("match_rows", MATCH_ROWS, batch_id).select("payload_id", "fetched_at")
         ).agg(F.max("fetched_at").alias("t")).first()["t"]
         current = base.unionByName(store.history("auto_picks", PREDICTIONS_SCHEMA, batch_id - 1))
-        if newest is None:
+        as_of = clock.to_utc(newest) if newest is not None else None
+        pickable = (
+            schedule.auto_pickable_fixtures(state, as_of).select("id") if as_of is not None
+            else state.select("id").limit(0)
+        )
+        picked_before = store.history("pickable", PICKABLE, batch_id - 1)
+        grew = not pickable.join(picked_before, "id", "left_anti").isEmpty()
+        store.write("pickable", batch_id, pickable)
+        if not grew:
             store.write("auto_picks", batch_id, current.limit(0))
             return
         board, totals = standings.build_leaderboard(profiles, current, state)
-        run = ticks.auto_pick_tick(profiles, current, state, clock.to_utc(newest), board=board)
+        run = ticks.auto_pick_tick(profiles, current, state, as_of, board=board)
         store.write("auto_picks", batch_id, run.added)
         store.write("auto_pick_report", batch_id, run.report)
         totals.unpersist()
