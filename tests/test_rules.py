@@ -427,3 +427,20 @@ def test_frozen_odds_never_change(spark):
     got = {r["id"]: r for r in fixture_store.freeze_odds(fixtures, prices, AS_OF).collect()}
     assert got[1]["home_odds"] == _d(2.0) and got[1]["away_odds"] == _d(4.0)
     assert (got[2]["home_odds"], got[2]["draw_odds"], got[2]["away_odds"]) == (_d(1.5), _d(4.0), _d(6.0))
+
+
+def test_unmatched_team_names(spark):
+    # Made-up odds payloads for the test.
+    body = (
+        '[{"home_team": "Home FC", "away_team": "Away", "bookmakers": []},'
+        ' {"home_team": "Homers", "away_team": "Away", "bookmakers": []}]'
+    )
+    payloads = spark.createDataFrame(
+        [(1, "odds", AS_OF, True, 200, body), (1, "odds", AS_OF, True, 200, body),
+         (2, "odds", AS_OF, False, 500, "error")],
+        SCHEMAS["feed_payloads"],
+    )
+    aliases = spark.createDataFrame([("Home FC", "Home")], SCHEMAS["team_aliases"])
+    fixtures = spark.createDataFrame([fixture_row(1)], FIXTURES)
+    rows = feeds.unmatched_team_names(payloads, aliases, fixtures).collect()
+    assert [(r["raw_name"], r["team"], r["events"]) for r in rows] == [("Homers", "Homers", 1)]

@@ -164,6 +164,12 @@ def canonical_teams(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None
     return feeds.canonical_teams(s.feed_payloads, s.team_aliases)
 
 
+def unmatched_team_names(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """Odds-feed spellings that map to no club of the fixture store (aliases to add)."""
+    s, _ = _ctx(spark, data_dir, as_of)
+    return feeds.unmatched_team_names(s.feed_payloads, s.team_aliases, s.fixtures)
+
+
 def latest_prices(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
     """The latest valid price of every team pair across the odds history."""
     s, _ = _ctx(spark, data_dir, as_of)

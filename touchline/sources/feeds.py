@@ -265,6 +265,28 @@ def canonical_teams(payloads: DataFrame, aliases: DataFrame) -> DataFrame:
     return map_team(names, "raw_name", aliases, "team").select("raw_name", "team")
 
 
+def unmatched_team_names(payloads: DataFrame, aliases: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Odds-feed spellings whose canonical name is no club of the fixture store.
+
+    Such a name never prices a fixture, so its fixtures cannot freeze odds until
+    an alias is added. One row per raw spelling in ok odds payloads (a payload
+    stored twice counts once), with the name it maps to, the number of events
+    using it and when it was last seen.
+    """
+    events = odds_events(distinct_payloads(payloads, "odds", ok_only=True))
+    names = events.select(
+        "fetched_at", F.explode(F.array("raw_home", "raw_away")).alias("raw_name")
+    ).filter(F.col("raw_name").isNotNull())
+    seen = names.groupBy("raw_name").agg(
+        F.count(F.lit(1)).cast("long").alias("events"), F.max("fetched_at").alias("last_seen")
+    )
+    clubs = fixtures.select(F.col("home_team").alias("team")).unionByName(
+        fixtures.select(F.col("away_team").alias("team"))
+    ).distinct()
+    mapped = map_team(seen, "raw_name", aliases, "team")
+    return mapped.join(clubs, "team", "left_anti").select("raw_name", "team", "events", "last_seen")
+
+
 # --------------------------------------------------------------------------
 # Mail account
 # --------------------------------------------------------------------------
