@@ -444,3 +444,22 @@ def test_unmatched_team_names(spark):
     fixtures = spark.createDataFrame([fixture_row(1)], FIXTURES)
     rows = feeds.unmatched_team_names(payloads, aliases, fixtures).collect()
     assert [(r["raw_name"], r["team"], r["events"]) for r in rows] == [("Homers", "Homers", 1)]
+
+
+def test_reminder_backlog_against_quota(spark):
+    from touchline.plans import ticks
+
+    fixtures = spark.createDataFrame([fixture_row(1, matchday=4)], FIXTURES)
+    profiles = spark.createDataFrame([
+        (f"p{i}", f"P{i}", f"90000000{i:02d}", 30, AS_OF - timedelta(days=i), False, None) for i in range(5)
+    ], PROFILES)
+    signups = spark.createDataFrame([(f"p{i}", None, None, AS_OF) for i in range(5)], SCHEMAS["signups"])
+    picks = spark.createDataFrame([], PREDICTIONS)
+    log = spark.createDataFrame([], SCHEMAS["reminder_log"])
+    body = '{"plan": [{"creditsType": "sendLimit", "credits": 2}]}'
+    mail = spark.createDataFrame([(9, "mail_account", AS_OF, True, 200, body)], SCHEMAS["feed_payloads"])
+    row = ticks.reminder_backlog(profiles, signups, picks, fixtures, log, mail).first()
+    assert (row["matchday"], row["owed"], row["sendable"], row["waiting"], row["runs_to_drain"]) == (4, 5, 2, 3, 3)
+    failed = spark.createDataFrame([(9, "mail_account", AS_OF, False, 503, "down")], SCHEMAS["feed_payloads"])
+    row = ticks.reminder_backlog(profiles, signups, picks, fixtures, log, failed).first()
+    assert (row["sendable"], row["waiting"], row["runs_to_drain"]) == (0, 5, None)

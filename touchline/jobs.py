@@ -376,6 +376,12 @@ def reminder_tick(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None =
     return publish(outbox, "reminder_outbox")
 
 
+def reminder_backlog(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """Players the current matchday still owes a reminder, against the newest send quota."""
+    s, _ = _ctx(spark, data_dir, as_of)
+    return ticks.reminder_backlog(s.profiles, s.signups, s.predictions, s.fixtures, s.reminder_log, s.feed_payloads)
+
+
 def record_reminders(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
     """The reminder log with successful deliveries added; writes the new log."""
     s, _ = _ctx(spark, data_dir, as_of)

@@ -82,6 +82,36 @@ def reminder_tick(profiles: DataFrame, signups: DataFrame, predictions: DataFram
     return reminders.reminder_outbox(candidates)
 
 
+def reminder_backlog(profiles: DataFrame, signups: DataFrame, predictions: DataFrame, fixtures: DataFrame,
+                     log: DataFrame, payloads: DataFrame) -> DataFrame:
+    """How many players the current matchday still owes a reminder, against the send quota.
+
+    One row for the current matchday (none without one): ``owed`` players are
+    eligible now, the newest quota lets ``sendable`` of them go in the next run
+    and ``waiting`` wait; ``runs_to_drain`` is how many runs of that size clear
+    the backlog (null when nothing can be sent). The count is a distributed
+    aggregate over the eligible players, never a collected list.
+    """
+    matchday = schedule.current_matchday(fixtures)
+    owed = reminders.reminder_candidates(
+        profiles, signups, predictions, fixtures, log, matchday, limit=None
+    ).agg(F.count(F.lit(1)).cast("long").alias("owed"))
+    quota = feeds.send_quota(feeds.newest_payload(payloads, "mail_account")).select(
+        F.greatest(F.coalesce(F.col("quota"), F.lit(0)), F.lit(0)).cast("long").alias("quota")
+    )
+    quota = quota.unionByName(quota.sparkSession.range(1).select(F.lit(0).cast("long").alias("quota"))).agg(
+        F.max("quota").alias("quota")
+    )
+    sendable = F.least(F.col("owed"), F.col("quota"))
+    return (
+        matchday.crossJoin(owed).crossJoin(quota)
+        .select(
+            "matchday", "owed", "quota", sendable.alias("sendable"), (F.col("owed") - sendable).alias("waiting"),
+            F.when(F.col("quota") > 0, F.ceil(F.col("owed") / F.col("quota"))).cast("long").alias("runs_to_drain"),
+        )
+    )
+
+
 @dataclass
 class Submission:
     """The merged picks table, the rows the merge puts in place and the refused writes."""
