@@ -463,3 +463,46 @@ def test_reminder_backlog_against_quota(spark):
     failed = spark.createDataFrame([(9, "mail_account", AS_OF, False, 503, "down")], SCHEMAS["feed_payloads"])
     row = ticks.reminder_backlog(profiles, signups, picks, fixtures, log, failed).first()
     assert (row["sendable"], row["waiting"], row["runs_to_drain"]) == (0, 5, None)
+
+
+def test_visibility_for_owner_and_anonymous_viewer(spark):
+    from touchline.operators import picks as pick_ops
+
+    fixtures = spark.createDataFrame([
+        fixture_row(1, kickoff=AS_OF + timedelta(days=2)),
+        fixture_row(2, "FINISHED", kickoff=AS_OF - timedelta(days=2), hs=1, as_=0),
+    ], FIXTURES)
+    preds = spark.createDataFrame([
+        ("me", 1, "H", AS_OF, "manual", None), ("you", 1, "A", AS_OF, "manual", None),
+        ("you", 2, "D", AS_OF, "manual", None), ("you", 77, "D", AS_OF, "manual", None),
+    ], PREDICTIONS)
+    viewer = spark.createDataFrame([("me",)], "id string")
+    mine = {(r["user_id"], r["fixture_id"]) for r in pick_ops.visible_predictions(preds, fixtures, viewer, AS_OF).collect()}
+    assert mine == {("me", 1), ("you", 2), ("you", 77)}
+    anon = {(r["user_id"], r["fixture_id"]) for r in pick_ops.visible_predictions(preds, fixtures, None, AS_OF).collect()}
+    assert anon == {("you", 2), ("you", 77)}
+    profiles = spark.createDataFrame([("me", "Me", "9000000001", 30, AS_OF, False, None),
+                                      ("you", "You", "9000000002", 30, AS_OF, False, None)], PROFILES)
+    assert [r["id"] for r in players.visible_profiles(profiles, viewer).collect()] == ["me"]
+    assert players.visible_profiles(profiles, None).count() == 0
+
+
+def test_phone_and_admin_lookups(spark):
+    profiles = spark.createDataFrame(
+        [("7d40f32d-e0bd-49e1-8ccc-4515ccc31c96", "Me", "9876543210", 30, AS_OF, True, "balanced")], PROFILES
+    )
+    candidates = spark.createDataFrame([("9876543210",), (" 9876543210",), ("+919876543210",)], "phone string")
+    taken = {r["phone"]: r["taken"] for r in players.phones_taken(candidates, profiles).collect()}
+    assert taken == {"9876543210": True, " 9876543210": False, "+919876543210": False}
+    ids = spark.createDataFrame(
+        [("7D40F32D-E0BD-49E1-8CCC-4515CCC31C96",), ("not-an-id",), ("00000000-0000-4000-8000-000000000000",)],
+        "requested_id string",
+    )
+    board = spark.createDataFrame([("7d40f32d-e0bd-49e1-8ccc-4515ccc31c96", 12, 3)],
+                                  "user_id string, points long, rank long")
+    got = {r["requested_id"]: r for r in players.player_standings(ids, profiles, board).collect()}
+    assert got["7D40F32D-E0BD-49E1-8CCC-4515CCC31C96"]["found"] is True
+    assert got["7D40F32D-E0BD-49E1-8CCC-4515CCC31C96"]["rank"] == 3
+    assert got["not-an-id"]["valid_id"] is False and got["not-an-id"]["found"] is False
+    assert got["00000000-0000-4000-8000-000000000000"]["found"] is False
+    assert got["00000000-0000-4000-8000-000000000000"]["points"] is None
