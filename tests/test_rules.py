@@ -506,3 +506,42 @@ def test_phone_and_admin_lookups(spark):
     assert got["not-an-id"]["valid_id"] is False and got["not-an-id"]["found"] is False
     assert got["00000000-0000-4000-8000-000000000000"]["found"] is False
     assert got["00000000-0000-4000-8000-000000000000"]["points"] is None
+
+
+def test_reminder_tick_respects_the_quota(spark):
+    from touchline.plans import ticks
+
+    fixtures = spark.createDataFrame([fixture_row(1, matchday=4)], FIXTURES)
+    profiles = spark.createDataFrame([
+        (f"p{i}", f"P{i}", f"90000000{i:02d}", 30, AS_OF - timedelta(days=i), False, None) for i in range(5)
+    ], PROFILES)
+    signups = spark.createDataFrame([(f"p{i}", f"p{i}@example.com", None, AS_OF) for i in range(5)],
+                                    SCHEMAS["signups"])
+    picks = spark.createDataFrame([], PREDICTIONS)
+    log = spark.createDataFrame([], SCHEMAS["reminder_log"])
+    body = '{"plan": [{"creditsType": "sendLimit", "credits": 2}]}'
+    mail = spark.createDataFrame([(9, "mail_account", AS_OF, True, 200, body)], SCHEMAS["feed_payloads"])
+    out = ticks.reminder_tick(profiles, signups, picks, fixtures, log, mail)
+    assert sorted(r["user_id"] for r in out.collect()) == ["p3", "p4"]
+    failed = spark.createDataFrame([(9, "mail_account", AS_OF, False, 503, "down")], SCHEMAS["feed_payloads"])
+    assert ticks.reminder_tick(profiles, signups, picks, fixtures, log, failed).count() == 0
+
+
+def test_submission_last_received_wins_and_ties_go_to_higher_seq(spark):
+    from touchline.plans import ticks
+
+    fixtures = spark.createDataFrame([fixture_row(1, kickoff=AS_OF + timedelta(days=1))], FIXTURES)
+    existing = spark.createDataFrame([("u", 1, "H", AS_OF - timedelta(days=1), "auto", None),
+                                      ("v", 1, "D", AS_OF - timedelta(days=1), "manual", None)], PREDICTIONS)
+    t = AS_OF - timedelta(hours=1)
+    attempts = spark.createDataFrame([
+        (1, "u", "u", 1, "A", t, t), (2, "u", "u", 1, "D", t, t),
+        (3, "U", "u", 1, "H", t - timedelta(minutes=1), t - timedelta(minutes=1)),
+        (4, "x", "v", 1, "A", t, t), (5, "w", "w", 1, "nope", t, t), (5, "w", "w", 1, "nope", t, t),
+    ], SCHEMAS["pick_attempts"])
+    result = ticks.submit_picks(existing, attempts, fixtures, AS_OF)
+    rows = {r["user_id"]: r for r in result.predictions.collect()}
+    assert rows["u"]["pick"] == "D" and rows["u"]["source"] == "manual" and rows["u"]["updated_at"] == t.replace(tzinfo=None)
+    assert rows["v"]["pick"] == "D" and rows["v"]["source"] == "manual"
+    assert "w" not in rows
+    assert sorted((r["seq"], r["reason"]) for r in result.rejects.collect()) == [(4, "not_owner"), (5, "bad_pick")]
