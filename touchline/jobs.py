@@ -4,9 +4,10 @@
 evaluated at ``as_of``: the argument when given, else the session setting
 ``touchline.as_of``, else :data:`DEFAULT_AS_OF`, the snapshot time of the
 store these jobs are normally run against. Jobs that produce a new version of
-a table (a merge, a tick, a registration) write it, together with any rejects
-or counters, as snapshots under the session's shared work folder and return the
-written table.
+a table write what changed, together with any rejects or counters, as snapshots
+under the session's shared work folder: appends write only the new rows,
+key updates only the replaced rows, and small tables (the fixture store) are
+written whole. They return the new version of the table.
 """
 
 from __future__ import annotations
