@@ -545,3 +545,23 @@ def test_submission_last_received_wins_and_ties_go_to_higher_seq(spark):
     assert rows["v"]["pick"] == "D" and rows["v"]["source"] == "manual"
     assert "w" not in rows
     assert sorted((r["seq"], r["reason"]) for r in result.rejects.collect()) == [(4, "not_owner"), (5, "bad_pick")]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(
+    st.sampled_from(["a", "b", "c"]), st.integers(1, 3), st.sampled_from([True, False, None]), st.integers(0, 50),
+), min_size=0, max_size=25), st.randoms(use_true_random=False))
+def test_recording_reminders_is_idempotent_and_order_free(spark, receipts, rnd):
+    rows = [(i, u, md, ok, None, AS_OF + timedelta(minutes=m)) for i, (u, md, ok, m) in enumerate(receipts)]
+    schema = SCHEMAS["reminder_receipts"]
+    log = spark.createDataFrame([("a", 1, AS_OF - timedelta(days=1))], SCHEMAS["reminder_log"])
+    once = reminders.record_reminders(log, spark.createDataFrame(rows, schema))
+    key = lambda df: sorted(tuple(r) for r in df.collect())
+    again = reminders.record_reminders(
+        spark.createDataFrame(once.collect(), SCHEMAS["reminder_log"]), spark.createDataFrame(rows, schema)
+    )
+    assert key(again) == key(once)
+    shuffled = list(rows) + list(rows)
+    rnd.shuffle(shuffled)
+    assert key(reminders.record_reminders(log, spark.createDataFrame(shuffled, schema))) == key(once)
+    assert len({(r[0], r[1]) for r in once.collect()}) == once.count()
