@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.exact_dedup import find_repeats, text_digests, write_history
+from touchline.llm.simhash import near_duplicates
 from touchline.llm.token_files import read_token_files, write_token_files
+from touchline.plans.publish import publish
 from touchline.session import new_run_dir
 
 #: The vocabulary of the training runs and the id that ends each document.
@@ -29,3 +32,26 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return read_token_files(spark, folder).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-identical documents that each document belongs to."""
+    found = near_duplicates(_read(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
+    return found.select(
+        F.col("id").alias("doc_id"),
+        F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+        F.col("component").alias("component_id"),
+    )
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of each group that differs in white space only."""
+    digests = publish(text_digests(_read(spark, data_dir, "documents")), "digests")
+    write_history(digests, folder := new_run_dir(spark, "text-history"))
+    return find_repeats(digests, folder).select(
+        F.col("id").alias("doc_id"),
+        "keep_id",
+        "group_size",
+        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
+    )
