@@ -75,13 +75,17 @@ def variants(fingerprint: Column, max_bits: int) -> Column:
     return F.array(*keys)
 
 
+def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view(np.uint64))  # of a signed number it counts the absolute value's bits
+
+
 def _trees(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links that join all fingerprints connected within ``prints``, one less than they are."""
     links, rest = [], prints
     while len(rest) > 1:
         root, rest, front = int(rest[0]), rest[1:], [rest[0]]
         while front and len(rest):
-            near = np.bitwise_count(rest ^ front.pop()) <= max_bits
+            near = _distance(rest, front.pop()) <= max_bits
             links += [(root, int(x)) for x in rest[near]]
             front += list(rest[near])
             rest = rest[~near]
@@ -109,7 +113,7 @@ def linked(prints: DataFrame, max_bits: int) -> DataFrame:
         sizes = np.diff(starts)
         first = starts[:-1][sizes == 2]
         a, b = rows[first, 1], rows[first + 1, 1]
-        near = np.bitwise_count(a ^ b) <= max_bits
+        near = _distance(a, b) <= max_bits
         new = set(zip(a[near].tolist(), b[near].tolist(), strict=True))
         for k in np.flatnonzero(sizes > 2):
             new.update(_trees(rows[starts[k] : starts[k + 1], 1], max_bits))
