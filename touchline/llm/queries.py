@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.exact_dedup import find_repeats, text_digests, write_history
+from touchline.llm.license_notices import scan_licenses
 from touchline.llm.simhash import near_duplicates
 from touchline.llm.token_files import read_token_files, write_token_files
 from touchline.plans.publish import publish
@@ -55,3 +56,21 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that each document names or quotes; score: how closely it follows the best notice."""
+    found = scan_licenses(_read(spark, data_dir, "documents"))
+    labels = lambda column: F.array_join(F.array_sort(F.array_distinct(column)), ",")
+    likeness = F.transform("notices", lambda n: 1 - n["errors"] / F.greatest(n["errors"], n["end"] - n["start"], F.lit(1)))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.first_word").cast("long").alias("first_word"),
+        F.array_max("phrases.first_word").cast("long").alias("last_word"),
+        labels(F.col("phrases.label")).alias("base_labels"),
+        labels(F.concat("phrases.label", "notices.label")).alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max(likeness), F.lit(0.0))).alias("score"),
+        "notices",
+    )
