@@ -21,7 +21,7 @@ from touchline.llm.files import new_file, read_bytes
 from touchline.plans.publish import publish
 
 BLANKS = r"[\x20\x09-\x0D]+"
-#: Distinct texts in a shard: about 15 MB.
+#: Most distinct texts in a shard: about 15 MB.
 SHARD_TEXTS = 250_000
 #: A text with more than this part of all rows is common; there are 200 of them at most.
 COMMON_PART = 0.005
@@ -121,7 +121,8 @@ def write_history(digests: DataFrame, folder: str) -> None:
     """Index the distinct texts of ``digests`` in ``folder``: their common ones apart, the rest by shard."""
     texts = publish(_summary(digests), "distinct-texts")
     count, rows = texts.agg(F.count("*"), F.coalesce(F.sum("group_size"), F.lit(0))).first()
-    shards = count // SHARD_TEXTS + 1
+    partitions = int(digests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(partitions, count // SHARD_TEXTS + 1)
     common = F.col("group_size") > max(1, COMMON_PART * rows)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.exact_dedup import find_repeats, text_digests, write_history
 from touchline.llm.license_notices import scan_licenses
+from touchline.llm.packing import pack
 from touchline.llm.simhash import near_duplicates
 from touchline.llm.token_files import read_token_files, write_token_files
 from touchline.plans.publish import publish
@@ -74,3 +75,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max(likeness), F.lit(0.0))).alias("score"),
         "notices",
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 4,096 tokens."""
+    docs = _read(spark, data_dir, "documents")
+    return pack(docs, _tokenizer(tokenizer_dir), END_ID, length=4096).withColumnRenamed("id", "doc_id")

@@ -123,7 +123,7 @@ def linked(prints: DataFrame, max_bits: int) -> DataFrame:
             [pa.array([x[k] for x in new], pa.int64()) for k in (0, 1)], ["a", "b"]
         )
 
-    met = prints.select(F.explode(variants(F.col("fingerprint"), max_bits)).alias("variant"), "fingerprint")
+    met = prints.repartition("fingerprint").select(F.explode(variants(F.col("fingerprint"), max_bits)).alias("variant"), "fingerprint")
     return met.repartition("variant").sortWithinPartitions("variant", "fingerprint").mapInArrow(verified, "a long, b long").distinct()
 
 

@@ -85,14 +85,22 @@ class TokenFile:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer: str, end_id: int | None = None, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    folder: str,
+    tokenizer: str,
+    end_id: int | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    ordered: bool = True,
 ) -> None:
     """Encode whole texts and write them to ``folder`` in ascending order of ``id_col``.
 
     Every task writes one file of a range of ids, so the files follow each
     other in order. ``folder/manifest`` lists them with their token counts. A
     null text has no tokens but the end id. Rows without an id come first;
-    repeated ids are written as often as they occur. No rows: no files.
+    repeated ids are written as often as they occur. No rows: no files. With
+    ``ordered`` off, documents stay in the order in which they are read, which
+    saves the shuffle of all texts.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,8 +122,10 @@ def write_token_files(
             documents = write_frames(out, blocks())
         yield pa.RecordBatch.from_pydict({"part": [part], "documents": [documents], "tokens": [size]})
 
-    ordered = docs.select(F.col(id_col), F.col(text_col)).repartitionByRange(id_col).sortWithinPartitions(id_col)
-    ordered.mapInArrow(write, "part long, documents long, tokens long").write.parquet(f"{folder}/manifest")
+    texts = docs.select(F.col(id_col), F.col(text_col))
+    if ordered:
+        texts = texts.repartitionByRange(id_col).sortWithinPartitions(id_col)
+    texts.mapInArrow(write, "part long, documents long, tokens long").write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str, ids: list | None = None) -> DataFrame:
