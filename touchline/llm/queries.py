@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.exact_dedup import find_repeats, text_digests, write_history
 from touchline.llm.license_notices import scan_licenses
+from touchline.llm.mixing import mix
 from touchline.llm.packing import pack
 from touchline.llm.simhash import near_duplicates
 from touchline.llm.token_files import read_token_files, write_token_files
@@ -81,3 +82,19 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Where every piece of every document lies in training sequences of 4,096 tokens."""
     docs = _read(spark, data_dir, "documents")
     return pack(docs, _tokenizer(tokenizer_dir), END_ID, length=4096).withColumnRenamed("id", "doc_id")
+
+
+#: Domain, language and source shares of the training mix; siblings not named have weight 1.
+MIX_TREE = ["domain", "lang", "source"]
+MIX_WEIGHTS = {("crawl",): 1.0, ("curated",): 3.0, ("crawl", "en"): 3.0, ("curated", "en"): 3.0}
+
+
+def with_domain(docs: DataFrame) -> DataFrame:
+    """The first source is the general web crawl; all others are curated collections."""
+    return docs.withColumn("domain", F.when(F.col("source") == "src0", "crawl").otherwise("curated"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a training run as large as the corpus, mixed to the target shares."""
+    docs = with_domain(_read(spark, data_dir, "documents"))
+    return mix(docs, MIX_TREE, MIX_WEIGHTS, share=1.0, epochs=4).select(F.col("id").alias("doc_id"), "path", "tokens", "epoch")
