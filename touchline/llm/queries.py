@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.exact_dedup import find_repeats, text_digests, write_history
@@ -13,6 +13,7 @@ from touchline.llm.mixing import mix
 from touchline.llm.packing import pack
 from touchline.llm.simhash import near_duplicates
 from touchline.llm.token_files import read_token_files, write_token_files
+from touchline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from touchline.plans.publish import publish
 from touchline.session import new_run_dir
 
@@ -98,3 +99,30 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of a training run as large as the corpus, mixed to the target shares."""
     docs = with_domain(_read(spark, data_dir, "documents"))
     return mix(docs, MIX_TREE, MIX_WEIGHTS, share=1.0, epochs=4).select(F.col("id").alias("doc_id"), "path", "tokens", "epoch")
+
+
+#: Documents at least this likely to be toxic are rejected.
+TOXIC_SCORE = 0.3
+
+
+def held_out(parts: int, column: str = "doc_id") -> Column:
+    """Rows kept from a model's training to test it: those whose id has remainder 2."""
+    return F.crc32(F.col(column).cast("string").cast("binary")) % parts == 2
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The model learned from the labelled part of ``docs``, without the held-out rows."""
+    labels = _read(spark, data_dir, "labels").where(~held_out(4)).select("doc_id", "toxic")
+    return fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be labelled toxic."""
+    docs = _read(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_model(spark, docs, data_dir)).select(
+        F.col("id").alias("doc_id"),
+        held_out(4, "id").alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "words",
+    )
