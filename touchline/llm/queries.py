@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.exact_dedup import find_repeats, text_digests, write_history
+from touchline.llm.language_model import score_texts
 from touchline.llm.license_notices import scan_licenses
 from touchline.llm.mixing import mix
 from touchline.llm.packing import pack
@@ -126,3 +127,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
         "words",
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under models of the corpus that never saw the held-out rows."""
+    docs = _read(spark, data_dir, "documents")
+    found = score_texts(docs, docs.where(~held_out(7)))
+    return found.withColumnRenamed("id", "doc_id").withColumn("held_out", held_out(7))
