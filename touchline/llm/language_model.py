@@ -27,11 +27,12 @@ from touchline.session import new_run_dir
 DEPTH = 4
 #: Stands for the end of a text; no UTF-8 text contains this byte.
 END = 0xFF
-#: A context is a node of its own from this part of all bytes on: 30,000 nodes a level at most.
-LEAST_PART = 1 / 30_000
-#: Bytes or words that a worker works on at a time.
-BLOCK = 1 << 21
-#: Words up to this part of all tokens are looked up in the shuffle, the others in memory.
+#: A context is a node of its own if it stands before this part of all bytes, by its length: so
+#: there are 8,000 pairs and 100,000 longer contexts of each length at most, and far fewer in fact.
+LEAST_PART = [1 / 8_000] * 3 + [1 / 100_000] * 2
+#: Bytes that a worker scores or counts at a time, and words that it counts before passing them on.
+BLOCK, KEPT_WORDS = 1 << 21, 500_000
+#: Words beyond this part of all tokens are looked up in memory, the others in the shuffle.
 COMMON_PART = 1e-5
 
 
@@ -163,7 +164,7 @@ def train_partial_matching(docs: DataFrame, text_col: str = "text") -> str:
         nodes = grams.groupBy(context.alias("context"), F.col("gram").bitwiseAND(F.lit(255)).alias("byte")).agg(F.sum("n").alias("n"))
         nodes = nodes.groupBy("context").agg(F.sum("n").alias("all"), F.collect_list(F.struct("byte", "n")).alias("next"))
         levels.append({})
-        for row in nodes.where(F.col("all") >= LEAST_PART * total).toLocalIterator():
+        for row in nodes.where(F.col("all") >= LEAST_PART[depth] * total).toLocalIterator():
             levels[depth][row.context] = counts = np.zeros(256)
             for byte, n in row.next:
                 counts[byte] = n
@@ -180,7 +181,7 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         for text in (t for batch in batches for t in batch.column(0).to_pylist()):
             found.update((text or b"").lower().split())
             found[b""] += 1
-            if len(found) > BLOCK // 4:
+            if len(found) > KEPT_WORDS:
                 yield _columns(found)
                 found.clear()
         yield _columns(found)
