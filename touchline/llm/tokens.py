@@ -13,12 +13,12 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 #: Characters that the usual normalisation (NFC, white space, lower case) treats one by one.
 PLAIN = re.compile(r"[\t-\r\x20-\x7e\xa0-\xff]*")
-#: Words kept with their ids by one worker, about 200 MB.
-KEPT_WORDS = 1_000_000
+#: Words, and pieces of other kinds, whose ids a worker keeps: the first it meets, about 200 MB.
+KEPT_WORDS = 600_000
 
 
 class _WordIds(dict):
-    """Ids of each word as bytes, filled as words are first met."""
+    """Ids of each word as bytes, filled as words are first met. A word is what the tokenizer encodes as one."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
@@ -26,9 +26,24 @@ class _WordIds(dict):
         self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def __missing__(self, word: str) -> bytes:
-        [(spelled, _)] = self.as_bytes.pre_tokenize_str(word)
-        ids = np.array([t.id for t in self.model.tokenize(spelled)], "<u4").tobytes()
-        self[word] = ids
+        spelled = word if word.isascii() else self.as_bytes.pre_tokenize_str(word)[0][0]
+        ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(spelled)])
+        if len(self) < KEPT_WORDS:
+            self[word] = ids
+        return ids
+
+
+class _PieceIds(dict):
+    """Ids of each piece between white space, such as a word with the comma behind it."""
+
+    def __init__(self, pattern: regex.Pattern, words: _WordIds):
+        super().__init__()
+        self.pattern, self.words = pattern, words
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.words[piece] if piece.isalpha() else b"".join(map(self.words.__getitem__, self.pattern.findall(piece)))
+        if len(self) < KEPT_WORDS:
+            self[piece] = ids
         return ids
 
 
@@ -44,28 +59,28 @@ class TextEncoder:
     def __init__(self, path: str, end_id: int | None = None):
         self.tokenizer = Tokenizer.from_file(path)
         self.end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
-        self.pattern = _word_pattern(json.loads(self.tokenizer.to_str()))
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words = _WordIds(self.tokenizer)
+        pattern = _word_pattern(json.loads(self.tokenizer.to_str()))
+        self.pieces = pattern and _PieceIds(pattern, _WordIds(self.tokenizer))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` (none for null) and the end id."""
         text = text or ""
-        if self.pattern is None or not PLAIN.fullmatch(text) or any(s in text for s in self.special):
+        if self.pieces is None or not PLAIN.fullmatch(text) or any(s in text for s in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() + self.end
-        if len(self.words) > KEPT_WORDS:
-            self.words.clear()
-        return b"".join(map(self.words.__getitem__, self.pattern.findall(text.lower()))) + self.end
+        return b"".join(map(self.pieces.__getitem__, text.lower().split())) + self.end
 
 
 def _word_pattern(config: dict) -> regex.Pattern | None:
-    """The pattern of the words that ``config`` encodes one by one, if it does so."""
+    """The pattern of the words that ``config`` encodes one by one, if these are runs of letters and the like."""
     normal = [n["type"] for n in (config["normalizer"] or {}).get("normalizers", [])]
     split = (config["pre_tokenizer"] or {}).get("pretokenizers", [])
     alone = [s["type"] for s in split] == ["Split", "ByteLevel"] and split[0]["behavior"] == "Removed" and split[0]["invert"]
     if config["model"]["type"] != "BPE" or normal != ["NFC", "Replace", "Lowercase"] or not alone:
         return None
-    return regex.compile(split[0]["pattern"]["Regex"])
+    pattern = split[0]["pattern"]["Regex"]
+    whole = "[\\p{L}]+" in pattern and not re.search(r" |(?<!\[\^)\\s", pattern)
+    return regex.compile(pattern) if whole else None
 
 
 @lru_cache(maxsize=2)
