@@ -100,11 +100,15 @@ class Shard:
         return self.rows.select(["keep_id", "group_size"]).take(pa.array(slots, mask=~known))
 
 
+def digest(text_col: str) -> Column:
+    """SHA-256 of a whole text without its ASCII white space; null counts as empty."""
+    return F.unhex(F.sha2(F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), BLANKS, ""), 256))
+
+
 def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, chars, digest): SHA-256 of each whole text without ASCII white space; null counts as empty."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    bare = F.regexp_replace(text, BLANKS, "")
-    return docs.select(F.col(id_col).alias("id"), F.char_length(text).alias("chars"), F.unhex(F.sha2(bare, 256)).alias("digest"))
+    """(id, chars, digest) of every row."""
+    chars = F.char_length(F.coalesce(F.col(text_col), F.lit("")))
+    return docs.select(F.col(id_col).alias("id"), chars.alias("chars"), digest(text_col).alias("digest"))
 
 
 def _summary(digests: DataFrame) -> DataFrame:

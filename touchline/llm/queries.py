@@ -11,10 +11,12 @@ from touchline.llm.exact_dedup import find_repeats, text_digests, write_history
 from touchline.llm.language_model import score_texts
 from touchline.llm.license_notices import scan_licenses
 from touchline.llm.mixing import mix
+from touchline.llm.neighbours import nearest
 from touchline.llm.packing import pack
 from touchline.llm.simhash import near_duplicates
 from touchline.llm.token_files import read_token_files, write_token_files
-from touchline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from touchline.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
+from touchline.llm.url_filter import filter_urls
 from touchline.plans.publish import publish
 from touchline.session import new_run_dir
 
@@ -22,7 +24,8 @@ from touchline.session import new_run_dir
 VOCABULARY, END_ID = "word_bpe_49k.json", 2
 
 
-def _tokenizer(folder: str | None) -> str:
+def tokenizer(folder: str | None = None) -> str:
+    """The vocabulary's file in ``folder``, else in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
@@ -33,7 +36,7 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the corpus as token files, read them back and describe each document."""
     folder = new_run_dir(spark, "token-files")
-    write_token_files(_read(spark, data_dir, "documents"), folder, _tokenizer(tokenizer_dir), END_ID)
+    write_token_files(_read(spark, data_dir, "documents"), folder, tokenizer(tokenizer_dir), END_ID)
     return read_token_files(spark, folder).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")
     )
@@ -83,7 +86,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in training sequences of 4,096 tokens."""
     docs = _read(spark, data_dir, "documents")
-    return pack(docs, _tokenizer(tokenizer_dir), END_ID, length=4096).withColumnRenamed("id", "doc_id")
+    return pack(docs, tokenizer(tokenizer_dir), END_ID, length=4096).withColumnRenamed("id", "doc_id")
 
 
 #: Domain, language and source shares of the training mix; siblings not named have weight 1.
@@ -106,9 +109,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 TOXIC_SCORE = 0.3
 
 
-def held_out(parts: int, column: str = "doc_id") -> Column:
+def held_out(parts: int) -> Column:
     """Rows kept from a model's training to test it: those whose id has remainder 2."""
-    return F.crc32(F.col(column).cast("string").cast("binary")) % parts == 2
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 2
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
@@ -120,12 +123,10 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be labelled toxic."""
     docs = _read(spark, data_dir, "documents")
-    return score_toxicity(docs, toxicity_model(spark, docs, data_dir)).select(
-        F.col("id").alias("doc_id"),
-        held_out(4, "id").alias("held_out"),
-        "score",
-        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
-        "words",
+    scored = docs.select("doc_id", toxicity(toxicity_model(spark, docs, data_dir))("text").alias("found"))
+    score = F.col("found.score")
+    return scored.select(
+        "doc_id", held_out(4).alias("held_out"), "found.score", (score >= TOXIC_SCORE).cast("int").alias("predicted"), "found.words"
     )
 
 
@@ -134,3 +135,25 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _read(spark, data_dir, "documents")
     found = score_texts(docs, docs.where(~held_out(7)))
     return found.withColumnRenamed("id", "doc_id").withColumn("held_out", held_out(7))
+
+
+#: Sites and sections that are known to be wanted or not.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to crawl each page, by rule or else by its likeness to accepted URLs."""
+    return filter_urls(_read(spark, data_dir, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    vectors = _read(spark, data_dir, "embeddings")
+    found = nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5, factor=1.0)
+    return found.withColumnRenamed("id", "vec_id")
