@@ -37,29 +37,27 @@ COMMON_PART = 1e-5
 
 
 def _framed(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of bytes, and the places in them where texts end.
+    """Blocks of bytes, and which of those after the first DEPTH end a text.
 
-    Each text follows DEPTH end bytes. A long text goes on in the next block,
-    which starts with the DEPTH bytes before its own.
+    DEPTH end bytes follow each text: the first ends it, the others are context
+    for the next. A long text goes on in the next block, which starts with the
+    DEPTH bytes before its own.
     """
-    held, size = [bytes([END]) * DEPTH], 0
+    pause = bytes([END]) * DEPTH
+    held, marks, size = [pause], [], 0
     for text in texts:
-        framed = memoryview(text + bytes([END]) * DEPTH)
+        framed, ends = memoryview(text + pause), memoryview(bytes(len(text)) + b"\1" + bytes(DEPTH - 1))
         while len(framed):
-            part = framed[: BLOCK - size]
-            held.append(part)
-            size += len(part)
-            framed = framed[len(part) :]
+            room = BLOCK - size
+            held.append(framed[:room])
+            marks.append(ends[:room])
+            size += len(held[-1])
+            framed, ends = framed[room:], ends[room:]
             if size == BLOCK:
-                yield (block := np.frombuffer(b"".join(held), np.uint8)), _ends(block)
-                held, size = [block[-DEPTH:].tobytes()], 0
+                yield (block := np.frombuffer(b"".join(held), np.uint8)), np.frombuffer(b"".join(marks), bool)
+                held, marks, size = [block[-DEPTH:].tobytes()], [], 0
     if size:
-        yield (block := np.frombuffer(b"".join(held), np.uint8)), _ends(block)
-
-
-def _ends(block: np.ndarray) -> np.ndarray:
-    """Which bytes after the first DEPTH end a text; the end bytes behind them are context only."""
-    return (block[DEPTH:] == END) & (block[DEPTH - 1 : -1] != END)
+        yield np.frombuffer(b"".join(held), np.uint8), np.frombuffer(b"".join(marks), bool)
 
 
 def gram_counts(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -219,7 +217,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                     seen = [x for x in map(logs.get, found) if x is not None]
                     sizes.append(len(found))
                     known.append(len(seen))
-                    base.append(sum(seen))
+                    base.append(float(sum(seen)))
                     rare.append([w for w in found if w not in logs] if len(seen) < len(found) else [])
                 yield pa.RecordBatch.from_arrays(
                     [some.column(0), *map(pa.array, (sizes, known, base, matching.scores(texts))), pa.array(rare, pa.list_(pa.binary()))],

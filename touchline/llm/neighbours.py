@@ -64,7 +64,8 @@ class VantageTree:
             away = self._distances(queries[active], rows)
             away[own[active, None] == rows] = np.inf
             if keep:
-                q, r = np.nonzero(away <= np.minimum(bound[active], reach[active, -1])[:, None] + ROUNDING)
+                near = away <= np.minimum(bound[active], reach[active, -1])[:, None] + ROUNDING
+                q, r = np.nonzero(near & (away < np.inf))
                 pairs.append((active[q], rows[r]))
             reach[active] = np.sort(np.concatenate([reach[active], away], axis=1), axis=1)[:, :k]
 
