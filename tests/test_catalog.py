@@ -39,12 +39,25 @@ def test_sql_leaderboard_and_functions(spark, sf_dir):
 
     md = schedule.current_matchday(s.fixtures).first()["matchday"]
     via_sql = spark.sql(
-        f"SELECT user_id, email, full_name FROM reminder_candidates({md}) ORDER BY created_at, user_id LIMIT 300"
+        f"SELECT user_id, email, full_name FROM reminder_candidates({md})"
     )
     direct = reminders.reminder_candidates(
         s.profiles, s.signups, s.predictions, s.fixtures, s.reminder_log, schedule.current_matchday(s.fixtures)
     ).select("user_id", "email", "full_name")
     assert spark_rows(via_sql) == spark_rows(direct)
+    first = spark.sql(f"SELECT user_id, email, full_name FROM reminder_candidates({md}, 2)")
+    assert spark_rows(first) == spark_rows(direct.limit(2))
+
+
+def test_sql_score_examples(spark, small_dir):
+    jobs.sql_catalog(spark, small_dir)
+    cases = {
+        "'H', 2, 0, 1.57, 4.0, 5.5": 4, "'A', 0, 2, 1.57, 4.0, 5.5": 10, "'D', 1, 1, 1.57, 4.0, 5.5": 8,
+        "'H', 2, 0, null, null, null": 5, "'D', 1, 1, null, null, null": 6, "'A', 2, 0, 1.57, 4.0, 5.5": 0,
+        "'H', null, 0, 1.57, 4.0, 5.5": 0, "null, 2, 0, 1.57, 4.0, 5.5": 0,
+    }
+    found = spark.sql("SELECT " + ", ".join(f"score({c})" for c in cases)).first()
+    assert list(found) == list(cases.values())
 
 
 def test_catalog_registers_every_table(spark, small_dir):

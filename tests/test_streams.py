@@ -154,19 +154,34 @@ def test_fixture_stream_with_payloads_landing_newest_first(spark, small_dir):
     assert late == whole, diff(late, whole)
 
 
-def test_auto_pick_stream_same_across_cuts(spark, small_dir):
+def test_auto_pick_stream_same_across_cuts_and_late_payloads(spark, small_dir):
+    s = Store(spark, small_dir)
+
+    def run(source, **options):
+        return spark_rows(streams.stream_auto_picks(
+            spark, s.profiles, s.predictions, s.fixtures, s.team_aliases, source, tempfile.mkdtemp(prefix="auto-"), **options
+        ))
+
+    whole = run(f"{small_dir}/feed_payloads*.parquet")
+    cut = run(_split_landing(spark, s.feed_payloads, "payload_id", 6), max_files_per_trigger=1)
+    assert cut == whole, diff(cut, whole)
+    newest_first = s.feed_payloads.withColumn("_order", -F.unix_micros("fetched_at"))
+    late = run(_split_landing(spark, newest_first, "_order", 3), max_files_per_trigger=1)
+    assert late == whole, diff(late, whole)
+
+
+def test_resumed_streams_see_new_players(spark, small_dir):
     s = Store(spark, small_dir)
     source = f"{small_dir}/feed_payloads*.parquet"
-    whole = spark_rows(streams.stream_auto_picks(
-        spark, s.profiles, s.predictions, s.fixtures, s.team_aliases, source, tempfile.mkdtemp(prefix="auto-"),
-    ))
-    landing = _split_landing(spark, s.feed_payloads, "payload_id", 3)
-    cut = spark_rows(streams.stream_auto_picks(
-        spark, s.profiles, s.predictions, s.fixtures, s.team_aliases, landing, tempfile.mkdtemp(prefix="auto-"),
-        max_files_per_trigger=3,
-    ))
-    keys = lambda rows: {(r[0], r[1]) for r in rows}
-    # Cutting the stream may change when a pair is filled, never whether an existing pick survives.
-    assert keys(s.predictions.collect()) <= keys(cut)
-    assert len(keys(cut)) == len(cut)
-    assert keys(whole) <= keys(cut) or keys(cut) <= keys(whole)
+    boards, picked = tempfile.mkdtemp(prefix="board-"), tempfile.mkdtemp(prefix="auto-")
+    tables = (s.fixtures, s.team_aliases, source)
+    one = s.profiles.filter("NOT auto_predict_enabled").orderBy("id").limit(1)
+    others = s.profiles.join(one.select("id"), "id", "left_anti")
+    before = streams.stream_leaderboard(spark, others, s.predictions, *tables, boards).count()
+    assert streams.stream_leaderboard(spark, s.profiles, s.predictions, *tables, boards).count() == before + 1
+
+    first = streams.stream_auto_picks(spark, s.profiles, s.predictions, *tables, picked)
+    player = one.first()["id"]
+    opted_in = s.profiles.withColumn("auto_predict_enabled", F.col("auto_predict_enabled") | (F.col("id") == player))
+    added = streams.stream_auto_picks(spark, opted_in, s.predictions, *tables, picked).exceptAll(first).collect()
+    assert added and {r["user_id"] for r in added} == {player}

@@ -4,10 +4,9 @@
 evaluated at ``as_of``: the argument when given, else the session setting
 ``touchline.as_of``, else :data:`DEFAULT_AS_OF`, the snapshot time of the
 store these jobs are normally run against. Jobs that produce a new version of
-a table write what changed, together with any rejects or counters, as snapshots
-under the session's shared work folder: appends write only the new rows,
-key updates only the replaced rows, and small tables (the fixture store) are
-written whole. They return the new version of the table.
+a table write it whole and return it, and write any rejects or counters beside
+it. With ``touchline.versions`` set to a folder, the next job reads that version;
+otherwise it is a snapshot under the session's shared work folder.
 """
 
 from __future__ import annotations
@@ -21,11 +20,11 @@ from touchline.operators import (
     autopick, fixture_store, picks, players, quality, reminders, schedule, standings,
 )
 from touchline.plans import ticks
-from touchline.plans.publish import publish, publish_replacements
+from touchline.plans.publish import publish, publish_version
 from touchline.plans.sync import fixture_sync_tick as _sync_tick
-from touchline.session import new_run_dir
+from touchline.session import accept_repeated_json_keys, new_run_dir
 from touchline.sources import feeds
-from touchline.sources.tables import PREDICTION_COLUMNS, PROFILE_COLUMNS, Store
+from touchline.sources.tables import Store
 from touchline.streaming import streams
 
 DEFAULT_AS_OF = "2025-01-18 15:40:00"
@@ -38,6 +37,7 @@ def resolve_as_of(spark: SparkSession, as_of: clock.AsOf | None = None) -> clock
 
 
 def _ctx(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None) -> tuple[Store, clock.AsOf]:
+    accept_repeated_json_keys(spark)
     return Store(spark, data_dir), resolve_as_of(spark, as_of)
 
 
@@ -150,7 +150,7 @@ def sync_health(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = N
 def parse_match_feed(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
     """The newest ok match payload as fixture rows."""
     s, t = _ctx(spark, data_dir, as_of)
-    return feeds.parse_match_feed(s.feed_payloads, t)
+    return feeds.require_matches(feeds.parse_match_feed(s.feed_payloads, t))
 
 
 def parse_odds_feed(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
@@ -186,15 +186,15 @@ def match_prices(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None =
 def upsert_fixtures(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
     """The fixture store merged with the newest match feed, written as a new snapshot."""
     s, t = _ctx(spark, data_dir, as_of)
-    merged = fixture_store.upsert_fixtures(s.fixtures, feeds.parse_match_feed(s.feed_payloads, t))
-    return publish(merged, "fixtures")
+    merged = fixture_store.upsert_fixtures(s.fixtures, feeds.require_matches(feeds.parse_match_feed(s.feed_payloads, t)))
+    return publish_version(merged, "fixtures")
 
 
 def freeze_odds(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
     """The fixture store with final odds frozen on priced due fixtures, written as a new snapshot."""
     s, t = _ctx(spark, data_dir, as_of)
     prices = feeds.parse_odds_feed(s.feed_payloads, s.team_aliases)
-    return publish(fixture_store.freeze_odds(s.fixtures, prices, t), "fixtures")
+    return publish_version(fixture_store.freeze_odds(s.fixtures, prices, t), "fixtures")
 
 
 def refresh_preview_odds(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
@@ -202,7 +202,7 @@ def refresh_preview_odds(spark: SparkSession, data_dir: str, as_of: clock.AsOf |
     s, t = _ctx(spark, data_dir, as_of)
     prices = feeds.parse_odds_feed(s.feed_payloads, s.team_aliases)
     status = feeds.newest_odds_status(s.feed_payloads)
-    return publish(fixture_store.refresh_preview_odds(s.fixtures, prices, t, status), "fixtures")
+    return publish_version(fixture_store.refresh_preview_odds(s.fixtures, prices, t, status), "fixtures")
 
 
 def _tick(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None):
@@ -216,7 +216,7 @@ def fixture_sync_tick(spark: SparkSession, data_dir: str, as_of: clock.AsOf | No
     if not tick.ran:
         return tick.fixtures
     publish(tick.report, "sync_report")
-    return publish(tick.fixtures, "fixtures")
+    return publish_version(tick.fixtures, "fixtures")
 
 
 def sync_report(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
@@ -266,10 +266,7 @@ def submit_picks(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None =
     s, t = _ctx(spark, data_dir, as_of)
     result = ticks.submit_picks(s.predictions, s.pick_attempts, s.fixtures, t)
     publish(result.rejects, "pick_rejects")
-    # Only keys with an accepted write change: write those rows, keep the rest in place.
-    return publish_replacements(
-        s.predictions.select(*PREDICTION_COLUMNS), result.written, ["user_id", "fixture_id"], "predictions"
-    )
+    return publish_version(result.predictions, "predictions")
 
 
 def replay_predictions(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
@@ -332,10 +329,8 @@ def auto_pick_tick(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None
     """One automatic-pick run; writes its report and the new picks table."""
     s, t = _ctx(spark, data_dir, as_of)
     run = ticks.auto_pick_tick(s.profiles, s.predictions, s.fixtures, t)
-    # The tick only appends: write the new rows and the report, never rewrite the picks.
-    added = publish(run.added, "auto_picks")
     publish(run.report, "auto_pick_report")
-    return s.predictions.select(*PREDICTION_COLUMNS).unionByName(added)
+    return publish_version(run.predictions, "predictions")
 
 
 def auto_pick_report(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
@@ -386,8 +381,7 @@ def reminder_backlog(spark: SparkSession, data_dir: str, as_of: clock.AsOf | Non
 def record_reminders(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
     """The reminder log with successful deliveries added; writes the new log."""
     s, _ = _ctx(spark, data_dir, as_of)
-    added = publish(reminders.new_reminders(s.reminder_log, s.reminder_receipts), "reminder_log_added")
-    return s.reminder_log.select("user_id", "matchday", "sent_at").unionByName(added)
+    return publish_version(reminders.record_reminders(s.reminder_log, s.reminder_receipts), "reminder_log")
 
 
 def reminder_report(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
@@ -417,10 +411,9 @@ def signup_registration(spark: SparkSession, data_dir: str, as_of: clock.AsOf |
     s, _ = _ctx(spark, data_dir, as_of)
     result = players.register_profiles(s.profiles, s.signups)
     publish(result.rejects, "signup_rejects")
-    # Registration only appends: the new table is the stored one plus the written new rows.
-    added = publish(result.added, "profiles_added")
+    table = publish_version(result.table, "profiles")
     result.release()
-    return s.profiles.select(*PROFILE_COLUMNS).unionByName(added)
+    return table
 
 
 def phones_taken(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
@@ -441,8 +434,15 @@ def setting_change_batch(spark: SparkSession, data_dir: str, as_of: clock.AsOf |
     s, _ = _ctx(spark, data_dir, as_of)
     result = players.apply_setting_changes(s.profiles, s.setting_requests)
     publish(result.rejects, "setting_rejects")
-    # Only profiles with an applied change are rewritten.
-    return publish_replacements(s.profiles.select(*PROFILE_COLUMNS), result.replaced, ["id"], "profiles")
+    return publish_version(result.table, "profiles")
+
+
+def update_profiles(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """Apply players' own edits; writes the refused edits and the new profiles table."""
+    s, _ = _ctx(spark, data_dir, as_of)
+    result = players.update_profiles(s.profiles, s.profile_edits)
+    publish(result.rejects, "profile_rejects")
+    return publish_version(result.table, "profiles")
 
 
 def visible_profiles(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
@@ -471,7 +471,7 @@ def account_cascade_delete(spark: SparkSession, data_dir: str, as_of: clock.AsOf
     after = players.cascade_delete(before["profiles"], s.signups, before["predictions"], before["reminder_log"])
     counts = None
     for name in ("profiles", "predictions", "reminder_log"):
-        kept = publish(getattr(after, name), name)
+        kept = publish_version(getattr(after, name), name)
         row = (
             before[name].agg(F.count(F.lit(1)).alias("_all"))
             .crossJoin(kept.agg(F.count(F.lit(1)).alias("kept")))

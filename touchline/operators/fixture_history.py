@@ -36,8 +36,43 @@ def _order(df: DataFrame) -> Column:
     return F.struct(df["fetched_at"].alias("t"), df["payload_id"].alias("p"))
 
 
+def pickable_since(fixtures: DataFrame, match_rows: DataFrame, odds_payloads: DataFrame,
+                   odds_prices: DataFrame) -> DataFrame:
+    """``id, since``: the first payload time at which each fixture can take automatic picks.
+
+    Inputs as in :func:`replay_feed`. At that time the fixture is pre-match, more
+    than the pick lock away and has all three final odds. Fixtures that never
+    get there are left out.
+    """
+    base = fixtures.select(*FIXTURE_COLUMNS)
+    final = replay_feed(fixtures, match_rows, odds_payloads, odds_prices, freeze_time=True)
+    clocks = match_rows.select("fetched_at").unionByName(odds_payloads.select("fetched_at")).distinct()
+    state = F.struct("kickoff_utc", "status")
+    changes = match_rows.select("id", "fetched_at", "payload_id", state.alias("state")).unionByName(
+        base.select("id", F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("long").alias("payload_id"),
+                    state.alias("state"))
+    )
+    known = Window.partitionBy("id").orderBy("fetched_at", "payload_id")
+    spans = changes.withColumn("until", F.lead("fetched_at").over(known))
+    # A fixture keeps a state from one payload to the next, so each clock falls in one span.
+    priced = final.filter("home_odds IS NOT NULL AND draw_odds IS NOT NULL AND away_odds IS NOT NULL").select("id", "frozen_at")
+    at = clocks.withColumnRenamed("fetched_at", "since")
+    held = (F.col("fetched_at").isNull() | (F.col("fetched_at") <= F.col("since"))) & (
+        F.col("until").isNull() | (F.col("until") > F.col("since"))
+    )
+    lock = F.lit(int(rules.PICK_LOCK.total_seconds()) * 1_000_000)
+    open_ = F.col("state.status").isin(*rules.PRE_MATCH) & (
+        F.unix_micros("state.kickoff_utc") > F.unix_micros("since") + lock
+    )
+    return (
+        spans.join(priced, "id").join(F.broadcast(at), held)
+        .filter(open_ & (F.col("frozen_at").isNull() | (F.col("frozen_at") <= F.col("since"))))
+        .groupBy("id").agg(F.min("since").alias("since"))
+    )
+
+
 def replay_feed(fixtures: DataFrame, match_rows: DataFrame, odds_payloads: DataFrame,
-                odds_prices: DataFrame) -> DataFrame:
+                odds_prices: DataFrame, freeze_time: bool = False) -> DataFrame:
     """The fixture store after applying the whole feed history in fetch order.
 
     ``match_rows``: parsed rows of every ok, non-empty match payload
@@ -45,7 +80,7 @@ def replay_feed(fixtures: DataFrame, match_rows: DataFrame, odds_payloads: DataF
     ``payload_id, fetched_at`` of every ok odds payload. ``odds_prices``:
     ``payload_id, home_team, away_team, home_price, draw_price, away_price``,
     one row per priced pair of each payload. Each payload's own ``fetched_at``
-    is its clock.
+    is its clock. ``freeze_time`` adds ``frozen_at``, when the history set the final odds.
     """
     base = fixtures.select(*FIXTURE_COLUMNS)
 
@@ -154,4 +189,6 @@ def replay_feed(fixtures: DataFrame, match_rows: DataFrame, odds_payloads: DataF
         else:
             key = {"preview_home_odds": "h", "preview_draw_odds": "d", "preview_away_odds": "a"}[c]
             cols.append(F.col(f"pv.{key}").alias(c))
+    if freeze_time:
+        cols.append(F.col("fz.ord.t").alias("frozen_at"))
     return out.select(*cols)

@@ -30,17 +30,13 @@ MIN_AGE, MAX_AGE = 18, 120
 class Applied:
     """A new table and the refused inputs (with a ``reason`` column).
 
-    ``added`` holds rows the change appends and ``replaced`` the new versions of
-    rows it updates, so a caller can write only what changed. ``kept`` lists
-    intermediate frames held in storage while the outputs are written;
-    :meth:`release` frees them afterwards.
+    ``kept`` lists intermediate frames held in storage while the outputs are
+    written; :meth:`release` frees them afterwards.
     """
 
     table: DataFrame
     rejects: DataFrame
     kept: tuple[DataFrame, ...] = ()
-    added: DataFrame | None = None
-    replaced: DataFrame | None = None
 
     def release(self) -> None:
         for df in self.kept:
@@ -114,7 +110,7 @@ def register_profiles(profiles: DataFrame, signups: DataFrame) -> Applied:
     )
     added = new_rows.select(*PROFILE_COLUMNS)
     table = profiles.select(*PROFILE_COLUMNS).unionByName(added)
-    return Applied(table, refused.unionByName(taken), kept=(checked,), added=added)
+    return Applied(table, refused.unionByName(taken), kept=(checked,))
 
 
 def signup_phones(signups: DataFrame) -> DataFrame:
@@ -186,14 +182,6 @@ def apply_setting_changes(profiles: DataFrame, requests: DataFrame) -> Applied:
         F.col("user_id").alias("id"), F.col("c.enabled").alias("_enabled"), F.col("c.risk_tier").alias("_tier"),
         F.lit(True).alias("_changed"),
     )
-    replaced = profiles.join(latest, "id").select(
-        *[
-            F.col("_enabled").alias(c) if c == "auto_predict_enabled"
-            else F.col("_tier").alias(c) if c == "risk_tier"
-            else F.col(c)
-            for c in PROFILE_COLUMNS
-        ]
-    )
     merged = profiles.join(latest, "id", "left")
     changed = F.col("_changed").isNotNull()
     table = merged.select(
@@ -205,59 +193,52 @@ def apply_setting_changes(profiles: DataFrame, requests: DataFrame) -> Applied:
         ]
     )
     rejects = checked.filter(~F.col("accepted")).select("seq", "reason").unionByName(unknown)
-    return Applied(table, rejects, replaced=replaced)
+    return Applied(table, rejects)
 
 
-EDITABLE = ("full_name", "phone", "age_at_signup", "auto_predict_enabled", "risk_tier")
+EDITABLE = ("full_name", "phone", "age_at_signup")
 
 
 def update_profiles(profiles: DataFrame, edits: DataFrame) -> Applied:
     """Apply players' own edits while every profile constraint still holds.
 
-    ``edits`` has ``seq, actor_id, id`` and any of the editable columns (null
-    means unchanged). A player edits only their own row; ``id`` and
-    ``created_at`` never change. The latest edit per profile is applied field by
-    field; an edit is refused (``not_owner``, ``unknown_id``, ``bad_name``,
-    ``bad_phone``, ``phone_taken``, ``bad_age``, ``bad_tier``) when the row it
-    would produce breaks a constraint. Phone uniqueness is checked against the
-    table after the accepted edits.
+    Null means unchanged. An edit is refused as a whole: ``not_owner``,
+    ``unknown_id``, ``bad_name`` (blank), ``bad_phone``, ``bad_age``, or
+    ``phone_taken`` if another player holds the phone now or asked for it first.
+    So a phone that is given up is free from the next run on, and no two players
+    ever share one. Of what is accepted, the latest value of each field counts.
+    Ids match in either case; a repeated request counts once.
     """
-    cols = {c: (F.col(c) if c in edits.columns else F.lit(None)) for c in EDITABLE}
-    e = edits.select("seq", "actor_id", "id", *[cols[c].alias(f"_e_{c}") for c in EDITABLE])
-    e = e.join(profiles.select("id").withColumn("_known", F.lit(True)), "id", "left")
-    latest = e.groupBy("id").agg(F.max("seq").alias("seq"))
-    e = e.join(latest.withColumn("_latest", F.lit(True)), ["id", "seq"], "left")
-    current = profiles.select("id", *[F.col(c).alias(f"_c_{c}") for c in EDITABLE])
-    e = e.join(current, "id", "left")
-    new = {c: F.coalesce(F.col(f"_e_{c}"), F.col(f"_c_{c}")) for c in EDITABLE}
+    e = edits.dropDuplicates(["seq"]).select(
+        "seq", F.lower("actor_id").alias("actor_id"), F.lower("user_id").alias("id"),
+        _trim_spaces(F.col("full_name")).alias("full_name"), "phone", "age_at_signup",
+    )
+    e = e.join(profiles.select("id", F.lit(True).alias("_known")), "id", "left")
+    wrong = lambda column, fits: F.col(column).isNotNull() & ~fits
+    age = F.col("age_at_signup")
     reason = (
-        F.when(F.col("actor_id").isNull() | (F.col("actor_id") != F.col("id")), F.lit("not_owner"))
-        .when(F.col("_known").isNull(), F.lit("unknown_id"))
-        .when(~F.coalesce(F.length(F.trim(new["full_name"])) > 0, F.lit(False)), F.lit("bad_name"))
-        .when(~F.coalesce(new["phone"].rlike(PHONE_PATTERN), F.lit(False)), F.lit("bad_phone"))
-        .when(~F.coalesce((new["age_at_signup"] >= MIN_AGE) & (new["age_at_signup"] < MAX_AGE), F.lit(False)),
-              F.lit("bad_age"))
-        .when(new["risk_tier"].isNotNull() & ~new["risk_tier"].isin(*rules.TIER_WEIGHTS), F.lit("bad_tier"))
-        .when(F.col("_latest").isNull(), F.lit("superseded"))
+        F.when(~F.col("actor_id").eqNullSafe(F.col("id")), "not_owner")
+        .when(F.col("_known").isNull(), "unknown_id")
+        .when(F.col("full_name") == "", "bad_name")
+        .when(wrong("phone", F.col("phone").rlike(PHONE_PATTERN)), "bad_phone")
+        .when(wrong("age_at_signup", (age >= MIN_AGE) & (age < MAX_AGE)), "bad_age")
     )
-    judged = e.select("seq", "id", reason.alias("reason"), *[new[c].alias(f"_n_{c}") for c in EDITABLE])
-    candidate = judged.filter(F.col("reason").isNull())
-    # A phone may be claimed by one row only: the untouched rows' phones plus the edited phones.
-    untouched_phones = profiles.join(candidate.select("id"), "id", "left_anti").select("phone")
-    claims = untouched_phones.select(F.col("phone").alias("_n_phone")).unionByName(candidate.select("_n_phone"))
-    clashes = claims.groupBy("_n_phone").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") > 1)
-    accepted = candidate.join(clashes, "_n_phone", "left_anti")
-    taken = candidate.join(accepted.select("seq"), "seq", "left_anti").select(
-        "seq", "id", F.lit("phone_taken").alias("reason")
+    e = e.withColumn("reason", reason)
+    held = profiles.select("phone", F.col("id").alias("_holder"))
+    wanted = e.filter(F.col("reason").isNull() & F.col("phone").isNotNull()).select("phone", "seq", "id")
+    first = wanted.join(held, "phone", "left").groupBy("phone").agg(
+        F.coalesce(F.first("_holder"), F.min(F.struct("seq", "id"))["id"]).alias("_owner")
     )
-    applied = profiles.join(accepted.withColumn("_applied", F.lit(True)), "id", "left")
-    done = F.col("_applied").isNotNull()
-    table = applied.select(
-        *[F.when(done, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c) if c in EDITABLE else F.col(c)
-          for c in PROFILE_COLUMNS]
+    e = e.join(first, "phone", "left").withColumn(
+        "reason", F.coalesce("reason", F.when(F.col("_owner") != F.col("id"), "phone_taken"))
     )
-    rejects = judged.filter(F.col("reason").isNotNull()).select("seq", "id", "reason").unionByName(taken)
-    return Applied(table, rejects)
+    latest = e.filter(F.col("reason").isNull()).groupBy("id").agg(
+        *[F.max(F.when(F.col(c).isNotNull(), F.struct("seq", c)))[c].alias(f"_new_{c}") for c in EDITABLE]
+    )
+    table = profiles.join(latest, "id", "left").select(
+        *[F.coalesce(f"_new_{c}", c).alias(c) if c in EDITABLE else F.col(c) for c in PROFILE_COLUMNS]
+    )
+    return Applied(table, e.filter(F.col("reason").isNotNull()).select("seq", "id", "reason"))
 
 
 def earliest_profile(profiles: DataFrame) -> DataFrame:

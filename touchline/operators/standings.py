@@ -16,7 +16,6 @@ so its size is bounded by the fixture dimension, never by the player count.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,28 +145,17 @@ LEADERBOARD = T.StructType([
 ])
 
 
-def build_leaderboard(profiles: DataFrame, predictions: DataFrame,
-                      fixtures: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The unordered board and the per-player totals it keeps in storage.
-
-    The totals (one row per player) feed both the board and its rank
-    histogram; keeping them avoids a second pass over the picks. Callers that
-    rebuild the board repeatedly (a stream) release them with ``unpersist()``
-    once the board is written.
-    """
-    totals = player_totals(profiles, scored_picks(predictions, fixtures), keep=("full_name",))
-    totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
-    board = rank_by(participation(totals, fixtures), "points").select(*LEADERBOARD_COLUMNS)
-    return board, totals
-
-
 def leaderboard(profiles: DataFrame, predictions: DataFrame, fixtures: DataFrame,
                 ordered: bool = True) -> DataFrame:
     """The season board: one row per profile with points, participation, eligibility and rank.
 
-    Ordered by rank, then name, then id when ``ordered`` (a distributed range sort).
+    Ordered by rank, then name, then id when ``ordered`` (a distributed range
+    sort). Nothing is cached, so every call sees the tables as they are; the
+    totals feed both the board and its rank histogram through one shuffle that
+    Spark reuses.
     """
-    board, _ = build_leaderboard(profiles, predictions, fixtures)
+    totals = player_totals(profiles, scored_picks(predictions, fixtures), keep=("full_name",))
+    board = rank_by(participation(totals, fixtures), "points").select(*LEADERBOARD_COLUMNS)
     return board.orderBy("rank", "full_name", "user_id") if ordered else board
 
 

@@ -9,10 +9,9 @@ inside Catalyst and whole-stage code generation):
 * ``phone_is_taken(phone)``: whether a registered player holds the phone exactly.
 * ``sync_age_seconds()``: data age of the fixture store (999999 when empty).
 * ``get_leaderboard()``: the board as a table function.
-* ``reminder_candidates(matchday)``: players to remind for a matchday with their
-  signup time; callers add ``ORDER BY created_at, user_id LIMIT n`` (a SQL
-  function body cannot take its limit as a parameter, and Spark plans the
-  caller's ordered limit as a distributed top-k).
+* ``match_outcome``, ``price_points`` and ``flat_points``: the parts of ``score``.
+* ``reminder_candidates(matchday, most)``: players to remind for a matchday, the
+  longest registered first, up to ``most``.
 """
 
 from __future__ import annotations
@@ -39,20 +38,24 @@ def register_sql(spark: SparkSession, profiles: DataFrame, fixtures: DataFrame,
     lock_micros = clock.epoch_micros(clock.to_utc(as_of) + rules.PICK_LOCK)
     now_micros = clock.epoch_micros(as_of)
     statements = [
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION score(
+        """CREATE OR REPLACE TEMPORARY FUNCTION match_outcome(home_score INT, away_score INT)
+            RETURNS STRING
+            RETURN CASE sign(home_score - away_score) WHEN 1 THEN 'H' WHEN 0 THEN 'D' WHEN -1 THEN 'A' END""",
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION price_points(price DECIMAL(12,6))
+            RETURNS INT
+            RETURN CAST(greatest(least(round(price * {rules.POINTS_MULTIPLIER}, 0), {rules.POINTS_CEILING}),
+                                 {rules.POINTS_FLOOR}) + 0 * price AS INT)""",
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION flat_points(outcome STRING)
+            RETURNS INT
+            RETURN element_at(map('H', {rules.FLAT_WIN_POINTS}, 'D', {rules.FLAT_DRAW_POINTS},
+                                  'A', {rules.FLAT_WIN_POINTS}), outcome)""",
+        """CREATE OR REPLACE TEMPORARY FUNCTION score(
                 pick STRING, home_score INT, away_score INT,
                 home_odds DECIMAL(12,6), draw_odds DECIMAL(12,6), away_odds DECIMAL(12,6))
             RETURNS INT
-            RETURN CASE
-                WHEN pick IS NULL OR home_score IS NULL OR away_score IS NULL
-                     OR pick <> CASE WHEN home_score > away_score THEN 'H'
-                                     WHEN home_score < away_score THEN 'A' ELSE 'D' END THEN 0
-                WHEN (CASE pick WHEN 'H' THEN home_odds WHEN 'D' THEN draw_odds ELSE away_odds END) IS NOT NULL
-                     THEN CAST(least(greatest(round((CASE pick WHEN 'H' THEN home_odds WHEN 'D' THEN draw_odds
-                                                    ELSE away_odds END) * {rules.POINTS_MULTIPLIER}, 0),
-                                              {rules.POINTS_FLOOR}), {rules.POINTS_CEILING}) AS INT)
-                WHEN pick = 'D' THEN {rules.FLAT_DRAW_POINTS}
-                ELSE {rules.FLAT_WIN_POINTS} END""",
+            RETURN if(pick = match_outcome(home_score, away_score),
+                      coalesce(price_points(map('H', home_odds, 'D', draw_odds, 'A', away_odds)[pick]),
+                               flat_points(pick)), 0)""",
         f"""CREATE OR REPLACE TEMPORARY FUNCTION fixture_is_open(fixture_id BIGINT)
             RETURNS BOOLEAN
             RETURN EXISTS (SELECT 1 FROM fixtures f WHERE f.id = fixture_id AND f.status IN ({_PRE_MATCH})
@@ -71,16 +74,19 @@ def register_sql(spark: SparkSession, profiles: DataFrame, fixtures: DataFrame,
                            eligible BOOLEAN, rank BIGINT)
             RETURN SELECT user_id, full_name, points, correct_picks, matches_predicted, matches_completed,
                           participation_pct, eligible, rank FROM leaderboard""",
-        """CREATE OR REPLACE TEMPORARY FUNCTION reminder_candidates(target_matchday INT)
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION reminder_candidates(target_matchday INT, most INT DEFAULT {rules.REMINDER_LIMIT})
             RETURNS TABLE (user_id STRING, email STRING, full_name STRING, created_at TIMESTAMP)
-            RETURN SELECT p.id, u.email, p.full_name, p.created_at
-                   FROM profiles p
-                   JOIN users u ON u.id = p.id
-                   LEFT ANTI JOIN (SELECT pr.user_id, f.matchday
-                                   FROM predictions pr JOIN fixtures f ON f.id = pr.fixture_id) picked
-                        ON picked.user_id = p.id AND picked.matchday = target_matchday
-                   LEFT ANTI JOIN reminder_log l ON l.user_id = p.id AND l.matchday = target_matchday
-                   WHERE NOT p.auto_predict_enabled""",
+            RETURN SELECT id, email, full_name, created_at
+                   FROM (SELECT p.id, u.email, p.full_name, p.created_at,
+                                row_number() OVER (ORDER BY p.created_at, p.id) AS place
+                         FROM profiles p
+                         JOIN users u ON u.id = p.id
+                         LEFT ANTI JOIN (SELECT pr.user_id, f.matchday
+                                         FROM predictions pr JOIN fixtures f ON f.id = pr.fixture_id) picked
+                              ON picked.user_id = p.id AND picked.matchday = target_matchday
+                         LEFT ANTI JOIN reminder_log l ON l.user_id = p.id AND l.matchday = target_matchday
+                         WHERE NOT p.auto_predict_enabled)
+                   WHERE place <= most""",
     ]
     for statement in statements:
         spark.sql(statement)

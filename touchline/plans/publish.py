@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from touchline.session import new_run_dir
+from touchline.sources.tables import VERSIONS
+from touchline.streaming.store import SnapshotStore
 
 
 def publish(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
@@ -21,12 +23,15 @@ def publish(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(target)
 
 
-def publish_replacements(base: DataFrame, changed: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Write only the changed rows; the new table is ``base`` without their keys plus them.
+def publish_version(df: DataFrame, table: str) -> DataFrame:
+    """Write the whole new version of a stored table and return it.
 
-    A job that touches a few keys of a large table (a batch of pick writes,
-    a batch of settings changes) then writes in proportion to its changes,
-    not to the table.
+    If the session names a folder of table versions (``touchline.versions``), the
+    version is added there and the next job that opens the store reads it.
+    Otherwise it is a snapshot of this run alone.
     """
-    written = publish(changed.select(*base.columns), name)
-    return base.join(written.select(*keys), keys, "left_anti").unionByName(written)
+    folder = df.sparkSession.conf.get(VERSIONS, None)
+    if not folder:
+        return publish(df, table)
+    versions = SnapshotStore(df.sparkSession, folder)
+    return versions.write(table, max(versions.committed(table), default=0) + 1, df)

@@ -50,7 +50,7 @@ def auto_pick_tick(profiles: DataFrame, predictions: DataFrame, fixtures: DataFr
             board = autopick.board_for_pressure(profiles, predictions, fixtures)
         pressure = autopick.leader_pressure(players, board)
     choices = autopick.choose_picks(pairs, probs, players, pressure)
-    added = autopick.absent_picks(predictions, autopick.auto_pick_rows(choices, as_of))
+    added = autopick.auto_pick_rows(choices, as_of)
     new_predictions = predictions.select(*PREDICTION_COLUMNS).unionByName(added)
     report = (
         players.agg(F.count(F.lit(1)).cast("long").alias("opted_in"))
@@ -114,10 +114,9 @@ def reminder_backlog(profiles: DataFrame, signups: DataFrame, predictions: DataF
 
 @dataclass
 class Submission:
-    """The merged picks table, the rows the merge puts in place and the refused writes."""
+    """The merged picks table and the refused writes."""
 
     predictions: DataFrame
-    written: DataFrame
     rejects: DataFrame
 
 
@@ -132,4 +131,4 @@ def submit_picks(predictions: DataFrame, attempts: DataFrame, fixtures: DataFram
     winners = picks.last_accepted(gated, "received_at")
     merged = picks.apply_predictions(predictions, winners, "received_at")
     rejects = gated.filter(~F.col("accepted")).select("seq", "user_id", "fixture_id", "pick", "reason")
-    return Submission(merged, picks.written_rows(winners, "received_at"), rejects)
+    return Submission(merged, rejects)

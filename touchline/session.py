@@ -31,6 +31,11 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "touch
     )
 
 
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Let a JSON object repeat a key, as the format allows; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The configured checkpoint folder, or None when the session names none."""
     configured = spark.sparkContext.getCheckpointDir()
@@ -42,6 +47,8 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for this session's snapshots; a scratch folder only when unset."""
     root = checkpoint_dir(spark)
+    if root is None and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if root is None:
         root = tempfile.mkdtemp(prefix="touchline-")
         spark.sparkContext.setCheckpointDir(root)

@@ -142,11 +142,22 @@ def match_rows(payloads: DataFrame, synced_at: Column | None = None) -> DataFram
     )
 
 
+class EmptyMatchFeed(ValueError):
+    """The newest match payload holds no usable match, so nothing may be written from it."""
+
+
+def require_matches(rows: DataFrame) -> DataFrame:
+    """``rows`` as they are; raises :class:`EmptyMatchFeed` if there are none."""
+    if rows.isEmpty():
+        raise EmptyMatchFeed("the newest match payload holds no usable match")
+    return rows
+
+
 def parse_match_feed(payloads: DataFrame, as_of: clock.AsOf) -> DataFrame:
     """Flatten the newest ok match payload into one fixture row per usable match.
 
-    An empty or missing match list yields no rows; the sync tick treats that as
-    a refused payload and writes nothing.
+    An empty or missing match list yields no rows. The sync tick counts that as a
+    refused payload and writes nothing; single jobs refuse it with :func:`require_matches`.
     """
     newest = newest_payload(payloads, "matches", ok_only=True)
     return match_rows(newest, clock.at(as_of)).select(*MATCH_ROW_COLUMNS)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.streaming.store import SnapshotStore
+
 DECIMAL_ODDS = T.DecimalType(12, 6)
 
 AUTO_REASONING = T.StructType([
@@ -77,6 +79,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "predictions": PREDICTIONS,
     "profiles": PROFILES,
     "signups": _schema("id STRING, email STRING, raw_user_meta_data STRING, created_at TIMESTAMP"),
+    "profile_edits": _schema(
+        "seq BIGINT, actor_id STRING, user_id STRING, full_name STRING, phone STRING, age_at_signup INT, "
+        "received_at TIMESTAMP"
+    ),
     "reminder_log": _schema("user_id STRING, matchday INT, sent_at TIMESTAMP"),
     "fixture_versions": _schema("id BIGINT, valid_from TIMESTAMP, kickoff_utc TIMESTAMP, status STRING"),
     "team_aliases": _schema("alias STRING, team STRING"),
@@ -123,8 +129,16 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return apply_defaults(df, name).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+#: Session setting: the folder to which jobs add new versions of tables.
+VERSIONS = "touchline.versions"
+
+
 class Store:
-    """The contest tables under one directory, ``<root>/<table>.parquet``."""
+    """The contest tables under one directory, ``<root>/<table>.parquet``.
+
+    A table of which the folder in ``touchline.versions`` has versions is read
+    from the newest complete one.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -135,9 +149,15 @@ class Store:
 
     def table(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.path(name), name)
+            return read_table(self.spark, self._newest(name), name)
         return self.spark.read.parquet(self.path(name))
 
+    def _newest(self, name: str) -> str:
+        folder = self.spark.conf.get(VERSIONS, None)
+        versions = SnapshotStore(self.spark, folder) if folder else None
+        written = versions.committed(name) if versions else []
+        return versions.path(name, written[-1]) if written else self.path(name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.table(name)

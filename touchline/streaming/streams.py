@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.functions import clock
-from touchline.operators import fixture_history, picks, reminders, schedule, standings
+from touchline.operators import fixture_history, picks, reminders, standings
 from touchline.plans import ticks
 from touchline.sources import feeds
 from touchline.sources.tables import PREDICTIONS as PREDICTIONS_SCHEMA
@@ -61,8 +61,7 @@ PAYLOADS_SEEN = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("applies", T.BooleanType()),
 ])
-BOARD_SOURCE = T.StructType([T.StructField("source_batch", T.LongType())])
-PICKABLE = T.StructType([T.StructField("id", T.LongType())])
+TICKS = T.StructType([T.StructField("as_of", T.TimestampType())])
 SEQS = T.StructType([T.StructField("seq", T.LongType())])
 WINNERS = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -156,13 +155,6 @@ class FixtureFeedStream:
         return store.write("fixtures", batch_id, state)
 
 
-def scoring_inputs(fixtures: DataFrame) -> DataFrame:
-    """The fixture columns the standings depend on: finished fixtures' scores and final odds."""
-    return standings.finished_fixtures(fixtures).select(
-        "id", "home_score", "away_score", "home_odds", "draw_odds", "away_odds"
-    )
-
-
 def stream_fixture_sync(spark: SparkSession, fixtures: DataFrame, aliases: DataFrame, source: str,
                         run_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply every landed payload to the fixture store; returns the final store.
@@ -180,85 +172,61 @@ def stream_fixture_sync(spark: SparkSession, fixtures: DataFrame, aliases: DataF
 def stream_leaderboard(spark: SparkSession, profiles: DataFrame, predictions: DataFrame, fixtures: DataFrame,
                        aliases: DataFrame, source: str, run_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Republish the standings after every batch of landed payloads; returns the last board.
+    """Republish the standings after every batch of landed payloads; returns the board as it is now.
 
-    The board is recomputed from the current fixture store, so a corrected
-    score replaces the earlier one instead of adding to it. It depends only on
-    finished fixtures' scores and final odds; a batch that changes none of them
-    republishes the previous board (a one-row pointer) instead of recomputing
-    over every pick.
+    Each board is computed from the current players, picks and fixture store, so
+    a corrected score replaces the earlier one instead of adding to it, and
+    players or picks that arrive between two runs count even without a payload.
     """
     store = SnapshotStore(spark, f"{run_dir}/store")
     sync = FixtureFeedStream(fixtures, aliases, store)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        before = store.latest("fixtures", fixtures.schema, before=batch_id)
-        before = fixtures if before is None else before
         state = sync.apply(batch, batch_id)
-        pointer = store.latest("board_source", BOARD_SOURCE, before=batch_id)
-        old, new = scoring_inputs(before), scoring_inputs(state)
-        unchanged = pointer is not None and old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty()
-        if unchanged:
-            source_batch = pointer.first()["source_batch"]
-        else:
-            board, totals = standings.build_leaderboard(profiles, predictions, state)
-            store.write("leaderboard", batch_id, board)
-            totals.unpersist()
-            source_batch = batch_id
-        store.write("board_source", batch_id, spark.createDataFrame([(source_batch,)], BOARD_SOURCE))
+        store.write("leaderboard", batch_id, standings.leaderboard(profiles, predictions, state, ordered=False))
 
     run_available(spark, source, "feed_payloads", process, f"{run_dir}/checkpoint", max_files_per_trigger)
-    pointer = store.latest("board_source", BOARD_SOURCE)
-    if pointer is None:
-        return standings.leaderboard(profiles, predictions, fixtures, ordered=False)
-    source_batch = pointer.first()["source_batch"]
-    return spark.read.schema(standings.LEADERBOARD).parquet(store.path("leaderboard", source_batch))
+    latest = store.latest("fixtures", fixtures.schema)
+    return standings.leaderboard(profiles, predictions, fixtures if latest is None else latest, ordered=False)
 
 
 def stream_auto_picks(spark: SparkSession, profiles: DataFrame, predictions: DataFrame, fixtures: DataFrame,
                       aliases: DataFrame, source: str, run_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the automatic-pick tick after every batch of landed payloads; returns the final picks.
-
-    Each batch brings the fixture store up to date (final odds freeze as
-    payloads arrive) and runs the tick at the newest payload's fetch time
-    against the picks so far, so a pair is filled once and never replaced. The
-    tick only appends, so a batch writes just its new automatic picks; the picks
-    table is the stored table plus every batch's appended rows. Once a tick has
-    filled the pairs of a set of fixtures, a later tick can only add picks for a
-    fixture that was not auto-pickable then, so a batch whose auto-pickable set
-    has not grown skips the tick (and the leaderboard it needs).
+    """Fill automatic picks as landed payloads give fixtures their final odds; returns the final picks.
+
+    After the landed payloads are applied, a tick runs for every payload time at
+    which a fixture first became pickable, with the fixture store as it stood
+    then. So the picks follow from the feed history and not from how it was cut
+    into batches. A last tick at the newest payload's time serves players who
+    opted in since an earlier run. Ticks only append, and a pick is never
+    replaced or dated back before an earlier run.
     """
     store = SnapshotStore(spark, f"{run_dir}/store")
     sync = FixtureFeedStream(fixtures, aliases, store)
+    run_available(spark, source, "feed_payloads", sync.apply, f"{run_dir}/checkpoint", max_files_per_trigger)
     base = predictions.select(*PREDICTIONS_SCHEMA.fieldNames())
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        state = sync.apply(batch, batch_id)
-        newest = store.history("odds_payloads", ODDS_PAYLOADS, batch_id).unionByName(
-            store.history("match_rows", MATCH_ROWS, batch_id).select("payload_id", "fetched_at")
-        ).agg(F.max("fetched_at").alias("t")).first()["t"]
-        current = base.unionByName(store.history("auto_picks", PREDICTIONS_SCHEMA, batch_id - 1))
-        as_of = clock.to_utc(newest) if newest is not None else None
-        pickable = (
-            schedule.auto_pickable_fixtures(state, as_of).select("id") if as_of is not None
-            else state.select("id").limit(0)
-        )
-        picked_before = store.history("pickable", PICKABLE, batch_id - 1)
-        grew = not pickable.join(picked_before, "id", "left_anti").isEmpty()
-        store.write("pickable", batch_id, pickable)
-        if not grew:
-            store.write("auto_picks", batch_id, current.limit(0))
-            return
-        board, totals = standings.build_leaderboard(profiles, current, state)
-        run = ticks.auto_pick_tick(profiles, current, state, as_of, board=board)
-        store.write("auto_picks", batch_id, run.added)
-        store.write("auto_pick_report", batch_id, run.report)
-        totals.unpersist()
-
-    run_available(spark, source, "feed_payloads", process, f"{run_dir}/checkpoint", max_files_per_trigger)
-    last = max(store.committed("auto_picks"), default=-1)
-    return base.unionByName(store.history("auto_picks", PREDICTIONS_SCHEMA, last))
+    applied = max(store.committed("fixtures"), default=-1)
+    newest = store.history("payloads", PAYLOADS_SEEN, applied).filter("applies").agg(F.max("fetched_at")).first()[0]
+    if newest is None:
+        return base
+    feed = [
+        store.history(name, schema, applied)
+        for name, schema in (("match_rows", MATCH_ROWS), ("odds_payloads", ODDS_PAYLOADS))
+    ]
+    prices = store.history("odds_prices", ODDS_PRICES, applied)
+    since = fixture_history.pickable_since(fixtures, *feed, prices).select("since").distinct()
+    done = store.history("ticks", TICKS, max(store.committed("ticks"), default=-1)).agg(F.max("as_of")).first()[0]
+    times = {r["since"] for r in since.collect() if done is None or r["since"] > done} | {newest}
+    number = max(store.committed("auto_picks"), default=-1)
+    for as_of in sorted(times):
+        upto = [rows.filter(F.col("fetched_at") <= F.lit(as_of)) for rows in feed]
+        state = store.write("tick_fixtures", number + 1, fixture_history.replay_feed(fixtures, *upto, prices))
+        current = base.unionByName(store.history("auto_picks", PREDICTIONS_SCHEMA, number))
+        number += 1
+        store.write("auto_picks", number, ticks.auto_pick_tick(profiles, current, state, clock.to_utc(as_of)).added)
+        store.write("ticks", number, spark.createDataFrame([(as_of,)], TICKS))
+    return base.unionByName(store.history("auto_picks", PREDICTIONS_SCHEMA, number))
 
 
 # --------------------------------------------------------------------------
@@ -272,10 +240,8 @@ def stream_predictions(spark: SparkSession, predictions: DataFrame, fixture_vers
     Refused writes go to a rejects table (each seq once). The accepted winners
     per (player, fixture) are merged with ``max`` of (submitted_at, seq), which
     is idempotent and order-free, so duplicates, late arrivals and replays do
-    not change the result. A batch writes only this change state (one row per
-    written key), never the whole picks table: the picks table of a batch is
-    the stored table merged with its winners, and that merge is what is
-    returned.
+    not change the result. Each batch writes the whole picks table merged with
+    them, for readers that take the newest version.
     """
     store = SnapshotStore(spark, f"{run_dir}/store")
 
@@ -293,14 +259,13 @@ def stream_predictions(spark: SparkSession, predictions: DataFrame, fixture_vers
         winners = merged.groupBy("user_id", "fixture_id").agg(
             F.max(F.struct("submitted_at", "seq", "pick")).alias("w")
         ).select("user_id", "fixture_id", "w.pick", "w.submitted_at", "w.seq")
-        store.write("winners", batch_id, winners)
+        winners = store.write("winners", batch_id, winners)
+        store.write("predictions", batch_id, picks.apply_predictions(predictions, winners, "submitted_at"))
         judged.unpersist()
 
     run_available(spark, source, "pick_attempts", process, f"{run_dir}/checkpoint", max_files_per_trigger)
-    winners = store.latest("winners", WINNERS)
-    if winners is None:
-        return predictions
-    return picks.apply_predictions(predictions, winners, "submitted_at")
+    latest = store.latest("predictions", PREDICTIONS_SCHEMA)
+    return predictions if latest is None else latest
 
 
 # --------------------------------------------------------------------------
@@ -313,8 +278,8 @@ def stream_reminders(spark: SparkSession, log: DataFrame, source: str, run_dir:
 
     The successful deliveries seen so far are kept as (player, matchday,
     earliest sent_at); merging with ``min`` makes repeats, replays and a
-    success after a failure harmless. A batch writes only that state; the log
-    is the starting log plus the delivered pairs it does not hold yet.
+    success after a failure harmless. Each batch writes the whole log: the
+    starting one plus the delivered pairs that it does not hold yet.
     """
     store = SnapshotStore(spark, f"{run_dir}/store")
 
@@ -323,10 +288,9 @@ def stream_reminders(spark: SparkSession, log: DataFrame, source: str, run_dir:
         fresh = batch.filter(F.col("ok") == F.lit(True)).select(*DELIVERED.fieldNames())
         merged = fresh if previous is None else previous.unionByName(fresh)
         delivered = merged.groupBy("user_id", "matchday").agg(F.min("sent_at").alias("sent_at"))
-        store.write("delivered", batch_id, delivered)
+        delivered = store.write("delivered", batch_id, delivered)
+        store.write("reminder_log", batch_id, reminders.record_reminders(log, delivered.withColumn("ok", F.lit(True))))
 
     run_available(spark, source, "reminder_receipts", process, f"{run_dir}/checkpoint", max_files_per_trigger)
-    delivered = store.latest("delivered", DELIVERED)
-    if delivered is None:
-        return log
-    return reminders.record_reminders(log, delivered.withColumn("ok", F.lit(True)))
+    latest = store.latest("reminder_log", DELIVERED)
+    return log if latest is None else latest
