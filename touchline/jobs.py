@@ -85,6 +85,12 @@ def rank_players(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None =
     return standings.rank_players(totals)
 
 
+def matchday_standings(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """Each player's points, running total and rank after every matchday."""
+    s, _ = _ctx(spark, data_dir, as_of)
+    return standings.matchday_standings(s.profiles, s.predictions, s.fixtures)
+
+
 def prize_standings(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
     """Top prize places among eligible players under the published tie-breakers."""
     s, _ = _ctx(spark, data_dir, as_of)
@@ -269,6 +275,12 @@ def submit_picks(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None =
     return publish_version(result.predictions, "predictions")
 
 
+def pick_write_latency(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """Per fixture, how late pick writes arrive, to size the replay window of the pick stream."""
+    s, _ = _ctx(spark, data_dir, as_of)
+    return picks.write_latency(s.pick_attempts, s.fixtures)
+
+
 def replay_predictions(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
     """The winning accepted write per player and fixture, judged at submission time."""
     s, _ = _ctx(spark, data_dir, as_of)

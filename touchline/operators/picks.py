@@ -138,7 +138,7 @@ def replay_gate(attempts: DataFrame, fixture_versions: DataFrame) -> DataFrame:
     a write with no version at that time is closed. Arrival time plays no part.
     """
     ranges = version_ranges(fixture_versions)
-    a = distinct_attempts(attempts)
+    a = attempts
     t = a["submitted_at"]
     cond = (
         (a["fixture_id"] == ranges["fixture_id"])
@@ -149,7 +149,7 @@ def replay_gate(attempts: DataFrame, fixture_versions: DataFrame) -> DataFrame:
         a["seq"], a["actor_id"], a["user_id"], a["fixture_id"], a["pick"], a["submitted_at"],
         a["received_at"],
         (ranges["status"].isin(*rules.PRE_MATCH)
-         & (ranges["kickoff_utc"] - F.expr("INTERVAL 2 HOURS") > t)).alias("_open"),
+         & (ranges["kickoff_utc"] - F.lit(rules.PICK_LOCK) > t)).alias("_open"),
     )
     reason = refusal_reason(F.col("_open"))
     return judged.select(
@@ -188,3 +188,55 @@ def visible_predictions(predictions: DataFrame, fixtures: DataFrame, viewer: Dat
 def typed_predictions(predictions: DataFrame) -> DataFrame:
     """The picks table in its declared column order (defaults applied by the typed scan)."""
     return predictions.select(*PREDICTION_COLUMNS)
+
+
+def _nearest_rank(latencies: DataFrame, fraction: float, name: str) -> DataFrame:
+    """Per fixture, the smallest latency that at least ``fraction`` of its writes do not exceed.
+
+    ``latencies``: fixture_id and micros. Writes are counted by whole second
+    first; only the second in which the wanted write falls is sorted, so a
+    fixture with very many writes is not sorted in one task.
+    """
+    second = F.floor(F.col("micros") / 1_000_000)
+    counted = latencies.groupBy("fixture_id", second.alias("second")).agg(F.count("*").alias("n"))
+    fixture = Window.partitionBy("fixture_id")
+    upto = F.sum("n").over(fixture.orderBy("second"))
+    wanted = F.ceil(F.sum("n").over(fixture) * F.lit(fraction).cast("decimal(3,2)"))
+    at = counted.select("fixture_id", "second", (wanted - upto + F.col("n")).alias("place"), "n").filter(
+        (F.col("place") > 0) & (F.col("place") <= F.col("n"))
+    )
+    number = F.row_number().over(fixture.orderBy("micros"))
+    return (
+        latencies.withColumn("second", second).join(at, ["fixture_id", "second"])
+        .withColumn("number", number).filter("number = place")
+        .select("fixture_id", (F.col("micros") / 1_000_000).alias(name))
+    )
+
+
+def write_latency(attempts: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Per fixture, how long pick writes take to arrive and how far past the lock they still count.
+
+    Every request counts once, accepted or not. ``window_seconds`` is how long
+    after the lock the last write arrived that was submitted before it: a stream
+    that judges writes by submission time must wait that long. Counts around the
+    lock are null for unknown fixtures.
+    """
+    micros = F.unix_micros("received_at") - F.unix_micros("submitted_at")
+    writes = distinct_attempts(attempts).select("fixture_id", "submitted_at", "received_at", micros.alias("micros"))
+    locks = fixtures.select(F.col("id").alias("fixture_id"), (F.col("kickoff_utc") - F.lit(rules.PICK_LOCK)).alias("lock"))
+    late = F.col("received_at") >= F.col("lock")
+    kept = late & (F.col("submitted_at") < F.col("lock"))
+    known = lambda condition: F.when(F.max("lock").isNotNull(), F.count_if(condition))
+    waited = (F.unix_micros("received_at") - F.unix_micros("lock")) / 1_000_000
+    totals = writes.join(locks, "fixture_id", "left").groupBy("fixture_id").agg(
+        F.count("*").alias("writes"),
+        (F.max("micros") / 1_000_000).alias("max_seconds"),
+        known(late).alias("after_lock"),
+        known(kept).alias("in_time"),
+        F.max(F.when(kept, waited)).alias("window_seconds"),
+    )
+    return (
+        totals.join(_nearest_rank(writes, 0.5, "median_seconds"), "fixture_id")
+        .join(_nearest_rank(writes, 0.99, "p99_seconds"), "fixture_id")
+        .select("fixture_id", "writes", "median_seconds", "p99_seconds", "max_seconds", "after_lock", "in_time", "window_seconds")
+    )

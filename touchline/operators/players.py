@@ -310,16 +310,17 @@ def cascade_delete(profiles: DataFrame, signups: DataFrame, predictions: DataFra
     picks go too. Ids compare exactly.
     """
     accounts = signups.select(F.col("id").alias("user_id"))
+    # Few ids lack an account, so the large tables are only checked against those.
     orphan_ids = (
-        predictions.select("user_id").unionByName(reminder_log.select("user_id"))
-        .join(accounts, "user_id", "left_anti").distinct()
+        predictions.select("user_id").unionByName(reminder_log.select("user_id")).distinct()
+        .join(accounts, "user_id", "left_anti")
     )
-    kept_picks = predictions.join(accounts, "user_id", "left_semi")
+    kept_picks = predictions.join(orphan_ids, "user_id", "left_anti")
     if removed_fixtures is not None:
         gone = removed_fixtures.select(F.col("id").alias("fixture_id"))
         kept_picks = kept_picks.join(gone, "fixture_id", "left_anti")
     return CascadeResult(
         profiles=profiles.join(orphan_ids.select(F.col("user_id").alias("id")), "id", "left_anti"),
         predictions=kept_picks,
-        reminder_log=reminder_log.join(accounts, "user_id", "left_semi"),
+        reminder_log=reminder_log.join(orphan_ids, "user_id", "left_anti"),
     )

@@ -159,6 +159,37 @@ def leaderboard(profiles: DataFrame, predictions: DataFrame, fixtures: DataFrame
     return board.orderBy("rank", "full_name", "user_id") if ordered else board
 
 
+def matchday_standings(profiles: DataFrame, predictions: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Every player's points in each matchday with a finished fixture, the running total and the rank after it.
+
+    ``rank_change`` is positive for a climb since the previous such matchday. A
+    postponed fixture counts in its own matchday. Ranks come from a histogram of
+    totals for each matchday, as in :func:`rank_by`.
+    """
+    played = fixtures.filter((F.col("status") == rules.FINISHED) & F.col("matchday").isNotNull())
+    days = played.select(F.col("id").alias("fixture_id"), "matchday")
+    earned = scored_picks(predictions, fixtures).join(days, "fixture_id").groupBy("user_id", "matchday").agg(
+        F.sum("points").alias("points"), F.count_if("correct").alias("correct_picks")
+    )
+    season = days.agg(F.array_sort(F.collect_set("matchday")).alias("matchdays"))
+    grid = profiles.select(F.col("id").alias("user_id")).crossJoin(F.broadcast(season)).select(
+        "user_id", F.explode("matchdays").alias("matchday")
+    )
+    player = Window.partitionBy("user_id").orderBy("matchday")
+    number = lambda column: F.coalesce(F.col(column), F.lit(0)).cast("long").alias(column)
+    totals = grid.join(earned, ["user_id", "matchday"], "left").select(
+        "user_id", "matchday", number("points"), number("correct_picks")
+    ).withColumn("total_points", F.sum("points").over(player))
+    ahead = Window.partitionBy("matchday").orderBy(F.desc("total_points")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = totals.groupBy("matchday", "total_points").agg(F.count("*").alias("n")).select(
+        "matchday", "total_points", (F.coalesce(F.sum("n").over(ahead), F.lit(0)) + 1).alias("rank")
+    )
+    return totals.join(ranks, ["matchday", "total_points"]).select(
+        "user_id", "matchday", "points", "correct_picks", "total_points", "rank",
+        (F.lag("rank").over(player) - F.col("rank")).alias("rank_change"),
+    )
+
+
 def prize_standings(profiles: DataFrame, predictions: DataFrame, fixtures: DataFrame,
                     excluded: DataFrame | None = None, places: int = rules.PRIZE_PLACES) -> DataFrame:
     """Prize places among eligible players under the published tie-breakers.
