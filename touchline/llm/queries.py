@@ -15,7 +15,7 @@ from touchline.llm.neighbours import nearest
 from touchline.llm.packing import pack
 from touchline.llm.simhash import near_duplicates
 from touchline.llm.token_files import read_token_files, write_token_files
-from touchline.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
+from touchline.llm.toxicity import ToxicityModel, fit_toxicity, sample_labels, toxicity
 from touchline.llm.url_filter import filter_urls
 from touchline.plans.publish import publish
 from touchline.session import new_run_dir
@@ -117,7 +117,7 @@ def held_out(parts: int) -> Column:
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
     """The model learned from the labelled part of ``docs``, without the held-out rows."""
     labels = _read(spark, data_dir, "labels").where(~held_out(4)).select("doc_id", "toxic")
-    return fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return fit_toxicity(docs.select("doc_id", "text").join(sample_labels(labels), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
