@@ -62,7 +62,8 @@ def repeat_counts(ways: np.ndarray, histogram: np.ndarray) -> np.ndarray:
         active[gain.argmax()] = True
         while True:
             wanted = np.zeros(len(ways))
-            wanted[active] = np.linalg.lstsq(uses[:, active], histogram, rcond=None)[0]
+            some = uses[:, active]  # of independent columns, so the normal equations have one solution
+            wanted[active] = np.linalg.solve(some.T @ some + 1e-9 * np.eye(some.shape[1]), some.T @ histogram)
             below = active & (wanted <= 1e-9)
             if not below.any():
                 break
