@@ -34,11 +34,6 @@ def new_file(uri: str) -> Iterator[object]:
     store.move(unfinished, path)
 
 
-def write_bytes(uri: str, content: bytes) -> None:
-    with new_file(uri) as out:
-        out.write(content)
-
-
 def read_bytes(uri: str) -> bytes:
     store, path = locate(uri)
     with store.open_input_stream(path) as source:
