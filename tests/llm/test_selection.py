@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 import corpus_pipeline
 from touchline.llm.mixing import budgets, mix
-from touchline.llm.neighbours import nearest
+from touchline.llm.neighbours import LEAF_ROWS, VantageTree, nearest
 from touchline.llm.url_filter import filter_urls
 
 TREE = {("a", "x"): 100, ("a", "y"): 900, ("b", "x"): 1000, ("b", "y"): 0}
@@ -108,6 +108,19 @@ def test_nearest_is_exact_at_factor_one(spark):
     assert nearest(frame.limit(0), frame, k=5).count() == 0
 
 
+def test_copies_are_found_wherever_the_tree_holds_them():
+    rng = np.random.default_rng(9)
+    for size in (8, 64, 300) * 60:
+        units = rng.normal(size=(2 * LEAF_ROWS, size))
+        units[rng.choice(np.arange(1, len(units)), 5, replace=False)] = units[0]  # the first row is the root's vantage vector
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        copies = np.flatnonzero((units == units[0]).all(axis=1))
+        queries = np.concatenate([units[:1], rng.normal(size=(rng.integers(1, 20), size))])
+        queries /= np.linalg.norm(queries, axis=1, keepdims=True)
+        query, row = VantageTree(units).search(queries, 5, 1.0, np.full(len(queries), -1))
+        assert set(copies) <= set(row[query == 0])
+
+
 def test_pipeline_stages_on_odd_rows(spark, docs, no_docs, tmp_path):
     spark.createDataFrame([(1, 0), (9, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     for table in (docs, no_docs):

@@ -21,8 +21,9 @@ from touchline.llm.files import locate
 from touchline.session import new_run_dir
 
 LEAF_ROWS, SHARD_ROWS, QUERY_BLOCK = 128, 50_000, 1024
-#: Room for rounding, so that ties are compared by their exact scores.
-ROUNDING = 1e-9
+#: Room for rounding, so that ties are compared by their exact scores. A distance is the root of a
+#: difference: near zero, an error of 1e-16 there is one of 1e-8 here, and more in long vectors.
+ROUNDING = 1e-5
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
