@@ -13,6 +13,7 @@ from touchline.llm.license_notices import scan_licenses
 from touchline.llm.mixing import mix
 from touchline.llm.neighbours import nearest
 from touchline.llm.packing import pack
+from touchline.llm.sharding import deal
 from touchline.llm.simhash import near_duplicates
 from touchline.llm.token_files import read_token_files, write_token_files
 from touchline.llm.toxicity import ToxicityModel, fit_toxicity, sample_labels, toxicity
@@ -157,3 +158,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = _read(spark, data_dir, "embeddings")
     found = nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5, factor=1.0)
     return found.withColumnRenamed("id", "vec_id")
+
+
+#: Shards of a training run.
+SHARDS = 16
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of every document in a shuffled training order; shards differ by one document at most."""
+    text = F.coalesce("text", F.lit(""))
+    sizes = _read(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    return deal(sizes, SHARDS, "doc_id", "text_crc32", "size").select(
+        "row.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
