@@ -18,6 +18,7 @@ from touchline.llm.simhash import near_duplicates
 from touchline.llm.token_files import read_token_files, write_token_files
 from touchline.llm.toxicity import ToxicityModel, fit_toxicity, sample_labels, toxicity
 from touchline.llm.url_filter import filter_urls
+from touchline.llm.whitening import whiten
 from touchline.plans.publish import publish
 from touchline.session import new_run_dir
 
@@ -173,3 +174,9 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return deal(sizes, SHARDS, "doc_id", "text_crc32", "size").select(
         "row.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 strongest whitened components of every vector; deviation is null beyond 64 bits."""
+    found = whiten(_read(spark, data_dir, "embeddings"), components=16)
+    return found.withColumnRenamed("id", "vec_id").withColumn("deviation", F.expr("try_cast(deviation AS long)"))
