@@ -119,7 +119,7 @@ def held_out(parts: int) -> Column:
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
     """The model learned from the labelled part of ``docs``, without the held-out rows."""
     labels = _read(spark, data_dir, "labels").where(~held_out(4)).select("doc_id", "toxic")
-    return fit_toxicity(docs.select("doc_id", "text").join(sample_labels(labels), "doc_id"))
+    return fit_toxicity(docs.select("doc_id", "text").join(sample_labels(labels), "doc_id"), docs)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
