@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 import corpus_pipeline
-from touchline.llm.mixing import budgets, mix
+from touchline.llm.mixing import budgets, count_tokens, mix
 from touchline.llm.neighbours import LEAF_ROWS, VantageTree, nearest
 from touchline.llm.url_filter import filter_urls
 
@@ -53,6 +53,45 @@ def test_mix_takes_prefixes_of_seeded_epochs(spark, docs, no_docs):
     assert mix(no_docs, ["lang"], {}).count() == 0
 
 
+def test_no_document_is_drawn_more_often_than_allowed(spark):
+    rows = [(k, "" if k < 180 else "w " * (k % 5 + 1), "a" if k % 2 else "b") for k in range(200)] + [(200, None, "c")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for epochs in (1, 2):
+        found = Counter(r.id for r in mix(frame, ["source"], {}, share=epochs, epochs=epochs).collect())
+        assert found == dict.fromkeys(range(200), epochs) | {200: 1}
+    assert 200 not in {r.id for r in mix(frame, ["source"], {("c",): 0.0}, epochs=1).collect()}
+
+
+def test_drawn_documents_are_the_first_of_a_seeded_order(spark):
+    """Against sorting each leaf by the order's hash."""
+    rng = random.Random(3)
+    rows = [(k, "w " * rng.randint(0, 9), rng.choice("aab")) for k in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    order = lambda epoch: {r.doc_id: r.h for r in frame.selectExpr("doc_id", f"xxhash64(4, {epoch}, doc_id) AS h").collect()}
+    found = mix(frame, ["source"], {("a",): 1.0, ("b",): 2.0}, share=1.2, epochs=3, seed=4).collect()
+    tokens = {k: text.count("w") for k, text, _ in rows}
+    totals = {s: sum(tokens[k] for k, _, source in rows if source == s) for s in "ab"}
+    amounts = budgets({(s,): n for s, n in totals.items()}, {("a",): 1.0, ("b",): 2.0}, 1.2 * sum(totals.values()), 3)
+    expected = Counter()
+    for source in "ab":
+        whole, rest = divmod(round(amounts[source,]), totals[source])
+        ids = [k for k, _, s in rows if s == source]
+        expected.update((k, epoch) for k in ids for epoch in range(whole))
+        hashes = order(whole)
+        for k in sorted(ids, key=lambda k: (hashes[k] % 4096, hashes[k] >> 12, k)):
+            if rest <= 0:
+                break
+            expected[k, whole] += 1
+            rest -= tokens[k]
+    assert Counter((r.id, r.epoch) for r in found) == expected
+
+
+def test_tokens_of_many_scripts(spark):
+    texts = ["two words", "漢字かな", "don't", "größe 12a, ü", "\u00a0\t", "", None, "a漢b 😀"]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r[0] for r in frame.select(count_tokens("text")).collect()] == [2, 4, 3, 4, 0, 0, 0, 4]
+
+
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/spam/": "block"}
 
 

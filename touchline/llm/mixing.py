@@ -11,16 +11,28 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.plans.publish import publish
 
 Path = tuple[str, ...]
+#: A Chinese or Japanese character, a run of other letters, marks and digits, or any other visible character.
+TOKEN = r"[\u3040-\u30FF\u3400-\u9FFF]|[\p{L}\p{M}\p{N}&&[^\u3040-\u30FF\u3400-\u9FFF]]++|[^\p{Z}\p{C}\p{L}\p{M}\p{N}]"
 #: Parts in which a leaf's order is cut; only the part in which its tokens run out is sorted.
 PARTS = 4096
 
 
+def count_tokens(text: str) -> Column:
+    """Tokens of a text column as a tokenizer would roughly count them; none for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(TOKEN)), F.lit(0)).cast("long")
+
+
+def wanted(node: Path, weights: dict[Path, float]) -> bool:
+    """Whether no weight on the way to ``node`` is 0."""
+    return all(weights.get(node[:k], 1) > 0 for k in range(1, len(node) + 1))
+
+
 def fill(available: dict[str, float], weights: dict[str, float], amount: float) -> dict[str, float]:
     """Divide ``amount`` by weight, no more to each than it has; the rest goes to the others by weight."""
     given, open_ = dict.fromkeys(available, 0.0), {k for k in available if weights[k] > 0}
@@ -42,7 +54,7 @@ def budgets(tokens: dict[Path, int], weights: dict[Path, float], total: float, e
     children: dict[Path, set[Path]] = defaultdict(set)
     for leaf, count in tokens.items():
         for depth in range(len(leaf) + 1):
-            available[leaf[:depth]] += count * epochs * all(weights.get(leaf[:k], 1) > 0 for k in range(1, len(leaf) + 1))
+            available[leaf[:depth]] += count * epochs * wanted(leaf, weights)
             if depth:
                 children[leaf[: depth - 1]].add(leaf[:depth])
     found, nodes = {}, [((), min(total, available[()]))]
@@ -70,21 +82,24 @@ def mix(
 
     ``share``: tokens wanted, as a part of all there are. ``epochs``: how often a
     document may be used at most. Returns id, path (array), tokens and epoch, one
-    row for each use. Tokens are words between white space here. The document at
+    row for each use. Tokens are counted as in :func:`count_tokens`. The document at
     which a leaf's tokens run out is taken whole. Null levels of the tree form
     nodes named "" and null texts have no tokens; documents without tokens come
-    with every epoch that reaches their place. Rows with a null or repeated id
-    are drawn like others.
+    with every epoch that reaches their place, and once from a leaf that has no
+    others. Rows with a null or repeated id are drawn like others.
     """
     path = F.array(*(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in tree))
     sizes = publish(
-        docs.select(F.col(id_col).alias("id"), path.alias("path"), F.coalesce(F.regexp_count(text_col, F.lit(r"\S+")), F.lit(0)).cast("long").alias("tokens")),
+        docs.select(F.col(id_col).alias("id"), path.alias("path"), count_tokens(text_col).alias("tokens")),
         "document-sizes",
     )
     leaves = {tuple(r.path): r.tokens for r in sizes.groupBy("path").agg(F.sum("tokens").alias("tokens")).collect()}
-    wanted = budgets(leaves, weights, share * sum(leaves.values()), epochs)
-    plan = [(list(leaf), int(wanted[leaf] // max(1, count)), float(wanted[leaf] % max(1, count))) for leaf, count in leaves.items()]
-    plan = docs.sparkSession.createDataFrame(plan, "path array<string>, whole int, rest double")
+    amounts = budgets(leaves, weights, share * sum(leaves.values()), epochs)
+    plan = [
+        (list(leaf), *(divmod(round(amounts[leaf]), count) if count else (int(wanted(leaf, weights)), 0)))
+        for leaf, count in leaves.items()
+    ]
+    plan = docs.sparkSession.createDataFrame(plan, "path array<string>, whole int, rest long")
 
     order = F.xxhash64(F.lit(seed), "whole", "id")
     drawn = sizes.join(plan, "path").withColumn("order", order).withColumn("part", F.pmod("order", F.lit(PARTS)))
@@ -98,4 +113,4 @@ def mix(
     last = last.withColumn("ahead", F.col("before") + F.coalesce(ahead, F.lit(0))).where("ahead < rest")
     columns = ["id", "path", "tokens", F.col("whole").alias("epoch")]
     earlier = drawn.where("whole > 0").select("id", "path", "tokens", F.explode(F.sequence(F.lit(0), F.col("whole") - 1)).alias("epoch"))
-    return earlier.unionByName(placed.where("before + size <= rest").select(*columns)).unionByName(last.select(*columns))
+    return earlier.unionByName(placed.where("rest > 0 and before + size <= rest").select(*columns)).unionByName(last.select(*columns))
