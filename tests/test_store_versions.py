@@ -44,10 +44,13 @@ def test_second_board_includes_picks_that_arrived_since(spark, small_dir):
 
 
 def test_empty_match_feed_is_refused(spark, small_dir):
-    body = '{"count": 0, "matches": []}'
-    payload = spark.createDataFrame([(1, "matches", NOW, True, 200, body)], SCHEMAS["feed_payloads"])
-    with pytest.raises(feeds.EmptyMatchFeed):
-        feeds.require_matches(feeds.parse_match_feed(payload, NOW))
+    payload = lambda body: spark.createDataFrame([(1, "matches", NOW, True, 200, body)], SCHEMAS["feed_payloads"])
+    for body in ('{"count": 0, "matches": []}', "{}"):
+        with pytest.raises(feeds.EmptyMatchFeed):
+            feeds.require_matches(payload(body))
+    # A list whose only match has no date is no failure.
+    unusable = feeds.require_matches(payload('{"matches": [{"id": 7}]}'))
+    assert feeds.parse_match_feed(unusable, NOW).count() == 0
 
 
 def test_repeated_json_key_keeps_its_last_value(spark, small_dir):

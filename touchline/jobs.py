@@ -26,6 +26,8 @@ from touchline.session import accept_repeated_json_keys, new_run_dir
 from touchline.sources import feeds
 from touchline.sources.tables import Store
 from touchline.streaming import streams
+from touchline.streaming.reminder_outbox import ReminderTables
+from touchline.streaming.reminder_outbox import stream_reminder_outbox as reminder_outbox_stream
 
 DEFAULT_AS_OF = "2025-01-18 15:40:00"
 
@@ -156,7 +158,7 @@ def sync_health(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = N
 def parse_match_feed(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
     """The newest ok match payload as fixture rows."""
     s, t = _ctx(spark, data_dir, as_of)
-    return feeds.require_matches(feeds.parse_match_feed(s.feed_payloads, t))
+    return feeds.parse_match_feed(feeds.require_matches(s.feed_payloads), t)
 
 
 def parse_odds_feed(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
@@ -192,7 +194,7 @@ def match_prices(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None =
 def upsert_fixtures(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
     """The fixture store merged with the newest match feed, written as a new snapshot."""
     s, t = _ctx(spark, data_dir, as_of)
-    merged = fixture_store.upsert_fixtures(s.fixtures, feeds.require_matches(feeds.parse_match_feed(s.feed_payloads, t)))
+    merged = fixture_store.upsert_fixtures(s.fixtures, feeds.parse_match_feed(feeds.require_matches(s.feed_payloads), t))
     return publish_version(merged, "fixtures")
 
 
@@ -558,6 +560,18 @@ def stream_reminders(spark: SparkSession, data_dir: str, as_of: clock.AsOf | Non
     )
 
 
+def stream_reminder_outbox(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """The messages that streamed quota readings send; writes the new reminder log."""
+    s, _ = _ctx(spark, data_dir, as_of)
+    tables = ReminderTables(s.profiles, s.signups, s.predictions, s.fixtures, s.reminder_log)
+    outbox, log = reminder_outbox_stream(
+        spark, tables, _landed(data_dir, "feed_payloads"), _landed(data_dir, "reminder_receipts"),
+        new_run_dir(spark, "stream_reminder_outbox"),
+    )
+    publish_version(log, "reminder_log")
+    return outbox.select("user_id", "payload_id", "matchday", "recipient", "greeting_name")
+
+
 # --------------------------------------------------------------------------
 # SQL access
 # --------------------------------------------------------------------------

@@ -17,6 +17,6 @@ SELECT user_id, CAST(matchday AS INTEGER) AS matchday, email AS recipient, greet
        '<p>Hi ' || replace(replace(replace(replace(replace(greeting_name, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'),
                                    '"', '&quot;'), '''', '&#39;')
        || ',</p><p>Gameweek ' || matchday
-       || ' is open and you have not made any picks yet. Picks lock two hours before each kickoff.</p>'
-       || '<p>Good luck!</p>' AS body
+       || ' is still missing from your sheet. Every fixture takes your pick until two hours before it starts.</p>'
+       || '<p>See you on the board!</p>' AS body
 FROM greeted

@@ -13,22 +13,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline import rules
+from touchline.functions import clock
 
 
-def reminder_candidates(profiles: DataFrame, signups: DataFrame, predictions: DataFrame,
-                        fixtures: DataFrame, log: DataFrame, matchday: DataFrame,
-                        limit: int | None = rules.REMINDER_LIMIT) -> DataFrame:
-    """Players to remind for the target matchday, oldest accounts first, up to ``limit``.
+def owed_players(profiles: DataFrame, signups: DataFrame, predictions: DataFrame, fixtures: DataFrame,
+                 log: DataFrame, matchday: DataFrame) -> DataFrame:
+    """Every player to remind for the target matchday, with ``created_at``, in no order.
 
     ``matchday`` is a one-row frame with column ``matchday`` (no row: no output).
-    Profiles without an account row are left out. The limit is a distributed
-    top-k (ordered by ``created_at`` then id); ``None`` returns everyone.
+    Profiles without an account row are left out.
     """
     target = F.broadcast(matchday.select("matchday").limit(1))
     md_fixtures = fixtures.join(target, "matchday", "left_semi").select(F.col("id").alias("fixture_id"))
     picked = predictions.select("user_id", "fixture_id").join(md_fixtures, "fixture_id", "left_semi")
     reminded = log.join(target, "matchday", "left_semi").select("user_id")
-    eligible = (
+    return (
         profiles.filter(~F.col("auto_predict_enabled"))
         .select(F.col("id").alias("user_id"), "full_name", "created_at")
         .join(signups.select(F.col("id").alias("user_id"), "email"), "user_id")
@@ -36,12 +35,42 @@ def reminder_candidates(profiles: DataFrame, signups: DataFrame, predictions: Da
         .join(reminded, "user_id", "left_anti")
         .crossJoin(target)
     )
-    ordered = eligible.orderBy("created_at", "user_id")
+
+
+def reminder_candidates(profiles: DataFrame, signups: DataFrame, predictions: DataFrame,
+                        fixtures: DataFrame, log: DataFrame, matchday: DataFrame,
+                        limit: int | None = rules.REMINDER_LIMIT) -> DataFrame:
+    """Players to remind for the target matchday, oldest accounts first, up to ``limit``.
+
+    Arguments as in :func:`owed_players`. The limit is a distributed top-k
+    (ordered by ``created_at`` then id); ``None`` returns everyone.
+    """
+    owed = owed_players(profiles, signups, predictions, fixtures, log, matchday)
+    ordered = owed.orderBy("created_at", "user_id")
     if limit is not None:
         ordered = ordered.limit(limit)
     return ordered.select("user_id", "email", "full_name", "matchday")
 
 
+def next_in_line(owed: DataFrame, messages: DataFrame, receipts: DataFrame, as_of: clock.AsOf, quota: int) -> DataFrame:
+    """The first ``quota`` players of ``owed`` who may get a message at ``as_of``, by account age.
+
+    ``messages``: user_id and sent_at of earlier ones. ``receipts``: the
+    deliveries for the same matchday; only those up to ``as_of`` count. Left out
+    are players who were reached, and players sent a message that did not fail since.
+    """
+    known = receipts.filter(F.col("sent_at") <= clock.at(as_of)).groupBy("user_id").agg(
+        F.coalesce(F.bool_or("ok"), F.lit(False)).alias("_reached"), F.max(F.when(~F.col("ok"), F.col("sent_at"))).alias("_failed")
+    )
+    last = messages.groupBy("user_id").agg(F.max("sent_at").alias("_last"))
+    may = F.col("_last").isNull() | (F.col("_failed") > F.col("_last"))
+    return (
+        owed.join(known, "user_id", "left").join(last, "user_id", "left")
+        .filter(~F.coalesce("_reached", F.lit(False)) & F.coalesce(may, F.lit(False)))
+        .orderBy("created_at", "user_id").limit(quota).select(*owed.columns)
+    )
+
+
 def html_escape(text: Column) -> Column:
     """Escape the five HTML special characters."""
     out = F.replace(text, F.lit("&"), F.lit("&amp;"))
@@ -59,9 +88,9 @@ def reminder_outbox(candidates: DataFrame) -> DataFrame:
     body = F.concat(
         F.lit("<p>Hi "), html_escape(F.col("greeting_name")), F.lit(",</p>"),
         F.lit("<p>Gameweek "), md,
-        F.lit(" is open and you have not made any picks yet. "
-              "Picks lock two hours before each kickoff.</p>"),
-        F.lit("<p>Good luck!</p>"),
+        F.lit(" is still missing from your sheet. Every fixture takes your pick "
+              "until two hours before it starts.</p>"),
+        F.lit("<p>See you on the board!</p>"),
     )
     return (
         candidates.withColumn("greeting_name", greeting)

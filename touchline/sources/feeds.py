@@ -143,14 +143,17 @@ def match_rows(payloads: DataFrame, synced_at: Column | None = None) -> DataFram
 
 
 class EmptyMatchFeed(ValueError):
-    """The newest match payload holds no usable match, so nothing may be written from it."""
+    """The newest match payload lists no matches, so nothing may be written from it."""
 
 
-def require_matches(rows: DataFrame) -> DataFrame:
-    """``rows`` as they are; raises :class:`EmptyMatchFeed` if there are none."""
-    if rows.isEmpty():
-        raise EmptyMatchFeed("the newest match payload holds no usable match")
-    return rows
+def require_matches(payloads: DataFrame) -> DataFrame:
+    """``payloads`` as they are; raises :class:`EmptyMatchFeed` if the newest ok match payload has no or an empty list.
+
+    A list without a usable match is no failure: it gives no rows.
+    """
+    if match_list(newest_payload(payloads, "matches", ok_only=True)).filter(F.size("matches") > 0).isEmpty():
+        raise EmptyMatchFeed("the newest match payload lists no matches")
+    return payloads
 
 
 def parse_match_feed(payloads: DataFrame, as_of: clock.AsOf) -> DataFrame:

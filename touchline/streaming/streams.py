@@ -85,8 +85,13 @@ def run_available(spark: SparkSession, source: str, table: str, process: BatchFn
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    run_stream(reader.parquet(source), process, checkpoint)
+
+
+def run_stream(rows: DataFrame, process: BatchFn, checkpoint: str) -> None:
+    """Process everything that a streaming ``rows`` has available, and stop."""
     query = (
-        reader.parquet(source).writeStream.foreachBatch(process)
+        rows.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
