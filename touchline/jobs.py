@@ -359,6 +359,12 @@ def auto_picks_per_user(spark: SparkSession, data_dir: str, as_of: clock.AsOf |
     return autopick.auto_picks_per_user(s.predictions)
 
 
+def auto_pick_backtest(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """What the automatic-pick policy would have earned each opted-in player, beside their real picks."""
+    s, _ = _ctx(spark, data_dir, as_of)
+    return autopick.backtest(s.profiles, s.predictions, s.fixtures)
+
+
 # --------------------------------------------------------------------------
 # Reminders
 # --------------------------------------------------------------------------

@@ -35,6 +35,15 @@ def opted_in_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
+def pressure_level(gap: Column) -> Column:
+    """Pressure from the gap to the leader: 0 within 5 points, 1 within 20, else 2."""
+    return (
+        F.when(gap <= rules.PRESSURE_CALM_GAP, F.lit(0))
+        .when(gap <= rules.PRESSURE_CHASE_GAP, F.lit(1))
+        .otherwise(F.lit(2))
+    )
+
+
 def leader_pressure(players: DataFrame, board: DataFrame) -> DataFrame:
     """Gap to the leader and pressure 0/1/2 for each player in ``players`` (column ``id``).
 
@@ -46,12 +55,7 @@ def leader_pressure(players: DataFrame, board: DataFrame) -> DataFrame:
     rows = board.select(F.col("user_id").alias("id"), "points", "rank")
     df = players.select("id").join(rows, "id", "left").crossJoin(F.broadcast(leader))
     gap = F.greatest(F.col("_leader") - F.col("points"), F.lit(0)).cast("long")
-    pressure = (
-        F.when(F.col("points").isNull() | (F.col("rank") == 1), F.lit(0))
-        .when(gap <= rules.PRESSURE_CALM_GAP, F.lit(0))
-        .when(gap <= rules.PRESSURE_CHASE_GAP, F.lit(1))
-        .otherwise(F.lit(2))
-    )
+    pressure = F.when(F.col("points").isNull() | (F.col("rank") == 1), F.lit(0)).otherwise(pressure_level(gap))
     return df.select("id", "points", gap.alias("gap"), pressure.cast("int").alias("pressure"))
 
 
@@ -134,15 +138,20 @@ def choose_picks(pairs: DataFrame, probabilities: DataFrame, tiers: DataFrame,
     the tier weight plus pressure (an unknown tier has no weight, so the
     favourite is kept). The third outcome is never chosen.
     """
-    weight = F.lit(None).cast("int")
-    for tier, w in rules.TIER_WEIGHTS.items():
-        weight = F.when(F.col("risk_tier") == tier, F.lit(w)).otherwise(weight)
     probs = probabilities.filter(F.col("p_home").isNotNull())
     df = (
         pairs.join(probs, "fixture_id")
         .join(tiers.select(F.col("id").alias("user_id"), "risk_tier"), "user_id")
         .join(pressure.select(F.col("id").alias("user_id"), "pressure"), "user_id")
     )
+    return decide(df)
+
+
+def decide(pairs: DataFrame) -> DataFrame:
+    """The decision table for pairs with the columns of :func:`implied_probabilities`, ``risk_tier`` and ``pressure``."""
+    weight = F.lit(None).cast("int")
+    for tier, w in rules.TIER_WEIGHTS.items():
+        weight = F.when(F.col("risk_tier") == tier, F.lit(w)).otherwise(weight)
     aggro = (weight + F.col("pressure")).cast("int")
     p_run = (
         F.when(F.col("runner_up") == "H", F.col("p_home"))
@@ -160,13 +169,13 @@ def choose_picks(pairs: DataFrame, probabilities: DataFrame, tiers: DataFrame,
         )
         .otherwise(F.col("favorite"))
     )
-    return df.withColumn("aggro", aggro).select(
+    return pairs.withColumn("aggro", aggro).select(
         "user_id", "fixture_id", pick.alias("pick"), "favorite", "risk_tier",
         F.col("pressure").cast("int").alias("pressure"), "aggro", "p_home", "p_draw", "p_away",
     )
 
 
-def auto_pick_rows(choices: DataFrame, as_of: clock.AsOf) -> DataFrame:
+def auto_pick_rows(choices: DataFrame, made_at: Column) -> DataFrame:
     """Prediction rows for chosen picks, with the audit struct of the decision."""
     reasoning = F.struct(
         F.struct(F.col("p_home").alias("H"), F.col("p_draw").alias("D"), F.col("p_away").alias("A")).alias(
@@ -179,11 +188,64 @@ def auto_pick_rows(choices: DataFrame, as_of: clock.AsOf) -> DataFrame:
         F.col("pick").alias("chosen"),
     ).cast(AUTO_REASONING)
     return choices.select(
-        "user_id", "fixture_id", "pick", clock.at(as_of).alias("updated_at"),
+        "user_id", "fixture_id", "pick", made_at.alias("updated_at"),
         F.lit("auto").alias("source"), reasoning.alias("auto_reasoning"),
     )
 
 
+def decide_over_time(players: DataFrame, pairs: DataFrame, fixtures: DataFrame, steps: DataFrame, slots: DataFrame) -> DataFrame:
+    """The automatic pick of every pair, under the pressure of the moment at which its fixture is decided.
+
+    ``players``: id and effective risk_tier. ``pairs``: user_id and fixture_id.
+    ``fixtures``: id, the final odds and ``at``, when picks on it are made.
+    ``steps`` and ``slots``: the standings over time at those moments. Fixtures
+    without usable odds get no pick.
+    """
+    odds = implied_probabilities(fixtures).filter("p_home IS NOT NULL")
+    leader = slots.join(standings.leader_over_time(steps), "slot", "left").select("slot", "at", F.greatest("leader", F.lit(0)).alias("leader"))
+    moments = fixtures.select(F.col("id").alias("fixture_id"), "at").join(leader, "at").join(odds, "fixture_id")
+    asked = pairs.join(moments, "fixture_id").join(players.select(F.col("id").alias("user_id"), "risk_tier"), "user_id")
+    own = steps.select(F.col("user_id").alias("id"), "points", F.col("slot").alias("since"), "until").join(players, "id", "left_semi")
+    held = (F.col("user_id") == F.col("id")) & (F.col("since") <= F.col("slot")) & (F.col("slot") < F.col("until"))
+    known = asked.join(own, held, "left")
+    gap = F.greatest(F.col("leader") - F.coalesce("points", F.lit(0)), F.lit(0))
+    return decide(known.withColumn("pressure", pressure_level(gap)))
+
+
+def backtest(profiles: DataFrame, predictions: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """What automatic picks would have earned each opted-in player this season, beside their real picks.
+
+    Every finished fixture with scores and usable final odds is decided as it
+    would have been a day before kickoff: under the standings from fixtures that
+    had started by then. Replayed picks never enter the standings.
+    """
+    players = opted_in_profiles(profiles)
+    replayed = standings.finished_fixtures(fixtures).filter(
+        "home_score IS NOT NULL AND away_score IS NOT NULL AND home_odds > 0 AND draw_odds > 0 AND away_odds > 0"
+    )
+    decided = replayed.select("id", "home_odds", "draw_odds", "away_odds", (F.col("kickoff_utc") - F.lit(rules.FREEZE_WINDOW)).alias("at"))
+    sheet = standings.finished_fixtures(fixtures).select(F.col("id").alias("fixture_id"), F.explode(F.lit(list(rules.OUTCOMES))).alias("pick"), F.lit("").alias("user_id"))
+    # A fixture counts strictly after its kickoff.
+    started = fixtures.select(F.col("id").alias("fixture_id"), (F.col("kickoff_utc") + F.expr("INTERVAL '0.000001' SECOND")).alias("at"))
+    changes = standings.scored_picks(sheet, fixtures).select("fixture_id", "pick", "points").join(started, "fixture_id")
+
+    steps = standings.standings_over_time(profiles, predictions, changes, decided)
+    pairs = players.select(F.col("id").alias("user_id")).crossJoin(replayed.select(F.col("id").alias("fixture_id")))
+    policy = decide_over_time(players, pairs, decided, steps, standings.clock_slots(decided))
+    own = predictions.join(players.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+
+    def scored(picks: DataFrame, name: str) -> DataFrame:
+        return standings.scored_picks(picks, replayed).groupBy("user_id").agg(
+            F.count("*").alias(f"{name}_picks"), F.count_if("correct").alias(f"{name}_correct"), F.sum("points").alias(f"{name}_points")
+        )
+
+    counted = replayed.agg(F.count("*").alias("fixtures"))
+    rows = players.withColumnRenamed("id", "user_id").crossJoin(F.broadcast(counted))
+    rows = rows.join(scored(policy, "policy"), "user_id", "left").join(scored(own, "own"), "user_id", "left")
+    numbers = ("policy_correct", "policy_points", "own_picks", "own_correct", "own_points")
+    return rows.select("user_id", "risk_tier", "fixtures", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in numbers))
+
+
 def absent_picks(predictions: DataFrame, rows: DataFrame) -> DataFrame:
     """The automatic pick rows whose (player, fixture) has no pick yet: the rows to append."""
     return rows.join(predictions.select("user_id", "fixture_id"), ["user_id", "fixture_id"], "left_anti").select(

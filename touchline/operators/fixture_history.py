@@ -1,194 +1,174 @@
-"""Replaying the feed history onto the fixture store in fetch order, without a per-payload loop.
-
-Applying payloads one at a time in ``(fetched_at, payload_id)`` order is a
-sequential process, but every step only touches one fixture at a time, so the
-final store can be computed per fixture from the whole history at once:
-
-* **Feed columns** are last-writer-wins: the latest match row for an id (or the
-  stored row when no payload mentions it); ``synced_at`` is that payload's time.
-* **Feed state at each odds payload** is an as-of lookup: a window over the
-  fixture's events carries the latest match row forward to every later odds
-  payload.
-* **Final odds** freeze once, at the first odds payload where the fixture is
-  due for freezing and priced; afterwards they never change.
-* **Preview odds** depend on the previous stamp (refresh only when the stamp is
-  over four hours old), so the candidate payloads of each fixture are folded in
-  order with ``aggregate``; the fold runs JVM-side and its input is bounded by
-  the number of odds payloads per season.
+"""What the feed history did to each fixture: its states over time, frozen odds and previews.
+
+Applying payloads one at a time in ``(fetched_at, payload_id)`` order only ever
+touches one fixture at a time, so everything follows from each fixture's *spans*:
+the states it was in, each valid from one payload to another. Prices meet the span
+that held their team pair at their time, by an equi-join on the pair. Previews
+depend on the stamp before them; they are folded over the list of odds payloads,
+which is one short array for all fixtures.
 
 Inputs are the parsed history: match rows keyed by ``payload_id``, the list of
-ok odds payloads, and their per-pair prices.
+ok odds payloads, and their per-pair prices, as in :class:`FeedHistory`.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline import rules
-from touchline.operators.fixture_store import FEED_COLUMNS
+from touchline.functions import scoring
+from touchline.operators.fixture_store import FEED_COLUMNS, ODDS_COLUMNS, PREVIEW_COLUMNS
+from touchline.sources.feeds import PRICE_COLUMNS
 from touchline.sources.tables import FIXTURE_COLUMNS
 
-_FEED_STATE = [c for c in FEED_COLUMNS if c != "synced_at"]
+_STATE = [c for c in FEED_COLUMNS if c != "synced_at"]
 
 
-def _order(df: DataFrame) -> Column:
-    return F.struct(df["fetched_at"].alias("t"), df["payload_id"].alias("p"))
+@dataclass
+class FeedHistory:
+    """The starting fixture store and every payload applied to it, in any order.
 
+    ``match_rows``: rows of every ok, non-empty match payload (``payload_id,
+    fetched_at, id`` and the feed columns). ``odds_payloads``: ``payload_id,
+    fetched_at`` of every ok odds payload. ``odds_prices``: ``payload_id,
+    home_team, away_team`` and the three prices, one row per priced pair.
+    """
 
-def pickable_since(fixtures: DataFrame, match_rows: DataFrame, odds_payloads: DataFrame,
-                   odds_prices: DataFrame) -> DataFrame:
-    """``id, since``: the first payload time at which each fixture can take automatic picks.
+    fixtures: DataFrame
+    match_rows: DataFrame
+    odds_payloads: DataFrame
+    odds_prices: DataFrame
 
-    Inputs as in :func:`replay_feed`. At that time the fixture is pre-match, more
-    than the pick lock away and has all three final odds. Fixtures that never
-    get there are left out.
-    """
-    base = fixtures.select(*FIXTURE_COLUMNS)
-    final = replay_feed(fixtures, match_rows, odds_payloads, odds_prices, freeze_time=True)
-    clocks = match_rows.select("fetched_at").unionByName(odds_payloads.select("fetched_at")).distinct()
-    state = F.struct("kickoff_utc", "status")
-    changes = match_rows.select("id", "fetched_at", "payload_id", state.alias("state")).unionByName(
-        base.select("id", F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("long").alias("payload_id"),
-                    state.alias("state"))
-    )
-    known = Window.partitionBy("id").orderBy("fetched_at", "payload_id")
-    spans = changes.withColumn("until", F.lead("fetched_at").over(known))
-    # A fixture keeps a state from one payload to the next, so each clock falls in one span.
-    priced = final.filter("home_odds IS NOT NULL AND draw_odds IS NOT NULL AND away_odds IS NOT NULL").select("id", "frozen_at")
-    at = clocks.withColumnRenamed("fetched_at", "since")
-    held = (F.col("fetched_at").isNull() | (F.col("fetched_at") <= F.col("since"))) & (
-        F.col("until").isNull() | (F.col("until") > F.col("since"))
-    )
-    lock = F.lit(int(rules.PICK_LOCK.total_seconds()) * 1_000_000)
-    open_ = F.col("state.status").isin(*rules.PRE_MATCH) & (
-        F.unix_micros("state.kickoff_utc") > F.unix_micros("since") + lock
+
+def _order() -> Column:
+    """Where a payload stands in the history."""
+    return F.struct(F.col("fetched_at").alias("t"), F.col("payload_id").alias("p"))
+
+
+def _holds(order: Column) -> Column:
+    """Whether a span holds at a payload; the stored state has no start, the present one no stop."""
+    return (F.col("start").isNull() | (order > F.col("start"))) & (F.col("stop").isNull() | (order < F.col("stop")))
+
+
+def spans(history: FeedHistory) -> DataFrame:
+    """``id, state, start, stop`` for every state that a fixture was in; repeated states make one span."""
+    state = F.struct(*_STATE).alias("state")
+    told = history.match_rows.select("id", state, _order().alias("start"))
+    stored = history.fixtures.select("id", state, F.lit(None).cast(told.schema["start"].dataType).alias("start"))
+    fixture = Window.partitionBy("id").orderBy(F.asc_nulls_first("start"))
+    changes = stored.unionByName(told).withColumn("before", F.lag("state").over(fixture))
+    changes = changes.filter(~F.col("state").eqNullSafe(F.col("before"))).drop("before")
+    return changes.withColumn("stop", F.lead("start").over(fixture))
+
+
+def frozen_odds(history: FeedHistory, states: DataFrame) -> DataFrame:
+    """``id, frozen`` (order and prices): the first priced payload at which a fixture without final odds was due."""
+    unpriced = states.join(history.fixtures.filter("home_odds IS NOT NULL").select("id"), "id", "left_anti").filter(
+        F.col("state.status").isin(*rules.PRE_MATCH)
+    ).select("id", "start", "stop", "state.home_team", "state.away_team", "state.kickoff_utc")
+    quotes = history.odds_prices.join(history.odds_payloads.dropDuplicates(["payload_id"]), "payload_id").select(
+        "home_team", "away_team", "fetched_at", _order().alias("order"), *PRICE_COLUMNS
     )
-    return (
-        spans.join(priced, "id").join(F.broadcast(at), held)
-        .filter(open_ & (F.col("frozen_at").isNull() | (F.col("frozen_at") <= F.col("since"))))
-        .groupBy("id").agg(F.min("since").alias("since"))
+    left = F.col("kickoff_utc") - F.col("fetched_at")
+    due = (left > F.expr("INTERVAL '0' SECOND")) & (left <= F.lit(rules.FREEZE_WINDOW))
+    return unpriced.join(quotes, ["home_team", "away_team"]).filter(_holds(F.col("order")) & due).groupBy("id").agg(
+        F.min(F.struct("order", *PRICE_COLUMNS)).alias("frozen")
     )
 
 
-def replay_feed(fixtures: DataFrame, match_rows: DataFrame, odds_payloads: DataFrame,
-                odds_prices: DataFrame, freeze_time: bool = False) -> DataFrame:
-    """The fixture store after applying the whole feed history in fetch order.
+def preview_stamps(history: FeedHistory, states: DataFrame, frozen: DataFrame) -> DataFrame:
+    """``id, payload_id, home_team, away_team``: the odds payload that last refreshed each fixture's preview.
 
-    ``match_rows``: parsed rows of every ok, non-empty match payload
-    (``payload_id, fetched_at, id`` and the feed columns). ``odds_payloads``:
-    ``payload_id, fetched_at`` of every ok odds payload. ``odds_prices``:
-    ``payload_id, home_team, away_team, home_price, draw_price, away_price``,
-    one row per priced pair of each payload. Each payload's own ``fetched_at``
-    is its clock. ``freeze_time`` adds ``frozen_at``, when the history set the final odds.
+    A preview is refreshed while the fixture is pre-match, over a day out and not
+    frozen, and its last stamp is over four hours old. Fixtures that no payload
+    refreshed are left out.
     """
-    base = fixtures.select(*FIXTURE_COLUMNS)
-
-    # Feed columns: the latest match row per id wins over the stored row.
-    m = match_rows.select(
-        "id", _order(match_rows).alias("ord"), F.struct(*_FEED_STATE).alias("feed"), "fetched_at"
-    )
-    last_feed = m.groupBy("id").agg(F.max(F.struct("ord", "feed", "fetched_at")).alias("last"))
-
-    # Feed state as of every ok odds payload, per fixture id.
-    ids = base.select("id").unionByName(m.select("id")).distinct()
-    o = odds_payloads.select("payload_id", "fetched_at").dropDuplicates(["payload_id"])
-    o_rows = ids.crossJoin(o).select(
-        "id", _order(o).alias("ord"), F.lit(None).cast(m.schema["feed"].dataType).alias("feed"),
-        F.col("fetched_at"), F.lit(True).alias("is_odds"),
+    payloads = history.odds_payloads.dropDuplicates(["payload_id"]).agg(F.array_sort(F.collect_list(_order())).alias("payloads"))
+    stored = history.fixtures.select("id", "home_odds", "preview_synced_at")
+    open_ = states.filter(F.col("state.status").isin(*rules.PRE_MATCH)).groupBy("id").agg(
+        F.array_sort(F.collect_list(F.struct("start", "stop", "state.kickoff_utc", "state.home_team", "state.away_team"))).alias("spans")
     )
-    events = m.select("id", "ord", "feed", "fetched_at", F.lit(False).alias("is_odds")).unionByName(o_rows)
-    upto = Window.partitionBy("id").orderBy("ord").rowsBetween(Window.unboundedPreceding, -1)
-    stored = base.select("id", F.struct(*_FEED_STATE).alias("stored_feed"), "home_odds")
-    at_odds = (
-        events.withColumn("asof_feed", F.last("feed", ignorenulls=True).over(upto))
-        .filter(F.col("is_odds"))
-        .join(stored, "id", "left")
-        .withColumn("state", F.coalesce("asof_feed", "stored_feed"))
-        .filter(F.col("state").isNotNull())
+    rows = open_.join(stored, "id", "left").filter("home_odds IS NULL").join(frozen, "id", "left").crossJoin(F.broadcast(payloads))
+    last = F.struct(
+        F.col("preview_synced_at").alias("at"), F.lit(None).cast("long").alias("payload_id"),
+        F.lit(None).cast("string").alias("home_team"), F.lit(None).cast("string").alias("away_team"),
     )
-    prices = odds_prices.select(
-        "payload_id", "home_team", "away_team", "home_price", "draw_price", "away_price"
+
+    def refresh(stamp: Column, span: Column) -> Column:
+        within = lambda p: (
+            (span["start"].isNull() | (p > span["start"])) & (span["stop"].isNull() | (p < span["stop"]))
+            & (span["kickoff_utc"] - p["t"] > F.lit(rules.FREEZE_WINDOW))
+            & (F.col("frozen").isNull() | (p < F.col("frozen.order")))
+        )
+        stale = lambda s, p: s["at"].isNull() | (p["t"] - s["at"] > F.lit(rules.PREVIEW_REFRESH))
+        new = lambda p: F.struct(p["t"].alias("at"), p["p"].alias("payload_id"), span["home_team"].alias("home_team"), span["away_team"].alias("away_team"))
+        return F.aggregate(F.filter("payloads", within), stamp, lambda s, p: F.when(stale(s, p), new(p)).otherwise(s))
+
+    return rows.select("id", F.aggregate("spans", last, refresh).alias("stamp")).filter("stamp.payload_id IS NOT NULL").select("id", "stamp.*")
+
+
+def replay_feed(history: FeedHistory) -> DataFrame:
+    """The fixture store after applying the whole feed history in fetch order."""
+    states = spans(history)
+    frozen = frozen_odds(history, states)
+    previews = preview_stamps(history, states, frozen).join(history.odds_prices, ["payload_id", "home_team", "away_team"], "left").select(
+        "id", F.struct("at", *PRICE_COLUMNS).alias("preview")
     )
-    t = F.unix_micros(F.col("fetched_at"))
-    kickoff = F.unix_micros(F.col("state.kickoff_utc"))
-    pre_match = F.col("state.status").isin(*rules.PRE_MATCH)
-    day = int(rules.FREEZE_WINDOW.total_seconds()) * 1_000_000
-    at_odds = at_odds.join(
-        prices.withColumnRenamed("home_team", "_h").withColumnRenamed("away_team", "_a"),
-        (at_odds["ord.p"] == prices["payload_id"])
-        & (at_odds["state.home_team"] == F.col("_h")) & (at_odds["state.away_team"] == F.col("_a")),
-        "left",
-    ).select(
-        "id", "ord", "fetched_at", "home_odds",
-        (pre_match & (kickoff > t) & (kickoff <= t + F.lit(day))).alias("due_freeze"),
-        (pre_match & (kickoff > t + F.lit(day))).alias("beyond_window"),
-        F.col("_h").isNotNull().alias("priced"),
-        "home_price", "draw_price", "away_price",
+    synced = history.match_rows.groupBy("id").agg(F.max("fetched_at").alias("told_at"))
+    kept = history.fixtures.select("id", *ODDS_COLUMNS, *PREVIEW_COLUMNS, "preview_synced_at", "synced_at")
+    now = states.filter("stop IS NULL").select("id", "state.*")
+    rows = now.join(kept, "id", "left").join(synced, "id", "left").join(frozen, "id", "left").join(previews, "id", "left")
+    new = {"synced_at": F.coalesce("told_at", "synced_at")}
+    for column, price in zip(ODDS_COLUMNS, PRICE_COLUMNS, strict=True):
+        new[column] = F.when(F.col("frozen").isNotNull(), F.col(f"frozen.{price}")).otherwise(F.col(column))
+    for column, price in zip([*PREVIEW_COLUMNS, "preview_synced_at"], [*PRICE_COLUMNS, "at"], strict=True):
+        new[column] = F.when(F.col("preview").isNotNull(), F.col(f"preview.{price}")).otherwise(F.col(column))
+    return rows.select(*(new.get(c, F.col(c)).alias(c) for c in FIXTURE_COLUMNS))
+
+
+def _with_odds(history: FeedHistory, states: DataFrame) -> DataFrame:
+    """Spans with the fixture's final odds and ``frozen_at``, null where the store held them from the start."""
+    stored = history.fixtures.select("id", *ODDS_COLUMNS)
+    rows = states.join(stored, "id", "left").join(frozen_odds(history, states), "id", "left")
+    odds = [
+        F.when(F.col("frozen").isNotNull(), F.col(f"frozen.{price}")).otherwise(F.col(column)).alias(column)
+        for column, price in zip(ODDS_COLUMNS, PRICE_COLUMNS, strict=True)
+    ]
+    return rows.select("id", "state", "start", "stop", F.col("frozen.order.t").alias("frozen_at"), *odds)
+
+
+def pickable_since(history: FeedHistory) -> DataFrame:
+    """``id, since`` and final odds: the first payload time at which each fixture could take automatic picks.
+
+    At that time the fixture is pre-match, more than the pick lock away and has
+    all three final odds. Fixtures that never get there are left out.
+    """
+    first = history.match_rows.select("fetched_at").unionByName(history.odds_payloads.select("fetched_at")).agg(F.min("fetched_at").alias("first"))
+    rows = _with_odds(history, spans(history)).filter(
+        F.col("state.status").isin(*rules.PRE_MATCH) & F.col("home_odds").isNotNull() & F.col("draw_odds").isNotNull() & F.col("away_odds").isNotNull()
     )
+    # Spans and frozen odds begin at payload times, so the later of both is the earliest time in question.
+    rows = rows.crossJoin(F.broadcast(first)).withColumn("since", F.greatest("first", "start.t", "frozen_at"))
+    open_ = (F.col("stop").isNull() | (F.col("since") < F.col("stop.t"))) & (F.col("state.kickoff_utc") - F.col("since") > F.lit(rules.PICK_LOCK))
+    return rows.filter(open_).groupBy("id", *ODDS_COLUMNS).agg(F.min("since").alias("since"))
 
-    # Final odds: the first priced payload at which the fixture is due, unless already set.
-    frozen = (
-        at_odds.filter(F.col("home_odds").isNull() & F.col("due_freeze") & F.col("priced"))
-        .groupBy("id")
-        .agg(F.min(F.struct("ord", "home_price", "draw_price", "away_price")).alias("fz"))
-    )
 
-    # Preview chain: fold the candidate payloads in order, starting from the stored stamp.
-    preview_candidates = (
-        at_odds.join(frozen, "id", "left")
-        .filter(
-            F.col("home_odds").isNull() & F.col("beyond_window")
-            & (F.col("fz").isNull() | (F.col("ord") < F.col("fz.ord")))
-        )
-        .groupBy("id")
-        .agg(F.collect_list(F.struct(
-            "ord", F.unix_micros("fetched_at").alias("t"), "fetched_at", "home_price", "draw_price", "away_price"
-        )).alias("cands"))
-    )
-    refresh_gap = int(rules.PREVIEW_REFRESH.total_seconds()) * 1_000_000
-    stamp_type = "struct<stamp:bigint,at:timestamp,h:decimal(12,6),d:decimal(12,6),a:decimal(12,6)>"
-
-    def step(acc: Column, c: Column) -> Column:
-        due = acc["stamp"].isNull() | (acc["stamp"] < c["t"] - F.lit(refresh_gap))
-        return F.when(due, F.struct(
-            c["t"].alias("stamp"), c["fetched_at"].alias("at"), c["home_price"].alias("h"),
-            c["draw_price"].alias("d"), c["away_price"].alias("a"),
-        )).otherwise(acc)
-
-    # Final assembly.
-    out = (
-        base.select("id").unionByName(m.select("id")).distinct()
-        .join(base, "id", "left")
-        .join(last_feed, "id", "left")
-        .join(frozen, "id", "left")
-        .join(preview_candidates, "id", "left")
+def points_history(history: FeedHistory) -> DataFrame:
+    """``fixture_id, pick, at, points``: by how much a pick's points changed at a payload time.
+
+    ``at`` is null for fixtures that were finished in the starting store. A
+    corrected score takes back the points of the earlier one.
+    """
+    finished = _with_odds(history, spans(history)).filter(F.col("state.status") == rules.FINISHED)
+    known = F.col("frozen_at").isNull() | (F.col("frozen_at") <= F.col("start.t"))
+    odds = [F.when(known, F.col(c)) for c in ODDS_COLUMNS]
+    scored = finished.withColumn("pick", F.explode(F.lit(list(rules.OUTCOMES)))).select(
+        F.col("id").alias("fixture_id"), "pick", F.col("start.t").alias("since"), F.col("stop.t").alias("until"),
+        scoring.pick_points(F.col("pick"), F.col("state.home_score"), F.col("state.away_score"), *odds).alias("points"),
+    ).filter("points <> 0")
+    return scored.select("fixture_id", "pick", F.col("since").alias("at"), "points").unionByName(
+        scored.filter("until IS NOT NULL").select("fixture_id", "pick", F.col("until").alias("at"), (-F.col("points")).alias("points"))
     )
-    start = F.struct(
-        F.unix_micros("preview_synced_at").alias("stamp"), F.col("preview_synced_at").alias("at"),
-        F.col("preview_home_odds").alias("h"), F.col("preview_draw_odds").alias("d"),
-        F.col("preview_away_odds").alias("a"),
-    ).cast(stamp_type)
-    folded = F.aggregate(F.coalesce(F.array_sort("cands"), F.array()), start, step)
-    out = out.withColumn("pv", folded)
-    has_feed = F.col("last").isNotNull()
-    has_freeze = F.col("fz").isNotNull()
-    cols = []
-    for c in FIXTURE_COLUMNS:
-        if c == "id":
-            cols.append(F.col("id"))
-        elif c == "synced_at":
-            cols.append(F.when(has_feed, F.col("last.fetched_at")).otherwise(F.col("synced_at")).alias(c))
-        elif c in _FEED_STATE:
-            cols.append(F.when(has_feed, F.col(f"last.feed.{c}")).otherwise(F.col(c)).alias(c))
-        elif c in ("home_odds", "draw_odds", "away_odds"):
-            price = {"home_odds": "home_price", "draw_odds": "draw_price", "away_odds": "away_price"}[c]
-            cols.append(F.when(has_freeze, F.col(f"fz.{price}")).otherwise(F.col(c)).alias(c))
-        elif c == "preview_synced_at":
-            cols.append(F.col("pv.at").alias(c))
-        else:
-            key = {"preview_home_odds": "h", "preview_draw_odds": "d", "preview_away_odds": "a"}[c]
-            cols.append(F.col(f"pv.{key}").alias(c))
-    if freeze_time:
-        cols.append(F.col("fz.ord.t").alias("frozen_at"))
-    return out.select(*cols)

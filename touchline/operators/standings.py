@@ -190,6 +190,42 @@ def matchday_standings(profiles: DataFrame, predictions: DataFrame, fixtures: Da
     )
 
 
+def clock_slots(times: DataFrame) -> DataFrame:
+    """``at, slot``: the distinct times of ``times`` (column ``at``) in order, numbered from 0."""
+    clocks = times.agg(F.array_sort(F.collect_set("at")).alias("clocks"))
+    return clocks.select(F.posexplode("clocks").alias("slot", "at"))
+
+
+def standings_over_time(profiles: DataFrame, predictions: DataFrame, changes: DataFrame, times: DataFrame) -> DataFrame:
+    """``user_id, points, slot, until``: every registered player's points at several times in one plan.
+
+    ``changes``: fixture_id, pick, points and at, by how much the points of a pick
+    changed from that time on (null: from the beginning). ``times`` (column ``at``)
+    holds a season's worth at most; a player has ``points`` from slot ``slot`` to
+    before slot ``until`` of :func:`clock_slots`, and 0 where no row says otherwise.
+
+    Changes and times are small. Picks meet them by (fixture, pick) and shuffle
+    once, by player; a running sum over a player's own picks does the rest.
+    """
+    clocks = times.agg(F.array_sort(F.collect_set("at")).alias("clocks"))
+    slot = F.size(F.filter("clocks", lambda t: t < F.col("at")))
+    placed = changes.crossJoin(F.broadcast(clocks)).select("fixture_id", "pick", "points", slot.alias("slot"), F.size("clocks").alias("end"))
+    placed = placed.filter("slot < end").groupBy("fixture_id", "pick", "slot", "end").agg(F.sum("points").alias("change")).filter("change <> 0")
+    earned = predictions.select("user_id", "fixture_id", "pick").join(placed, ["fixture_id", "pick"])
+    earned = earned.join(profiles.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+    player = Window.partitionBy("user_id").orderBy("slot")
+    total = F.sum("change").over(player.rowsBetween(Window.unboundedPreceding, 0))
+    return earned.select(
+        "user_id", total.alias("points"), "slot", F.coalesce(F.lead("slot").over(player), F.col("end")).alias("until")
+    ).filter("slot < until")
+
+
+def leader_over_time(steps: DataFrame) -> DataFrame:
+    """``slot, leader``: the most points of any player in each slot; slots without points have no row."""
+    held = steps.select("points", F.explode(F.sequence("slot", F.col("until") - 1)).alias("slot"))
+    return held.groupBy("slot").agg(F.max("points").alias("leader"))
+
+
 def prize_standings(profiles: DataFrame, predictions: DataFrame, fixtures: DataFrame,
                     excluded: DataFrame | None = None, places: int = rules.PRIZE_PLACES) -> DataFrame:
     """Prize places among eligible players under the published tie-breakers.

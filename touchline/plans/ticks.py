@@ -50,7 +50,7 @@ def auto_pick_tick(profiles: DataFrame, predictions: DataFrame, fixtures: DataFr
             board = autopick.board_for_pressure(profiles, predictions, fixtures)
         pressure = autopick.leader_pressure(players, board)
     choices = autopick.choose_picks(pairs, probs, players, pressure)
-    added = autopick.auto_pick_rows(choices, as_of)
+    added = autopick.auto_pick_rows(choices, clock.at(as_of))
     new_predictions = predictions.select(*PREDICTION_COLUMNS).unionByName(added)
     report = (
         players.agg(F.count(F.lit(1)).cast("long").alias("opted_in"))

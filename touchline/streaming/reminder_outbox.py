@@ -71,11 +71,14 @@ class ReminderStream:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
+        batch = batch.persist()
         new = store.write("receipts", batch_id, batch.filter("receipt IS NOT NULL").select("receipt.*").distinct())
         known = store.history("readings", READINGS, batch_id - 1)
         readings = feeds.send_quota(batch.filter("payload IS NOT NULL").select("payload.*"))
         readings = store.write("readings", batch_id, readings.join(known, "payload_id", "left_anti").select(*READINGS.fieldNames()))
 
+        batch.unpersist()
+
         first = new.agg(F.min("sent_at").alias("t")).unionByName(readings.agg(F.min("fetched_at").alias("t"))).agg(F.min("t")).first()[0]
         due = known.unionByName(readings).filter(F.col("can_send") & (F.col("fetched_at") >= F.lit(first)))
         # Quota readings are a handful of rows: one a day.

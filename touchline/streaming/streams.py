@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from touchline.functions import clock
 from touchline.operators import fixture_history, picks, reminders, standings
+from touchline.operators.fixture_history import FeedHistory
 from touchline.plans import ticks
 from touchline.sources import feeds
 from touchline.sources.tables import PREDICTIONS as PREDICTIONS_SCHEMA
@@ -149,15 +150,19 @@ class FixtureFeedStream:
         ).agg(F.min(order).alias("o")).first()["o"]
         in_order = new_min is None or applied_max is None or tuple(new_min) > tuple(applied_max)
         if previous is not None and in_order:
-            state = fixture_history.replay_feed(previous, new_rows, new_odds, new_prices)
+            history = FeedHistory(previous, new_rows, new_odds, new_prices)
         else:
-            state = fixture_history.replay_feed(
-                self.fixtures,
-                store.history("match_rows", MATCH_ROWS, batch_id),
-                store.history("odds_payloads", ODDS_PAYLOADS, batch_id),
-                store.history("odds_prices", ODDS_PRICES, batch_id),
-            )
-        return store.write("fixtures", batch_id, state)
+            history = self.history(batch_id)
+        return store.write("fixtures", batch_id, fixture_history.replay_feed(history))
+
+    def history(self, upto: int) -> FeedHistory:
+        """Everything applied up to batch ``upto``."""
+        return FeedHistory(
+            self.fixtures,
+            self.store.history("match_rows", MATCH_ROWS, upto),
+            self.store.history("odds_payloads", ODDS_PAYLOADS, upto),
+            self.store.history("odds_prices", ODDS_PRICES, upto),
+        )
 
 
 def stream_fixture_sync(spark: SparkSession, fixtures: DataFrame, aliases: DataFrame, source: str,
