@@ -16,16 +16,17 @@ however the stream is cut into batches.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.functions import clock
-from touchline.operators import fixture_history, picks, reminders, standings
+from touchline.operators import autopick, fixture_history, picks, reminders, schedule, standings
 from touchline.operators.fixture_history import FeedHistory
-from touchline.plans import ticks
 from touchline.sources import feeds
 from touchline.sources.tables import PREDICTIONS as PREDICTIONS_SCHEMA
 from touchline.sources.tables import SCHEMAS
@@ -205,12 +206,16 @@ def stream_auto_picks(spark: SparkSession, profiles: DataFrame, predictions: Dat
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Fill automatic picks as landed payloads give fixtures their final odds; returns the final picks.
 
-    After the landed payloads are applied, a tick runs for every payload time at
-    which a fixture first became pickable, with the fixture store as it stood
-    then. So the picks follow from the feed history and not from how it was cut
-    into batches. A last tick at the newest payload's time serves players who
-    opted in since an earlier run. Ticks only append, and a pick is never
-    replaced or dated back before an earlier run.
+    After the landed payloads are applied, every fixture is decided as of the
+    payload time at which it first became pickable, under the standings of that
+    time. So the picks follow from the feed history and not from how it was cut
+    into batches. Fixtures that earlier runs decided and that are still pickable
+    are decided at the newest payload's time for players who opted in since.
+    Picks are only added: none is replaced or dated back before an earlier run.
+
+    All moments are decided in one plan, unless a fixture decided in this run
+    finishes before a later moment: its automatic picks count in the standings
+    then, so that moment starts a new plan.
     """
     store = SnapshotStore(spark, f"{run_dir}/store")
     sync = FixtureFeedStream(fixtures, aliases, store)
@@ -220,25 +225,47 @@ def stream_auto_picks(spark: SparkSession, profiles: DataFrame, predictions: Dat
     newest = store.history("payloads", PAYLOADS_SEEN, applied).filter("applies").agg(F.max("fetched_at")).first()[0]
     if newest is None:
         return base
-    feed = [
-        store.history(name, schema, applied)
-        for name, schema in (("match_rows", MATCH_ROWS), ("odds_payloads", ODDS_PAYLOADS))
-    ]
-    prices = store.history("odds_prices", ODDS_PRICES, applied)
-    since = fixture_history.pickable_since(fixtures, *feed, prices).select("since").distinct()
+    history = sync.history(applied)
     done = store.history("ticks", TICKS, max(store.committed("ticks"), default=-1)).agg(F.max("as_of")).first()[0]
-    times = {r["since"] for r in since.collect() if done is None or r["since"] > done} | {newest}
-    number = max(store.committed("auto_picks"), default=-1)
-    for as_of in sorted(times):
-        upto = [rows.filter(F.col("fetched_at") <= F.lit(as_of)) for rows in feed]
-        state = store.write("tick_fixtures", number + 1, fixture_history.replay_feed(fixtures, *upto, prices))
-        current = base.unionByName(store.history("auto_picks", PREDICTIONS_SCHEMA, number))
+    still = schedule.auto_pickable_fixtures(store.latest("fixtures", fixtures.schema), clock.to_utc(newest)).select("id", F.lit(True).alias("still"))
+    early = F.coalesce(F.col("since") <= F.lit(done), F.lit(False))
+    due = fixture_history.pickable_since(history).join(still, "id", "left").filter(~early | F.col("still")).select(
+        "id", "home_odds", "draw_odds", "away_odds", F.when(early, F.lit(newest)).otherwise(F.col("since")).alias("at")
+    )
+    number = max(store.committed("auto_picks"), default=-1) + 1
+    due = store.write("due_fixtures", number, due)
+    changes = store.write("points", number, fixture_history.points_history(history))
+    players = autopick.opted_in_profiles(profiles)
+    for start, stop in _plans(due, changes):
+        decided = due.filter(F.col("at").between(start, stop))
+        current = base.unionByName(store.history("auto_picks", PREDICTIONS_SCHEMA, number - 1))
+        steps = standings.standings_over_time(profiles, current, changes, decided)
+        pairs = autopick.missing_picks(players, decided, current)
+        choices = autopick.decide_over_time(players, pairs, decided, steps, standings.clock_slots(decided))
+        made = choices.join(decided.select(F.col("id").alias("fixture_id"), "at"), "fixture_id")
+        store.write("auto_picks", number, autopick.auto_pick_rows(made, F.col("at")))
+        store.write("ticks", number, spark.createDataFrame([(stop,)], TICKS))
         number += 1
-        store.write("auto_picks", number, ticks.auto_pick_tick(profiles, current, state, clock.to_utc(as_of)).added)
-        store.write("ticks", number, spark.createDataFrame([(as_of,)], TICKS))
+    store.write("ticks", number, spark.createDataFrame([(newest,)], TICKS))
     return base.unionByName(store.history("auto_picks", PREDICTIONS_SCHEMA, number))
 
 
+def _plans(due: DataFrame, changes: DataFrame) -> list[tuple[datetime, datetime]]:
+    """First and last moment of each plan; both inputs have a few rows for each fixture of a season at most."""
+    scored: dict[int, set[datetime]] = defaultdict(set)
+    for row in changes.join(due, changes["fixture_id"] == due["id"], "left_semi").filter("at IS NOT NULL").select("fixture_id", "at").distinct().collect():
+        scored[row["fixture_id"]].add(row["at"])
+    plans: list[tuple[datetime, datetime]] = []
+    decided: list[tuple[int, datetime]] = []
+    for fixture, at in sorted(((r["id"], r["at"]) for r in due.collect()), key=lambda r: r[1]):
+        if not plans or any(since < time <= at for f, since in decided for time in scored[f]):
+            plans.append((at, at))
+            decided = []
+        plans[-1] = (plans[-1][0], at)
+        decided.append((fixture, at))
+    return plans
+
+
 # --------------------------------------------------------------------------
 # Pick writes -> picks table
 # --------------------------------------------------------------------------
