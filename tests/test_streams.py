@@ -77,11 +77,27 @@ def test_prediction_stream_equals_replay(spark, small_dir):
     s = Store(spark, small_dir)
     winners = picks.replay_predictions(s.pick_attempts, s.fixture_versions)
     expected = spark_rows(picks.apply_predictions(s.predictions, winners, "submitted_at"))
+    refused = picks.replay_gate(s.pick_attempts.distinct(), s.fixture_versions).filter("NOT accepted").select(*streams.REJECTS.fieldNames())
     landing = _split_landing(spark, s.pick_attempts, "received_at", 4)
-    got = spark_rows(streams.stream_predictions(
-        spark, s.predictions, s.fixture_versions, landing, tempfile.mkdtemp(prefix="picks-"), max_files_per_trigger=1
-    ))
-    assert got == expected, diff(got, expected)
+    run = tempfile.mkdtemp(prefix="picks-")
+    for _ in range(2):  # the second run resumes and finds nothing new
+        got = spark_rows(streams.stream_predictions(
+            spark, s.predictions, s.fixture_versions, landing, run, max_files_per_trigger=1
+        ))
+        assert got == expected, diff(got, expected)
+        assert spark_rows(streams.refused_writes(spark, run)) == spark_rows(refused)
+
+
+def test_prediction_batch_rewrites_only_its_fixtures(spark, small_dir):
+    s = Store(spark, small_dir)
+    accepted = picks.replay_gate(s.pick_attempts.distinct(), s.fixture_versions).filter("accepted").select("seq", "fixture_id").first()
+    landing = _split_landing(spark, s.pick_attempts.filter(F.col("seq") == accepted["seq"]), "seq", 1)
+    run = tempfile.mkdtemp(prefix="picks-")
+    streams.stream_predictions(spark, s.predictions, s.fixture_versions, landing, run)
+    folders = sorted(os.listdir(os.path.join(run, "store", "picks")))
+    assert len(folders) == 2
+    written = [f for f in os.listdir(os.path.join(run, "store", "picks", folders[1])) if f.startswith("fixture_id=")]
+    assert written == [f"fixture_id={accepted['fixture_id']}"]
 
 
 def test_reminder_stream_equals_batch_log(spark, small_dir):

@@ -108,11 +108,11 @@ def apply_predictions(predictions: DataFrame, winners: DataFrame, time_col: str)
     )
 
 
-def written_rows(winners: DataFrame, time_col: str) -> DataFrame:
-    """The picks-table rows of the winning writes (what :func:`apply_predictions` puts in place)."""
+def written_rows(winners: DataFrame, time_col: str, *keep: str) -> DataFrame:
+    """The picks-table rows of the winning writes (what :func:`apply_predictions` puts in place), with columns ``keep``."""
     return winners.select(
         "user_id", "fixture_id", "pick", F.col(time_col).alias("updated_at"),
-        F.lit("manual").alias("source"), F.lit(None).cast(AUTO_REASONING).alias("auto_reasoning"),
+        F.lit("manual").alias("source"), F.lit(None).cast(AUTO_REASONING).alias("auto_reasoning"), *keep,
     )
 
 

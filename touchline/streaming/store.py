@@ -12,7 +12,8 @@ so the root can be any shared store the cluster names in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 class SnapshotStore:
@@ -58,3 +59,39 @@ class SnapshotStore:
         if not ids:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[self.path(table, i) for i in ids])
+
+
+class PartitionedTable:
+    """A table of which each batch rewrites only the partitions that it touches.
+
+    A batch adds new versions of its partitions; readers take the newest version
+    of each. Nothing is overwritten in place, so a lost or repeated batch leaves
+    the versions before it intact. Partition values are few, such as the fixtures
+    of a season.
+    """
+
+    def __init__(self, store: SnapshotStore, name: str, key: str, schema: StructType):
+        self.store = store
+        self.name = name
+        self.key = key
+        self.schema = schema
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        """Add the whole new content of every partition that occurs in ``rows``; large ones are written by many tasks."""
+        path = self.store.path(self.name, batch_id)
+        rows.hint("rebalance", self.key).write.mode("overwrite").partitionBy(self.key).parquet(path)
+        written = self.store.spark.read.schema(self.schema).parquet(path).select(self.key).distinct()
+        self.store.write(f"{self.name}_keys", batch_id, written.withColumn("batch", F.lit(batch_id).cast("long")))
+
+    def read(self, before: int, keys: list | None = None) -> DataFrame:
+        """The newest version below batch ``before`` of all partitions, or of those in ``keys``."""
+        known = self.store.history(f"{self.name}_keys", StructType([self.schema[self.key], StructField("batch", LongType())]), before - 1)
+        if keys is not None:
+            known = known.filter(F.col(self.key).isin(keys))
+        newest = known.groupBy(self.key).agg(F.max("batch").alias("batch")).collect()
+        spark = self.store.spark
+        if not newest:
+            return spark.createDataFrame([], self.schema)
+        paths = [f"{self.store.path(self.name, r['batch'])}/{self.key}={r[self.key]}" for r in newest]
+        rows = spark.read.schema(self.schema).option("basePath", f"{self.store.root}/{self.name}").parquet(*paths)
+        return rows.select(*self.schema.fieldNames())

@@ -30,7 +30,7 @@ from touchline.operators.fixture_history import FeedHistory
 from touchline.sources import feeds
 from touchline.sources.tables import PREDICTIONS as PREDICTIONS_SCHEMA
 from touchline.sources.tables import SCHEMAS
-from touchline.streaming.store import SnapshotStore
+from touchline.streaming.store import PartitionedTable, SnapshotStore
 
 MATCH_ROWS = T.StructType([
     T.StructField("payload_id", T.LongType()),
@@ -64,13 +64,17 @@ PAYLOADS_SEEN = T.StructType([
     T.StructField("applies", T.BooleanType()),
 ])
 TICKS = T.StructType([T.StructField("as_of", T.TimestampType())])
-SEQS = T.StructType([T.StructField("seq", T.LongType())])
-WINNERS = T.StructType([
+#: The picks table with the number of the write that made a pick, null for picks of the starting table.
+PICK_STATE = T.StructType([*PREDICTIONS_SCHEMA.fields, T.StructField("seq", T.LongType())])
+#: Version of the starting table; the batches of the stream follow it.
+START = 0
+REJECTS = T.StructType([
+    T.StructField("seq", T.LongType()),
     T.StructField("user_id", T.StringType()),
     T.StructField("fixture_id", T.LongType()),
     T.StructField("pick", T.StringType()),
     T.StructField("submitted_at", T.TimestampType()),
-    T.StructField("seq", T.LongType()),
+    T.StructField("reason", T.StringType()),
 ])
 DELIVERED = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -274,35 +278,39 @@ def stream_predictions(spark: SparkSession, predictions: DataFrame, fixture_vers
                        run_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream pick writes into the picks table, judged at their submission time.
 
-    Refused writes go to a rejects table (each seq once). The accepted winners
-    per (player, fixture) are merged with ``max`` of (submitted_at, seq), which
-    is idempotent and order-free, so duplicates, late arrivals and replays do
-    not change the result. Each batch writes the whole picks table merged with
-    them, for readers that take the newest version.
+    The first run lays the picks out by fixture. Each batch then rewrites the
+    fixtures that it has accepted writes for, and no others. A write replaces a
+    pick from the starting table, and an earlier write by (submitted_at, seq);
+    so repeats, late arrivals and replays do not change the result. Refused
+    writes are kept aside with their reason, see :func:`refused_writes`.
     """
     store = SnapshotStore(spark, f"{run_dir}/store")
+    table = PartitionedTable(store, "picks", "fixture_id", PICK_STATE)
+    if not store.committed("picks_keys"):
+        table.write(START, predictions.select(*PREDICTIONS_SCHEMA.fieldNames(), F.lit(None).cast("long").alias("seq")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = store.history("seqs", SEQS, batch_id - 1)
-        new = batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
-        judged = picks.replay_gate(new, fixture_versions).persist()
-        store.write("seqs", batch_id, judged.select("seq"))
-        store.write("rejects", batch_id, judged.filter(~F.col("accepted")).select(
-            "seq", "user_id", "fixture_id", "pick", "submitted_at", "reason"
-        ))
-        previous = store.latest("winners", WINNERS, before=batch_id)
-        fresh = picks.last_accepted(judged, "submitted_at").select(*WINNERS.fieldNames())
-        merged = fresh if previous is None else previous.unionByName(fresh)
-        winners = merged.groupBy("user_id", "fixture_id").agg(
-            F.max(F.struct("submitted_at", "seq", "pick")).alias("w")
-        ).select("user_id", "fixture_id", "w.pick", "w.submitted_at", "w.seq")
-        winners = store.write("winners", batch_id, winners)
-        store.write("predictions", batch_id, picks.apply_predictions(predictions, winners, "submitted_at"))
+        judged = picks.replay_gate(batch.distinct(), fixture_versions).persist()
+        store.write("rejects", batch_id, judged.filter(~F.col("accepted")).select(*REJECTS.fieldNames()))
+        winners = picks.last_accepted(judged, "submitted_at")
+        fixtures = [r["fixture_id"] for r in winners.select("fixture_id").distinct().collect()]
+        if fixtures:
+            fresh = picks.written_rows(winners, "submitted_at", "seq")
+            held = table.read(START + 1 + batch_id, fixtures)
+            order = F.struct(F.col("seq").isNotNull(), "updated_at", "seq")
+            row = F.struct(*PICK_STATE.fieldNames())
+            merged = held.unionByName(fresh).groupBy("user_id", "fixture_id").agg(F.max_by(row, order).alias("row"))
+            table.write(START + 1 + batch_id, merged.select("row.*"))
         judged.unpersist()
 
     run_available(spark, source, "pick_attempts", process, f"{run_dir}/checkpoint", max_files_per_trigger)
-    latest = store.latest("predictions", PREDICTIONS_SCHEMA)
-    return predictions if latest is None else latest
+    return table.read(max(store.committed("picks_keys")) + 1).select(*PREDICTIONS_SCHEMA.fieldNames())
+
+
+def refused_writes(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Every refused pick write of a stream's runs with its reason, each once."""
+    store = SnapshotStore(spark, f"{run_dir}/store")
+    return store.history("rejects", REJECTS, max(store.committed("rejects"), default=-1)).distinct()
 
 
 # --------------------------------------------------------------------------
