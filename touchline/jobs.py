@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from touchline import rules
 from touchline.functions import clock
 from touchline.operators import (
-    autopick, fixture_store, picks, players, quality, reminders, schedule, standings,
+    account_groups, autopick, fixture_store, picks, players, quality, reminders, schedule, standings,
 )
 from touchline.plans import ticks
 from touchline.plans.publish import publish, publish_version
@@ -283,6 +283,12 @@ def pick_write_latency(spark: SparkSession, data_dir: str, as_of: clock.AsOf | N
     return picks.write_latency(s.pick_attempts, s.fixtures)
 
 
+def pick_write_bursts(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """Per caller, the most pick writes within any 60 seconds, to review scripted accounts."""
+    s, _ = _ctx(spark, data_dir, as_of)
+    return picks.write_bursts(s.pick_attempts)
+
+
 def replay_predictions(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
     """The winning accepted write per player and fixture, judged at submission time."""
     s, _ = _ctx(spark, data_dir, as_of)
@@ -410,6 +416,12 @@ def reminder_report(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None
     return reminders.reminder_report(s.reminder_receipts)
 
 
+def reminder_conversion(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """Per matchday, how many reminded players then made a pick, and how soon."""
+    s, _ = _ctx(spark, data_dir, as_of)
+    return reminders.reminder_conversion(s.reminder_log, s.predictions, s.fixtures)
+
+
 def reminders_per_matchday(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
     """Reminders logged per matchday."""
     s, _ = _ctx(spark, data_dir, as_of)
@@ -471,6 +483,12 @@ def visible_profiles(spark: SparkSession, data_dir: str, as_of: clock.AsOf | Non
     return players.visible_profiles(s.profiles, players.earliest_profile(s.profiles))
 
 
+def duplicate_accounts(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """Groups of accounts that share an email or phone, directly or through others."""
+    s, _ = _ctx(spark, data_dir, as_of)
+    return account_groups.duplicate_accounts(s.signups, s.profiles)
+
+
 def current_ages(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
     """Every player's current age."""
     s, t = _ctx(spark, data_dir, as_of)

@@ -14,12 +14,15 @@ hammers one fixture does not become a single hot task.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline import rules
 from touchline.functions import clock
 from touchline.operators import schedule
+from touchline.operators.order_statistics import nearest_rank, values_at
 from touchline.sources.tables import AUTO_REASONING, PREDICTION_COLUMNS
 
 REASONS = ("not_owner", "closed", "bad_pick")
@@ -190,29 +193,6 @@ def typed_predictions(predictions: DataFrame) -> DataFrame:
     return predictions.select(*PREDICTION_COLUMNS)
 
 
-def _nearest_rank(latencies: DataFrame, fraction: float, name: str) -> DataFrame:
-    """Per fixture, the smallest latency that at least ``fraction`` of its writes do not exceed.
-
-    ``latencies``: fixture_id and micros. Writes are counted by whole second
-    first; only the second in which the wanted write falls is sorted, so a
-    fixture with very many writes is not sorted in one task.
-    """
-    second = F.floor(F.col("micros") / 1_000_000)
-    counted = latencies.groupBy("fixture_id", second.alias("second")).agg(F.count("*").alias("n"))
-    fixture = Window.partitionBy("fixture_id")
-    upto = F.sum("n").over(fixture.orderBy("second"))
-    wanted = F.ceil(F.sum("n").over(fixture) * F.lit(fraction).cast("decimal(3,2)"))
-    at = counted.select("fixture_id", "second", (wanted - upto + F.col("n")).alias("place"), "n").filter(
-        (F.col("place") > 0) & (F.col("place") <= F.col("n"))
-    )
-    number = F.row_number().over(fixture.orderBy("micros"))
-    return (
-        latencies.withColumn("second", second).join(at, ["fixture_id", "second"])
-        .withColumn("number", number).filter("number = place")
-        .select("fixture_id", (F.col("micros") / 1_000_000).alias(name))
-    )
-
-
 def write_latency(attempts: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Per fixture, how long pick writes take to arrive and how far past the lock they still count.
 
@@ -235,8 +215,39 @@ def write_latency(attempts: DataFrame, fixtures: DataFrame) -> DataFrame:
         known(kept).alias("in_time"),
         F.max(F.when(kept, waited)).alias("window_seconds"),
     )
-    return (
-        totals.join(_nearest_rank(writes, 0.5, "median_seconds"), "fixture_id")
-        .join(_nearest_rank(writes, 0.99, "p99_seconds"), "fixture_id")
-        .select("fixture_id", "writes", "median_seconds", "p99_seconds", "max_seconds", "after_lock", "in_time", "window_seconds")
+    ranked = values_at(writes, "fixture_id", "micros", {"median": nearest_rank("0.5"), "p99": nearest_rank("0.99")})
+    return totals.join(ranked, "fixture_id").select(
+        "fixture_id", "writes", (F.col("median") / 1_000_000).alias("median_seconds"), (F.col("p99") / 1_000_000).alias("p99_seconds"),
+        "max_seconds", "after_lock", "in_time", "window_seconds",
+    )
+
+
+#: Writes within this time of each other count as one burst.
+BURST = timedelta(seconds=60)
+#: A caller's writes are counted in slices of time, so that a busy caller is shared among tasks.
+SLICE = timedelta(minutes=10)
+
+
+def write_bursts(attempts: DataFrame) -> DataFrame:
+    """Per caller, how many picks were written, for whom, and the most within any 60 seconds.
+
+    A burst may start at any write. Each slice of time also sees the first writes
+    of the next one, so no burst is cut; writes of the same instant are counted
+    together first. Anonymous writes are left out. Nobody is judged here.
+    """
+    writes = distinct_attempts(attempts).filter("actor_id IS NOT NULL").select(
+        F.lower("actor_id").alias("actor_id"), "fixture_id", F.lower("user_id").alias("owner"), F.unix_micros("submitted_at").alias("at")
+    )
+    burst, width = (delta // timedelta(microseconds=1) for delta in (BURST, SLICE))
+    counted = writes.groupBy("actor_id", "at").agg(F.count("*").alias("n")).withColumn("slice", F.floor(F.col("at") / width))
+    early = counted.filter(F.pmod("at", F.lit(width)) < burst).withColumn("slice", F.col("slice") - 1)
+    ahead = Window.partitionBy("actor_id", "slice").orderBy("at").rangeBetween(0, burst - 1)
+    spans = counted.withColumn("starts", F.lit(True)).unionByName(early.withColumn("starts", F.lit(False)))
+    spans = spans.withColumn("writes", F.sum("n").over(ahead)).filter("starts")
+    densest = spans.groupBy("actor_id").agg(F.max(F.struct("writes", (-F.col("at")).alias("before"))).alias("burst"))
+    totals = writes.groupBy("actor_id").agg(
+        F.count("*").alias("writes"), F.count_distinct("fixture_id").alias("fixtures"), F.count_distinct("owner").alias("owners")
+    )
+    return totals.join(densest, "actor_id").select(
+        "actor_id", "writes", "fixtures", "owners", F.col("burst.writes").alias("burst_writes"), F.timestamp_micros(-F.col("burst.before")).alias("burst_start")
     )

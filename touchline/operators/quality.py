@@ -3,13 +3,15 @@
 :func:`constraint_violations` checks the declared table constraints (keys,
 value checks, foreign keys) in bulk and returns both the per-rule counts and a
 quarantine of the breaching rows. Uniqueness rules count every row whose key
-occurs more than once; foreign keys are anti-joins against the parent key set.
+occurs more than once.
 All comparisons are exact and case-sensitive.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,71 +39,79 @@ RULES = [
 ]
 
 
+# Columns that must be set; columns with a default are filled when a table is read.
+NOT_NULL = {
+    "profiles": ("id", "full_name", "phone", "age_at_signup", "created_at"),
+    "fixtures": ("id", "kickoff_utc", "home_team", "away_team", "status", "synced_at"),
+    "predictions": ("user_id", "fixture_id", "pick", "updated_at"),
+    "reminder_log": ("user_id", "matchday", "sent_at"),
+}
+
+
 @dataclass
 class Violations:
     counts: DataFrame
     quarantine: DataFrame
 
 
-def _row_key(*cols: str) -> Column:
-    return F.to_json(F.struct(*[F.col(c) for c in cols]))
-
+def _breaches(rows: DataFrame, table: str, key: tuple[str, ...], checks: dict[str, Column]) -> DataFrame:
+    """One row for each row of ``rows`` and rule that it breaks, in a single pass.
 
-def _breaches(df: DataFrame, table: str, checks: dict[str, Column], key: tuple[str, ...]) -> DataFrame:
-    """Rows failing any value check, one row per (row, failed rule), in a single pass over ``df``."""
-    failed = F.filter(
-        F.array(*[F.when(cond, F.lit(rule)) for rule, cond in checks.items()]), lambda r: r.isNotNull()
-    )
-    return df.select(_row_key(*key).alias("row_key"), F.explode(failed).alias("rule")).select(
+    ``checks``: whether a row breaks a rule; null counts as unbroken. Columns that must be set are checked too.
+    """
+    checks = checks | {f"{column}_not_null": F.col(column).isNull() for column in NOT_NULL[table]}
+    failed = F.array_compact(F.array(*[F.when(broken, F.lit(rule)) for rule, broken in checks.items()]))
+    return rows.select(F.to_json(F.struct(*key)).alias("row_key"), F.explode(failed).alias("rule")).select(
         F.lit(table).alias("table_name"), "rule", "row_key"
     )
 
 
-def _duplicates(df: DataFrame, table: str, rule: str, key: tuple[str, ...], row: tuple[str, ...]) -> DataFrame:
-    """Rows whose key occurs more than once, found with a grouped count joined back."""
-    repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") > 1).drop("_k")
-    return df.join(repeated, list(key), "left_semi").select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), _row_key(*row).alias("row_key")
-    )
-
-
-def _orphans(df: DataFrame, table: str, rule: str, fk: str, parent: DataFrame, pk: str,
-             row: tuple[str, ...]) -> DataFrame:
-    keys = parent.select(F.col(pk).alias(fk)).distinct()
-    return df.join(keys, fk, "left_anti").select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), _row_key(*row).alias("row_key")
-    )
+def _repeated(*key: str) -> Column:
+    """Whether a row's key occurs more than once; a key with nulls equals no other."""
+    complete = reduce(and_, (F.col(c).isNotNull() for c in key))
+    # Rows without a complete key are spread out instead of meeting in one task.
+    apart = F.when(~complete, F.monotonically_increasing_id())
+    return complete & (F.count("*").over(Window.partitionBy(*key, apart)) > 1)
 
 
 def constraint_violations(profiles: DataFrame, signups: DataFrame, fixtures: DataFrame,
                           predictions: DataFrame, reminder_log: DataFrame) -> Violations:
-    """Count and quarantine rows that break each declared constraint (0 allowed)."""
-    prof_row = ("id", "phone")
-    pred_row = ("user_id", "fixture_id")
-    log_row = ("user_id", "matchday")
+    """Count and quarantine rows that break each declared constraint (0 allowed).
+
+    Every table is read once. Parents are looked up and repeated keys counted on
+    the way, so picks are shuffled by player only; the few fixtures are broadcast
+    while they are small. The quarantine also lists values missing from columns
+    that must be set, as rules named ``<column>_not_null``.
+    """
+    accounts = signups.select(F.col("id").alias("user_id"), F.lit(True).alias("_account")).distinct()
+    played = fixtures.select(F.col("id").alias("fixture_id"), F.lit(True).alias("_fixture")).distinct()
+    no_account = F.col("_account").isNull()
+
+    players = profiles.join(accounts.withColumnRenamed("user_id", "id"), "id", "left")
+    players = players.withColumns({"_id": _repeated("id"), "_phone": _repeated("phone")})
+    picks = predictions.drop("auto_reasoning").join(played, "fixture_id", "left").join(accounts, "user_id", "left")
+    picks = picks.withColumn("_key", _repeated("user_id", "fixture_id"))
+    reminders = reminder_log.join(accounts, "user_id", "left").withColumn("_key", _repeated("user_id", "matchday"))
     parts = [
-        _duplicates(profiles, "profiles", "id_unique", ("id",), prof_row),
-        _duplicates(profiles, "profiles", "phone_unique", ("phone",), prof_row),
-        _breaches(profiles, "profiles", {
+        _breaches(players, "profiles", ("id", "phone"), {
+            "id_unique": F.col("_id"),
+            "phone_unique": F.col("_phone"),
             "phone_format": ~F.coalesce(F.col("phone").rlike(PHONE_PATTERN), F.lit(False)),
             "age_range": ~F.coalesce((F.col("age_at_signup") >= 18) & (F.col("age_at_signup") < 120), F.lit(False)),
-            "tier_known": F.col("risk_tier").isNotNull() & ~F.col("risk_tier").isin(*rules.TIER_WEIGHTS),
-        }, prof_row),
-        _orphans(profiles, "profiles", "user_exists", "id", signups, "id", prof_row),
-        _duplicates(fixtures, "fixtures", "id_unique", ("id",), ("id",)),
-        _duplicates(predictions, "predictions", "key_unique", ("user_id", "fixture_id"), pred_row),
-        _breaches(predictions, "predictions", {
+            "tier_known": ~F.col("risk_tier").isin(*rules.TIER_WEIGHTS),
+            "user_exists": no_account,
+        }),
+        _breaches(fixtures.withColumn("_id", _repeated("id")), "fixtures", ("id",), {"id_unique": F.col("_id")}),
+        _breaches(picks, "predictions", ("user_id", "fixture_id"), {
+            "key_unique": F.col("_key"),
             "pick_known": ~F.coalesce(F.col("pick").isin(*rules.OUTCOMES), F.lit(False)),
             "source_known": ~F.coalesce(F.col("source").isin("manual", "auto"), F.lit(False)),
-        }, pred_row),
-        _orphans(predictions, "predictions", "user_exists", "user_id", signups, "id", pred_row),
-        _orphans(predictions, "predictions", "fixture_exists", "fixture_id", fixtures, "id", pred_row),
-        _duplicates(reminder_log, "reminder_log", "key_unique", ("user_id", "matchday"), log_row),
-        _orphans(reminder_log, "reminder_log", "user_exists", "user_id", signups, "id", log_row),
+            "user_exists": no_account,
+            "fixture_exists": F.col("_fixture").isNull(),
+        }),
+        _breaches(reminders, "reminder_log", ("user_id", "matchday"), {"key_unique": F.col("_key"), "user_exists": no_account}),
     ]
-    quarantine = parts[0]
-    for p in parts[1:]:
-        quarantine = quarantine.unionByName(p)
+    quarantine = reduce(DataFrame.unionByName, parts)
     spark = profiles.sparkSession
     rule_list = spark.createDataFrame(RULES, "table_name string, rule string")
     found = quarantine.groupBy("table_name", "rule").agg(F.count(F.lit(1)).cast("long").alias("violations"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from touchline import rules
 from touchline.functions import clock
+from touchline.operators.order_statistics import MIDDLE, values_at
 
 
 def owed_players(profiles: DataFrame, signups: DataFrame, predictions: DataFrame, fixtures: DataFrame,
@@ -151,3 +152,24 @@ def reminder_report(receipts: DataFrame, failures_shown: int = 5) -> DataFrame:
 def reminders_per_matchday(log: DataFrame) -> DataFrame:
     """Number of reminders logged per matchday."""
     return log.groupBy("matchday").agg(F.count(F.lit(1)).cast("long").alias("reminders"))
+
+
+def reminder_conversion(log: DataFrame, predictions: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Per matchday, how many reminded players then picked by hand, how often, and how soon.
+
+    Only picks written after the reminder count, on fixtures of that matchday as
+    it is now. ``median_hours`` is the exact median of the time to each returned
+    player's first such pick, null if nobody returned.
+    """
+    days = fixtures.filter("matchday IS NOT NULL").select(F.col("id").alias("fixture_id"), "matchday")
+    written = predictions.filter("source = 'manual'").select("user_id", "fixture_id", "updated_at").join(days, "fixture_id")
+    later = written.join(log.select("user_id", "matchday", "sent_at"), ["user_id", "matchday"]).filter("updated_at > sent_at")
+    returned = later.groupBy("user_id", "matchday").agg(
+        F.count("*").alias("picks"), F.min(F.unix_micros("updated_at") - F.unix_micros("sent_at")).alias("micros")
+    )
+    totals = returned.groupBy("matchday").agg(F.count("*").alias("returned"), F.sum("picks").alias("picks"))
+    reminded = log.groupBy("matchday").agg(F.count("*").alias("reminded"))
+    hours = (F.col("lower") + F.col("upper")) / 2 / 3_600_000_000
+    return reminded.join(totals, "matchday", "left").join(values_at(returned, "matchday", "micros", MIDDLE), "matchday", "left").select(
+        "matchday", "reminded", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("returned", "picks")), hours.alias("median_hours")
+    )
