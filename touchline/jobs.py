@@ -20,11 +20,12 @@ from touchline.operators import (
     account_groups, autopick, fixture_store, picks, players, quality, reminders, schedule, standings,
 )
 from touchline.plans import ticks
+from touchline.plans.catch_up import catch_up
 from touchline.plans.publish import publish, publish_version
 from touchline.plans.sync import fixture_sync_tick as _sync_tick
 from touchline.session import accept_repeated_json_keys, new_run_dir
 from touchline.sources import feeds
-from touchline.sources.tables import Store
+from touchline.sources.tables import VERSIONS, Store
 from touchline.streaming import streams
 from touchline.streaming.reminder_outbox import ReminderTables
 from touchline.streaming.reminder_outbox import stream_reminder_outbox as reminder_outbox_stream
@@ -596,6 +597,21 @@ def stream_reminder_outbox(spark: SparkSession, data_dir: str, as_of: clock.AsOf
     return outbox.select("user_id", "payload_id", "matchday", "recipient", "greeting_name")
 
 
+def contest_catch_up(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """The picks after everything received since the export is applied; writes profiles, fixtures, picks and refusals.
+
+    With ``touchline.versions`` set, the next run goes on from there and applies new input only.
+    """
+    s, t = _ctx(spark, data_dir, as_of)
+    versions = spark.conf.get(VERSIONS, None)
+    folder = f"{versions.rstrip('/')}/catch-up" if versions else new_run_dir(spark, "catch-up")
+    found = catch_up(s, lambda table: _landed(data_dir, table), folder, t)
+    publish_version(found.profiles, "profiles")
+    publish_version(found.fixtures, "fixtures")
+    publish(found.refused, "refused_input")
+    return publish_version(found.predictions, "predictions")
+
+
 # --------------------------------------------------------------------------
 # SQL access
 # --------------------------------------------------------------------------
