@@ -9,22 +9,33 @@ inside Catalyst and whole-stage code generation):
 * ``phone_is_taken(phone)``: whether a registered player holds the phone exactly.
 * ``sync_age_seconds()``: data age of the fixture store (999999 when empty).
 * ``get_leaderboard()``: the board as a table function.
-* ``match_outcome``, ``price_points`` and ``flat_points``: the parts of ``score``.
 * ``reminder_candidates(matchday, most)``: players to remind for a matchday, the
   longest registered first, up to ``most``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline import rules
-from touchline.functions import clock
+from touchline.functions import clock, scoring
 from touchline.operators import standings
 
+# What the points of a pick depend on.
+_PICK = {
+    "pick": "STRING", "home_score": "INT", "away_score": "INT",
+    "home_odds": "DECIMAL(12,6)", "draw_odds": "DECIMAL(12,6)", "away_odds": "DECIMAL(12,6)",
+}
 _PRE_MATCH = ", ".join(f"'{s}'" for s in rules.PRE_MATCH)
 
 
+def _as_sql(spark: SparkSession, value: Column, parameters: str) -> str:
+    """The SQL text of a column expression over ``parameters``, so that a rule is defined once for both."""
+    typed = spark.createDataFrame([], parameters).select(value)
+    return typed._jdf.queryExecution().analyzed().expressions().head().child().sql()
+
+
 def register_sql(spark: SparkSession, profiles: DataFrame, fixtures: DataFrame, predictions: DataFrame,
                  reminder_log: DataFrame, users: DataFrame, as_of: clock.AsOf) -> None:
     """Register views and SQL functions over the given tables, evaluated at ``as_of``."""
@@ -37,25 +48,10 @@ def register_sql(spark: SparkSession, profiles: DataFrame, fixtures: DataFrame,
         df.createOrReplaceTempView(name)
     lock_micros = clock.epoch_micros(clock.to_utc(as_of) + rules.PICK_LOCK)
     now_micros = clock.epoch_micros(as_of)
+    pick = ", ".join(f"{name} {kind}" for name, kind in _PICK.items())
     statements = [
-        """CREATE OR REPLACE TEMPORARY FUNCTION match_outcome(home_score INT, away_score INT)
-            RETURNS STRING
-            RETURN CASE sign(home_score - away_score) WHEN 1 THEN 'H' WHEN 0 THEN 'D' WHEN -1 THEN 'A' END""",
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION price_points(price DECIMAL(12,6))
-            RETURNS INT
-            RETURN CAST(greatest(least(round(price * {rules.POINTS_MULTIPLIER}, 0), {rules.POINTS_CEILING}),
-                                 {rules.POINTS_FLOOR}) + 0 * price AS INT)""",
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION flat_points(outcome STRING)
-            RETURNS INT
-            RETURN element_at(map('H', {rules.FLAT_WIN_POINTS}, 'D', {rules.FLAT_DRAW_POINTS},
-                                  'A', {rules.FLAT_WIN_POINTS}), outcome)""",
-        """CREATE OR REPLACE TEMPORARY FUNCTION score(
-                pick STRING, home_score INT, away_score INT,
-                home_odds DECIMAL(12,6), draw_odds DECIMAL(12,6), away_odds DECIMAL(12,6))
-            RETURNS INT
-            RETURN if(pick = match_outcome(home_score, away_score),
-                      coalesce(price_points(map('H', home_odds, 'D', draw_odds, 'A', away_odds)[pick]),
-                               flat_points(pick)), 0)""",
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION score({pick}) RETURNS INT
+            RETURN {_as_sql(spark, scoring.pick_points(*map(F.col, _PICK)), pick)}""",
         f"""CREATE OR REPLACE TEMPORARY FUNCTION fixture_is_open(fixture_id BIGINT)
             RETURNS BOOLEAN
             RETURN EXISTS (SELECT 1 FROM fixtures f WHERE f.id = fixture_id AND f.status IN ({_PRE_MATCH})
