@@ -22,6 +22,8 @@ KNOWN = "abcdefghijklmnopqrstuvwxyz0./:?=&%_#-"
 CHARACTERS = len(KNOWN) + 3
 #: Weight of the shorter context's estimate, in observations.
 SMOOTHING = 2.0
+#: One in so many ruled URLs is kept from the counts, to set the border between both kinds.
+CALIBRATING = 5
 
 
 def host(url: Column) -> Column:
@@ -67,7 +69,9 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id"
 
     Returns id, host, path, rule, verdict and score (positive: more like accepted
     URLs). The border lies between both kinds' mean scores, nearer to the kind
-    that scatters less. If rules accept no URL, or block none, there is nothing
+    that scatters less. It is set on a fifth of the ruled URLs, which teach the
+    models nothing: those that taught them look more typical than new ones do.
+    A kind without such URLs goes by all it has. If rules accept no URL, or block none, there is nothing
     to compare with and other URLs are allowed. A null URL counts as empty.
     Repeated rows are judged alike.
     """
@@ -77,18 +81,22 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id"
     judged = judged.withColumn("rule", matching_rule(rules))
     by_rule = F.coalesce(*(F.when(F.col("rule") == rule, verdict) for rule, verdict in rules.items()), F.lit(None).cast("string"))
     judged = judged.withColumn("ruled", by_rule).withColumn("row", F.monotonically_increasing_id())
-    spelled = judged.select("id", "host", "path", "rule", "ruled", "row", F.explode(_runs(F.col("url"))).alias("run"))
+    judged = judged.withColumn("apart", F.pmod(F.xxhash64("url"), F.lit(CALIBRATING)) == 0)
+    spelled = judged.select("id", "host", "path", "rule", "ruled", "apart", "row", F.explode(_runs(F.col("url"))).alias("run"))
 
-    is_ = lambda verdict: F.coalesce((F.col("ruled") == verdict).cast("long"), F.lit(0))
+    is_ = lambda verdict: F.coalesce(((F.col("ruled") == verdict) & ~F.col("apart")).cast("long"), F.lit(0))
     runs = publish(spelled.groupBy("run").agg(F.sum(is_(ALLOW)).alias("good"), F.sum(is_(BLOCK)).alias("bad")), "url-runs")
     totals = runs.agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
     model = runs.join(F.broadcast(totals)).select(
         "run", (_log_chance("good", "all_good") - _log_chance("bad", "all_bad")).alias("leaning")
     )
     scored = spelled.join(F.broadcast(publish(model, "url-model")), "run")
-    scored = publish(scored.groupBy("row", "id", "host", "path", "rule", "ruled").agg(F.avg("leaning").alias("score")), "url-scores")
+    scored = publish(scored.groupBy("row", "id", "host", "path", "rule", "ruled", "apart").agg(F.avg("leaning").alias("score")), "url-scores")
+
+    def of(function, verdict: str) -> Column:
+        kind = F.col("ruled") == verdict
+        return F.coalesce(function(F.when(kind & F.col("apart"), F.col("score"))), function(F.when(kind, F.col("score"))))
 
-    of = lambda function, verdict: function(F.when(F.col("ruled") == verdict, F.col("score")))
     near = {v: (of(F.avg, v), of(F.stddev_pop, v) + 1e-9) for v in (ALLOW, BLOCK)}
     (good, good_spread), (bad, bad_spread) = near[ALLOW], near[BLOCK]
     border = scored.agg(((good * bad_spread + bad * good_spread) / (good_spread + bad_spread)).alias("border"))
