@@ -100,16 +100,16 @@ def linked(prints: DataFrame, max_bits: int) -> DataFrame:
     """
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, seen = np.empty((0, 2), np.int64), set()
+        kept = np.empty((0, 2), np.int64)
         for batch in batches:
             rows = np.concatenate([kept, np.column_stack([c.to_numpy() for c in batch.columns])])
             starts = np.flatnonzero(np.r_[True, rows[1:, 0] != rows[:-1, 0]])
-            yield _links(rows[: starts[-1]], starts, seen)
+            yield _links(rows[: starts[-1]], starts)
             kept = rows[starts[-1] :]  # its variant may go on in the next batch
         if len(kept):
-            yield _links(kept, np.array([0, len(kept)]), seen)
+            yield _links(kept, np.array([0, len(kept)]))
 
-    def _links(rows: np.ndarray, starts: np.ndarray, seen: set) -> pa.RecordBatch:
+    def _links(rows: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
         sizes = np.diff(starts)
         first = starts[:-1][sizes == 2]
         a, b = rows[first, 1], rows[first + 1, 1]
@@ -117,13 +117,13 @@ def linked(prints: DataFrame, max_bits: int) -> DataFrame:
         new = set(zip(a[near].tolist(), b[near].tolist(), strict=True))
         for k in np.flatnonzero(sizes > 2):
             new.update(_trees(rows[starts[k] : starts[k + 1], 1], max_bits))
-        new -= seen
-        seen |= new
         return pa.RecordBatch.from_arrays(
             [pa.array([x[k] for x in new], pa.int64()) for k in (0, 1)], ["a", "b"]
         )
 
-    met = prints.repartition("fingerprint").select(F.explode(variants(F.col("fingerprint"), max_bits)).alias("variant"), "fingerprint")
+    # Each fingerprint grows to many variants, so a table that looks small is dealt out to all tasks first.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = prints.repartition(tasks, "fingerprint").select(F.explode(variants(F.col("fingerprint"), max_bits)).alias("variant"), "fingerprint")
     return met.repartition("variant").sortWithinPartitions("variant", "fingerprint").mapInArrow(verified, "a long, b long").distinct()
 
 
