@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from touchline.plans.publish import publish
 
 Path = tuple[str, ...]
-#: A Chinese or Japanese character, a run of other letters, marks and digits, or any other visible character.
-TOKEN = r"[\u3040-\u30FF\u3400-\u9FFF]|[\p{L}\p{M}\p{N}&&[^\u3040-\u30FF\u3400-\u9FFF]]++|[^\p{Z}\p{C}\p{L}\p{M}\p{N}]"
+#: A run of letters, marks and digits, a single Chinese or Japanese character, or any other visible character.
+TOKEN = (
+    r"(?:[A-Za-z0-9]++|[\p{L}\p{M}\p{N}&&[^぀-ヿ㐀-鿿]])++"
+    r"|[぀-ヿ㐀-鿿]|[^\p{Z}\p{C}\p{L}\p{M}\p{N}]"
+)
 #: Parts in which a leaf's order is cut; only the part in which its tokens run out is sorted.
 PARTS = 4096
 
