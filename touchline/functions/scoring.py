@@ -39,12 +39,16 @@ def picked_price(pick: Column, home: Column, draw: Column, away: Column) -> Colu
     return F.when(pick == "H", home).when(pick == "D", draw).when(pick == "A", away)
 
 
+def winning_points(pick: Column, home: Column, draw: Column, away: Column) -> Column:
+    """Points that a pick of H, D or A earns if it comes true, by its final price or without one."""
+    return F.coalesce(price_points(picked_price(pick, home, draw, away)), flat_points(pick))
+
+
 def pick_points(pick: Column, home_score: Column, away_score: Column,
                 home_odds: Column, draw_odds: Column, away_odds: Column) -> Column:
     """Points one pick earns on a finished fixture (0 for a miss or a missing score)."""
     result = outcome(home_score, away_score)
-    price = picked_price(pick, home_odds, draw_odds, away_odds)
-    earned = F.coalesce(price_points(price), flat_points(pick))
+    earned = winning_points(pick, home_odds, draw_odds, away_odds)
     scored = pick.isNotNull() & home_score.isNotNull() & away_score.isNotNull() & (pick == result)
     return F.when(scored, earned).otherwise(F.lit(0)).cast("int")
 

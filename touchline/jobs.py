@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from touchline import rules
 from touchline.functions import clock
 from touchline.operators import (
-    account_groups, autopick, fixture_store, picks, players, quality, reminders, schedule, standings,
+    account_groups, autopick, fair_play, fixture_history, fixture_store, picks, players, quality, reminders, schedule,
+    standings,
 )
 from touchline.plans import ticks
 from touchline.plans.catch_up import catch_up
@@ -100,6 +101,18 @@ def prize_standings(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None
     return standings.prize_standings(s.profiles, s.predictions, s.fixtures)
 
 
+def season_outlook(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """What each player can still reach by the season's end."""
+    s, t = _ctx(spark, data_dir, as_of)
+    return standings.season_outlook(s.profiles, s.predictions, s.fixtures, t)
+
+
+def prize_review(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """Everyone eligible for a prize in order, with the evidence to review before prizes are final."""
+    s, _ = _ctx(spark, data_dir, as_of)
+    return fair_play.prize_review(s.profiles, s.predictions, s.fixtures, s.fixture_versions, s.signups, s.pick_attempts)
+
+
 def points_on_offer(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
     """Points a correct pick would earn per fixture and outcome, with estimates marked."""
     s, _ = _ctx(spark, data_dir, as_of)
@@ -162,6 +175,12 @@ def parse_match_feed(spark: SparkSession, data_dir: str, as_of: clock.AsOf | Non
     return feeds.parse_match_feed(feeds.require_matches(s.feed_payloads), t)
 
 
+def fixture_timeline(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """Every fixture's history of kickoff, status and score, from all landed match payloads."""
+    s, _ = _ctx(spark, data_dir, as_of)
+    return fixture_history.fixture_timeline(feeds.match_rows(feeds.distinct_payloads(s.feed_payloads, "matches", ok_only=True)))
+
+
 def parse_odds_feed(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
     """Prices per canonical team pair from the newest odds payload."""
     s, _ = _ctx(spark, data_dir, as_of)
@@ -290,6 +309,18 @@ def pick_write_bursts(spark: SparkSession, data_dir: str, as_of: clock.AsOf | No
     return picks.write_bursts(s.pick_attempts)
 
 
+def pick_lock_audit(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """Stored picks that were written when their fixture was closed."""
+    s, _ = _ctx(spark, data_dir, as_of)
+    return fair_play.pick_lock_audit(s.predictions, s.fixtures, s.fixture_versions)
+
+
+def matching_pick_sheets(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
+    """Pairs of players whose own picks agree on every fixture of a matchday."""
+    s, _ = _ctx(spark, data_dir, as_of)
+    return fair_play.matching_pick_sheets(s.predictions, s.fixtures)
+
+
 def replay_predictions(spark: SparkSession, data_dir: str, as_of: clock.AsOf | None = None) -> DataFrame:
     """The winning accepted write per player and fixture, judged at submission time."""
     s, _ = _ctx(spark, data_dir, as_of)

@@ -172,3 +172,23 @@ def points_history(history: FeedHistory) -> DataFrame:
     return scored.select("fixture_id", "pick", F.col("since").alias("at"), "points").unionByName(
         scored.filter("until IS NOT NULL").select("fixture_id", "pick", F.col("until").alias("at"), (-F.col("points")).alias("points"))
     )
+
+
+def fixture_timeline(match_rows: DataFrame) -> DataFrame:
+    """Every fixture's history of kickoff, status and score, one row per unbroken run of equal states.
+
+    ``match_rows``: the fixtures of every match payload, with ``payload_id`` and
+    ``fetched_at``. A run begins with the payload that first told the state and ends
+    where the next one begins; payloads without the fixture play no part.
+    ``corrected`` marks a changed score of a fixture that was finished already.
+    """
+    score, columns = ["home_score", "away_score"], ["kickoff_utc", "status", "home_score", "away_score"]
+    fixture = Window.partitionBy("id").orderBy("fetched_at", "payload_id")
+    told = match_rows.select("id", "payload_id", "fetched_at", F.struct(*columns).alias("state"))
+    runs = told.withColumn("before", F.lag("state").over(fixture)).filter(~F.col("state").eqNullSafe(F.col("before")))
+    finished = F.col("state.status").eqNullSafe(rules.FINISHED) & F.col("before.status").eqNullSafe(rules.FINISHED)
+    rescored = ~F.struct(*(f"state.{c}" for c in score)).eqNullSafe(F.struct(*(f"before.{c}" for c in score)))
+    return runs.select(
+        F.col("id").alias("fixture_id"), "payload_id", F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(fixture).alias("valid_to"), "state.*", (finished & rescored).alias("corrected"),
+    )

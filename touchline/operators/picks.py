@@ -132,28 +132,30 @@ def version_ranges(fixture_versions: DataFrame) -> DataFrame:
     )
 
 
-def replay_gate(attempts: DataFrame, fixture_versions: DataFrame) -> DataFrame:
-    """Judge every write against the fixture as it stood at its ``submitted_at``.
+def with_version(rows: DataFrame, at: str, fixture_versions: DataFrame) -> DataFrame:
+    """``rows`` with ``kickoff_utc`` and ``status`` of their fixture as it stood at the time in column ``at``.
 
-    An as-of join: each write is matched to the version whose range holds its
-    submission time (equi-join on fixture id plus a range predicate; the history
-    is a per-fixture dimension that Catalyst broadcasts while it is small). Postponing closes a fixture and re-dating reopens it;
-    a write with no version at that time is closed. Arrival time plays no part.
+    Both are null before the fixture's first version. An as-of join: an equi-join on
+    fixture id plus a range predicate. The history is a per-fixture dimension that
+    Catalyst broadcasts while it is small.
     """
     ranges = version_ranges(fixture_versions)
-    a = attempts
-    t = a["submitted_at"]
-    cond = (
-        (a["fixture_id"] == ranges["fixture_id"])
-        & (ranges["valid_from"] <= t)
-        & (ranges["valid_to"].isNull() | (t < ranges["valid_to"]))
-    )
-    judged = a.join(ranges, cond, "left").select(
-        a["seq"], a["actor_id"], a["user_id"], a["fixture_id"], a["pick"], a["submitted_at"],
-        a["received_at"],
-        (ranges["status"].isin(*rules.PRE_MATCH)
-         & (ranges["kickoff_utc"] - F.lit(rules.PICK_LOCK) > t)).alias("_open"),
+    holds = (
+        (rows["fixture_id"] == ranges["fixture_id"])
+        & (ranges["valid_from"] <= rows[at])
+        & (ranges["valid_to"].isNull() | (rows[at] < ranges["valid_to"]))
     )
+    return rows.join(ranges, holds, "left").select(*(rows[c] for c in rows.columns), ranges["kickoff_utc"], ranges["status"])
+
+
+def replay_gate(attempts: DataFrame, fixture_versions: DataFrame) -> DataFrame:
+    """Judge every write against the fixture as it stood at its ``submitted_at``.
+
+    Postponing closes a fixture and re-dating reopens it; a write with no version
+    at that time is closed. Arrival time plays no part.
+    """
+    open_ = F.col("status").isin(*rules.PRE_MATCH) & (F.col("kickoff_utc") - F.lit(rules.PICK_LOCK) > F.col("submitted_at"))
+    judged = with_version(attempts, "submitted_at", fixture_versions).withColumn("_open", open_)
     reason = refusal_reason(F.col("_open"))
     return judged.select(
         "seq", F.lower("user_id").alias("user_id"), "fixture_id", "pick",

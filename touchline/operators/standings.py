@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline import rules
-from touchline.functions import scoring
+from touchline.functions import clock, scoring
+from touchline.operators.schedule import is_open
 
 
 def finished_fixtures(fixtures: DataFrame) -> DataFrame:
@@ -226,6 +227,23 @@ def leader_over_time(steps: DataFrame) -> DataFrame:
     return held.groupBy("slot").agg(F.max("points").alias("leader"))
 
 
+def prize_candidates(profiles: DataFrame, predictions: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Every player eligible for a prize, with the values that decide the order of prizes."""
+    totals = totals_by_user(scored_picks(predictions, fixtures))
+    return (
+        profiles.select(F.col("id").alias("user_id"), "full_name", "created_at")
+        .join(totals, "user_id", "left")
+        .select(
+            "user_id", "full_name", "created_at",
+            F.coalesce("points", F.lit(0)).cast("long").alias("points"),
+            F.coalesce("correct_draws", F.lit(0)).cast("long").alias("correct_draws"),
+            F.coalesce("matches_predicted", F.lit(0)).cast("long").alias("matches_predicted"),
+        )
+        .crossJoin(F.broadcast(completed_count(fixtures)))
+        .filter(scoring.is_eligible(F.col("matches_predicted"), F.col("matches_completed")))
+    )
+
+
 def prize_standings(profiles: DataFrame, predictions: DataFrame, fixtures: DataFrame,
                     excluded: DataFrame | None = None, places: int = rules.PRIZE_PLACES) -> DataFrame:
     """Prize places among eligible players under the published tie-breakers.
@@ -240,21 +258,7 @@ def prize_standings(profiles: DataFrame, predictions: DataFrame, fixtures: DataF
     everyone not behind it is in the prizes, and ranks are computed over the
     at most ``places`` distinct key tuples that remain.
     """
-    scored = scored_picks(predictions, fixtures)
-    totals = totals_by_user(scored)
-    n_done = completed_count(fixtures)
-    candidates = (
-        profiles.select(F.col("id").alias("user_id"), "full_name", "created_at")
-        .join(totals, "user_id", "left")
-        .select(
-            "user_id", "full_name", "created_at",
-            F.coalesce("points", F.lit(0)).cast("long").alias("points"),
-            F.coalesce("correct_draws", F.lit(0)).cast("long").alias("correct_draws"),
-            F.coalesce("matches_predicted", F.lit(0)).cast("long").alias("matches_predicted"),
-        )
-        .crossJoin(F.broadcast(n_done))
-        .filter(scoring.is_eligible(F.col("matches_predicted"), F.col("matches_completed")))
-    )
+    candidates = prize_candidates(profiles, predictions, fixtures)
     if excluded is not None:
         candidates = candidates.join(excluded.select("user_id"), "user_id", "left_anti")
     # Ascending order key: greater is further behind.
@@ -277,3 +281,50 @@ def prize_standings(profiles: DataFrame, predictions: DataFrame, fixtures: DataF
         "user_id", "full_name", "points", "correct_draws", "matches_predicted", "created_at",
         "prize_rank", "tied",
     )
+
+
+def season_outlook(profiles: DataFrame, predictions: DataFrame, fixtures: DataFrame, as_of: clock.AsOf) -> DataFrame:
+    """What each player can still reach: most points, best rank and the picks missing for a prize.
+
+    The season is the finished fixtures and those to come. A player may still pick
+    the best outcome of every open fixture; on closed ones their stored pick may come
+    true. While odds may still freeze, an outcome is worth the most that a pick can
+    earn. ``best_rank`` counts the players who already have more than that.
+
+    Picks meet the season's fixtures once and shuffle once, by player. Ranks come from
+    a histogram of points, as in :func:`rank_by`.
+    """
+    odds = [F.col(c) for c in ("home_odds", "draw_odds", "away_odds")]
+    may_freeze = F.col("home_odds").isNull() & (F.col("kickoff_utc") > clock.at(as_of))
+    worth = lambda pick: F.when(may_freeze, rules.POINTS_CEILING).otherwise(scoring.winning_points(pick, *odds))
+    season = fixtures.filter(F.col("status").isin(*rules.PRE_MATCH, *rules.LIVE, rules.FINISHED)).withColumn("open", is_open(as_of))
+    best = F.greatest(*(worth(F.lit(outcome)) for outcome in rules.OUTCOMES))
+    offer = season.agg(
+        F.count("*").alias("fixtures"), F.count_if("open").alias("open"), F.coalesce(F.sum(F.when(F.col("open"), best)), F.lit(0)).alias("open_points")
+    )
+    finished = F.col("status") == rules.FINISHED
+    earned = F.when(finished, scoring.pick_points(F.col("pick"), F.col("home_score"), F.col("away_score"), *odds))
+    pending = F.when(~finished & ~F.col("open") & F.col("pick").isin(*rules.OUTCOMES), worth(F.col("pick")))
+    made = predictions.select("user_id", "fixture_id", "pick").join(season.withColumnRenamed("id", "fixture_id"), "fixture_id").groupBy("user_id").agg(
+        F.sum(earned).alias("points"), F.sum(pending).alias("pending"), F.count("*").alias("picks_made"), F.count_if("open").alias("open_made")
+    )
+    number = lambda column: F.coalesce(column, F.lit(0)).cast("long")
+    missing = F.lit(rules.ELIGIBLE_NUMERATOR) * F.col("fixtures") - F.lit(rules.ELIGIBLE_DENOMINATOR) * number("picks_made")
+    players = profiles.select(F.col("id").alias("user_id")).join(made, "user_id", "left").crossJoin(F.broadcast(offer)).select(
+        "user_id",
+        number("points").alias("points"),
+        (number("points") + number("pending") + F.col("open_points")).alias("max_points"),
+        number("picks_made").alias("picks_made"),
+        (F.col("open") - number("open_made")).alias("open_left"),
+        F.greatest(F.ceil(missing / rules.ELIGIBLE_DENOMINATOR), F.lit(0)).cast("long").alias("picks_needed"),
+    )
+    held = players.groupBy(F.col("points").alias("max_points")).agg(F.count("*").alias("n"))
+    reachable = players.select("max_points", F.lit(0).alias("n")).distinct()
+    more = Window.orderBy(F.desc("max_points")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = held.unionByName(reachable).groupBy("max_points").agg(F.sum("n").alias("n")).select(
+        "max_points", (F.coalesce(F.sum("n").over(more), F.lit(0)) + 1).alias("best_rank")
+    )
+    return players.join(F.broadcast(ranks), "max_points").select(
+        "user_id", "points", "max_points", "best_rank", "picks_made", "open_left", "picks_needed",
+        (F.col("picks_needed") <= F.col("open_left")).alias("can_be_eligible"),
+    )
