@@ -15,6 +15,7 @@ from touchline.operators.account_groups import duplicate_accounts
 from touchline.operators.picks import with_version, write_bursts
 from touchline.operators.schedule import is_pre_match
 from touchline.operators.standings import prize_candidates
+from touchline.plans.publish import publish
 
 #: Players with one and the same sheet are compared in blocks of about this many, so that tasks share a large group.
 BLOCK = 1000
@@ -63,8 +64,13 @@ def complete_sheets(predictions: DataFrame, fixtures: DataFrame) -> DataFrame:
     )
 
 
-def _shared(sheets: DataFrame) -> DataFrame:
-    """Sheets that several players hold, with their number ``holders``."""
+def shared_sheets(predictions: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Complete sheets that several players hold, with their number ``holders``.
+
+    Complete sheets are few beside the picks; they are written once, so that the
+    picks are grouped once however often the result is joined.
+    """
+    sheets = publish(complete_sheets(predictions, fixtures), "pick-sheets")
     holders = sheets.groupBy("matchday", "picks").agg(F.count("*").alias("holders")).filter("holders > 1")
     return sheets.join(holders, ["matchday", "picks"])
 
@@ -76,7 +82,7 @@ def matching_pick_sheets(predictions: DataFrame, fixtures: DataFrame) -> DataFra
     are dealt into blocks, and each two blocks meet in a join key of their own.
     """
     blocks = F.ceil(F.col("holders") / BLOCK)
-    dealt = _shared(complete_sheets(predictions, fixtures)).select(
+    dealt = shared_sheets(predictions, fixtures).select(
         "user_id", "matchday", "picks", "times", blocks.alias("blocks"), F.pmod(F.xxhash64("user_id"), blocks).alias("block")
     )
     key = ["matchday", "picks", "block_a", "block_b"]
@@ -101,7 +107,7 @@ def sheet_partners(predictions: DataFrame, fixtures: DataFrame) -> DataFrame:
     Players who share exactly the same sheets have the same partners. They count
     as one class, so a sheet copied by a crowd is not expanded into pairs of players.
     """
-    shared = _shared(complete_sheets(predictions, fixtures))
+    shared = shared_sheets(predictions, fixtures)
     players = shared.groupBy("user_id").agg(F.array_sort(F.collect_set(F.struct("matchday", "picks"))).alias("sheets"))
     classes = players.groupBy("sheets").agg(F.min("user_id").alias("class"), F.count("*").alias("players"))
     held = classes.select("class", "players", F.explode("sheets").alias("sheet"))
