@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 import corpus_pipeline
-from touchline.llm.mixing import budgets, count_tokens, mix
+from touchline.llm.mixing import budgets, count_tokens, mix, mix_report
 from touchline.llm.neighbours import LEAF_ROWS, VantageTree, nearest
 from touchline.llm.url_filter import filter_urls
 
@@ -62,6 +62,40 @@ def test_no_document_is_drawn_more_often_than_allowed(spark):
     assert 200 not in {r.id for r in mix(frame, ["source"], {("c",): 0.0}, epochs=1).collect()}
 
 
+def test_mix_report_takes_what_each_row_asks_for(spark):
+    """Made-up sources: one with three epochs, two with unusable limits, one unknown, one without documents."""
+    rng = random.Random(9)
+    leaves = [("a", "en"), ("a", None), ("b", "en"), (None, "de"), ("x", "en"), ("a", "empty")]
+    docs = [(k, None if k % 9 == 0 or leaf[1] == "empty" else "w " * rng.randint(0, 9), *leaf) for k, leaf in enumerate(leaves * 50)]
+    sources = [("a", "crawl", 3), ("b", "curated", None), ("gone", "curated", 0)]
+    asked = [("a", "en", 200), ("a", "en", 250), ("a", "en", -99), ("a", None, 10**9), ("b", "en", 10**6), (None, "de", 40), ("gone", "fr", 7), ("a", "empty", 5)]
+    frame = spark.createDataFrame
+    report, taken = mix_report(
+        frame(docs, "doc_id long, text string, source string, lang string"), frame(sources, "source string, domain string, max_epochs int"),
+        frame([(k, *row) for k, row in enumerate(asked)], "target_id long, source string, lang string, tokens long"),
+    )
+    tokens = {k: (text or "").count("w") for k, text, *_ in docs}
+    limits = {"a": 3}
+    available, wanted, used = Counter(), Counter(), Counter()
+    for k, _, *leaf in docs:
+        available[tuple(leaf)] += tokens[k]
+    for source, lang, n in asked:
+        wanted[source, lang] += max(n, 0)
+    for r in taken.collect():
+        assert r.tokens == tokens[r.doc_id] and tuple(r.path) == docs[r.doc_id][2:] and 1 <= r.times <= limits.get(r.path[0], 1)
+        used[tuple(r.path)] += r.tokens * r.times
+    found = {(r.source, r.lang): r for r in report.collect()}
+    assert report.count() == len(found) == len({*leaves, ("gone", "fr")})
+    for leaf, r in found.items():
+        limit = available[leaf] * limits.get(leaf[0], 1)
+        assert (r.wanted_tokens, r.available_tokens, r.taken_tokens) == (wanted[leaf], available[leaf], used[leaf])
+        assert r.taken_tokens == limit if r.wanted_tokens >= limit else abs(r.taken_tokens - r.wanted_tokens) < 9 and r.taken_tokens <= limit
+        assert r.domain == {"a": "crawl", "b": "curated", "gone": "curated"}.get(leaf[0])
+    empty = mix_report(*(frame([], schema) for schema in (
+        "doc_id long, text string, source string, lang string", "source string, domain string, max_epochs int", "source string, lang string, tokens long")))
+    assert [part.count() for part in empty] == [0, 0]
+
+
 def test_drawn_documents_are_the_first_of_a_seeded_order(spark):
     """Against sorting each leaf by the order's hash."""
     rng = random.Random(3)

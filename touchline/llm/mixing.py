@@ -99,8 +99,15 @@ def mix(
         (list(leaf), *(divmod(round(amounts[leaf]), count) if count else (int(wanted(leaf, weights)), 0)))
         for leaf, count in leaves.items()
     ]
-    plan = docs.sparkSession.createDataFrame(plan, "path array<string>, whole int, rest long")
+    return draw(sizes, docs.sparkSession.createDataFrame(plan, "path array<string>, whole int, rest long"), seed)
 
+
+def draw(sizes: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+    """The documents that ``plan`` takes from each leaf, one row for each use.
+
+    ``sizes``: id, path and tokens of every document. ``plan``: for each path, how
+    many whole epochs to take and the tokens to take from one more, in seeded order.
+    """
     order = F.xxhash64(F.lit(seed), "whole", "id")
     drawn = sizes.join(plan, "path").withColumn("order", order).withColumn("part", F.pmod("order", F.lit(PARTS)))
     drawn = drawn.withColumn("order", F.shiftright("order", 12))
@@ -114,3 +121,36 @@ def mix(
     columns = ["id", "path", "tokens", F.col("whole").alias("epoch")]
     earlier = drawn.where("whole > 0").select("id", "path", "tokens", F.explode(F.sequence(F.lit(0), F.col("whole") - 1)).alias("epoch"))
     return earlier.unionByName(placed.where("rest > 0 and before + size <= rest").select(*columns)).unionByName(last.select(*columns))
+
+
+def mix_report(docs: DataFrame, sources: DataFrame, targets: DataFrame, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Take the tokens asked for of each source and language; returns a report and the documents taken.
+
+    ``docs``: doc_id, text, source and lang. ``sources``: source, domain and
+    max_epochs, how often a document may be taken (once if missing or below 1).
+    ``targets``: source, lang and tokens; several rows add up and negative ones ask
+    for nothing. The report has a row for each source and language of documents or
+    targets, null being a value of its own: tokens wanted, available and taken. What
+    one row lacks is not taken from others. The documents come with their tokens and
+    how often each was taken.
+    """
+    leaf = F.array("source", "lang").alias("path")
+    sizes = publish(docs.select(F.col("doc_id").alias("id"), leaf, count_tokens("text").alias("tokens")), "document-sizes")
+    available = sizes.groupBy("path").agg(F.sum("tokens").alias("available_tokens"))
+    asked = targets.groupBy(leaf).agg(F.sum(F.greatest("tokens", F.lit(0))).alias("wanted_tokens"))
+    number = lambda column: F.coalesce(column, F.lit(0)).cast("long").alias(column)
+    rows = available.join(asked, "path", "full").select("path", F.col("path")[0].alias("source"), number("wanted_tokens"), number("available_tokens"))
+    epochs = F.greatest(F.coalesce("max_epochs", F.lit(1)), F.lit(1))
+    rows = publish(rows.join(sources.select("source", "domain", "max_epochs"), "source", "left").withColumn("max_epochs", epochs), "mix-plan")
+
+    take = F.least("wanted_tokens", F.col("available_tokens") * F.col("max_epochs"))
+    plan = rows.where("available_tokens > 0").withColumn("take", take).selectExpr(
+        "path", "int(take div available_tokens) AS whole", "take % available_tokens AS rest"
+    )
+    taken = draw(sizes, plan, seed).groupBy("id", "path", "tokens").agg(F.count("*").alias("times"))
+    taken = publish(taken.select(F.col("id").alias("doc_id"), "path", "tokens", "times"), "mix-documents")
+    used = taken.groupBy("path").agg(F.sum(F.col("tokens") * F.col("times")).alias("taken_tokens"))
+    report = rows.join(used, "path", "left").select(
+        "domain", F.col("path")[1].alias("lang"), "source", "wanted_tokens", "available_tokens", number("taken_tokens")
+    )
+    return report, taken

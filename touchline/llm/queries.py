@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.llm.exact_dedup import find_repeats, text_digests, write_history
 from touchline.llm.language_model import score_texts
 from touchline.llm.license_notices import scan_licenses
-from touchline.llm.mixing import mix
+from touchline.llm.mixing import mix, mix_report
 from touchline.llm.neighbours import nearest
 from touchline.llm.packing import pack
 from touchline.llm.sharding import deal
@@ -107,6 +107,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix(docs, MIX_TREE, MIX_WEIGHTS, share=1.0, epochs=4).select(F.col("id").alias("doc_id"), "path", "tokens", "epoch")
 
 
+def corpus_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens wanted, available and taken for each source and language; writes which documents are taken and how often."""
+    report, _ = mix_report(*(_read(spark, data_dir, table) for table in ("documents", "corpus_sources", "mix_targets")))
+    return report
+
+
 #: Documents at least this likely to be toxic are rejected.
 TOXIC_SCORE = 0.3
 
