@@ -1,7 +1,7 @@
 """Scoring texts by prediction by partial matching (PPM) over bytes.
 
-The model is the counts of all runs of five bytes: what followed each context of
-four. To predict a byte, the longest known context gives each byte it has seen
+The model is the counts of all runs of six bytes: what followed each context of
+five. To predict a byte, the longest known context gives each byte it has seen
 its share and keeps some for an escape; the escape passes on to the context
 without its first byte, where bytes already offered are left out, and in the end
 to all bytes alike. The chance of a byte depends on its run alone, so those of
@@ -25,7 +25,9 @@ from touchline.llm.files import locate
 from touchline.plans.publish import publish
 from touchline.session import new_run_dir
 
-DEPTH = 4
+DEPTH = 5
+#: What each byte seen in a context gives of its count to the escape from it.
+KEPT_BACK = 0.5
 #: Stands for the end of a text; no UTF-8 text contains this byte.
 END = 0xFF
 #: Runs beyond this part of all bytes are looked up in memory, the others in the shuffle.
@@ -103,10 +105,10 @@ def gram_logs(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.nd
             else:
                 offered = ((pairs > 0) * singles).sum(axis=1)[grams >> 8 & 255]
         new = kinds - kinds_before
-        size = np.maximum(1, total - offered + new)
+        size = total - offered
         known, escaped = open_ & (here > 0), open_ & (here == 0) & (new > 0)
-        logs[known] += np.log10(here[known] / size[known])
-        logs[escaped] += np.log10(new[escaped] / size[escaped])
+        logs[known] += np.log10((here[known] - KEPT_BACK) / size[known])
+        logs[escaped] += np.log10(KEPT_BACK * new[escaped] / size[escaped])
         open_ &= here == 0
         kinds_before, longer_context, longer_first, longer_seen, longer_at = kinds, context, first, seen, at
     logs[open_] -= np.log10(256 - kinds_before[open_])
@@ -153,7 +155,7 @@ class PartialMatching:
         for row in self.grams.groupBy(F.col("gram").bitwiseAND(F.lit(0xFFFF)).alias("pair")).agg(F.sum("n").alias("n")).collect():
             self.pairs[row.pair >> 8, row.pair & 255] = row.n
         context = Window.partitionBy(F.shiftright("gram", 8))
-        log = F.log10(F.col("n") / (F.sum("n").over(context) + F.count("*").over(context)))
+        log = F.log10((F.col("n") - KEPT_BACK) / F.sum("n").over(context))
         common = self.grams.select("gram", "n", log.alias("log")).where(F.col("n") > COMMON_RUNS * int(self.pairs.sum()))
         #: Where the logs of common runs are.
         self.common = new_run_dir(docs.sparkSession, "common-runs")
