@@ -34,6 +34,13 @@ def test_rank_window_runs_over_the_points_histogram(spark, sf_dir):
         assert "sum(_n" in line, line
 
 
+def test_players_and_matchdays_are_not_shuffled_together(spark, sf_dir):
+    plan = physical(jobs.matchday_standings(spark, sf_dir))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("sum(n#" in line for line in windows), plan
+    assert "hashpartitioning(matchday" in plan and not re.search(r"hashpartitioning\(user_id#\d+, matchday#\d+, \d+\).*\n.*Generate", plan), plan
+
+
 def test_fixture_filters_and_columns_reach_the_scan(spark, sf_dir):
     plan = physical(jobs.open_fixtures(spark, sf_dir))
     assert re.search(r"PushedFilters: \[.*GreaterThan\(kickoff_utc", plan), plan

@@ -16,7 +16,7 @@ so its size is bounded by the fixture dimension, never by the player count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -160,34 +160,53 @@ def leaderboard(profiles: DataFrame, predictions: DataFrame, fixtures: DataFrame
     return board.orderBy("rank", "full_name", "user_id") if ordered else board
 
 
+#: A player's matchdays in order, each with the total after the one before.
+MATCHDAY_TOTALS = (
+    "array<struct<matchday: int, points: bigint, correct_picks: bigint, total_points: bigint, last_matchday: int, last_total: bigint>>"
+)
+
+
 def matchday_standings(profiles: DataFrame, predictions: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Every player's points in each matchday with a finished fixture, the running total and the rank after it.
 
     ``rank_change`` is positive for a climb since the previous such matchday. A
     postponed fixture counts in its own matchday. Ranks come from a histogram of
     totals for each matchday, as in :func:`rank_by`.
+
+    A player's season is summed up within one row and becomes a row for each
+    matchday last, so only picks and players are shuffled, never their product
+    with the matchdays.
     """
     played = fixtures.filter((F.col("status") == rules.FINISHED) & F.col("matchday").isNotNull())
     days = played.select(F.col("id").alias("fixture_id"), "matchday")
     earned = scored_picks(predictions, fixtures).join(days, "fixture_id").groupBy("user_id", "matchday").agg(
         F.sum("points").alias("points"), F.count_if("correct").alias("correct_picks")
     )
-    season = days.agg(F.array_sort(F.collect_set("matchday")).alias("matchdays"))
-    grid = profiles.select(F.col("id").alias("user_id")).crossJoin(F.broadcast(season)).select(
-        "user_id", F.explode("matchdays").alias("matchday")
+    won = earned.groupBy("user_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("matchday", F.struct("points", "correct_picks")))).alias("won")
     )
-    player = Window.partitionBy("user_id").orderBy("matchday")
-    number = lambda column: F.coalesce(F.col(column), F.lit(0)).cast("long").alias(column)
-    totals = grid.join(earned, ["user_id", "matchday"], "left").select(
-        "user_id", "matchday", number("points"), number("correct_picks")
-    ).withColumn("total_points", F.sum("points").over(player))
+    season = days.agg(F.array_sort(F.collect_set("matchday")).alias("matchdays"))
+
+    def add_day(rows: Column, day: Column) -> Column:
+        number = lambda value: F.coalesce(value, F.lit(0)).cast("long")
+        before, today = F.try_element_at(rows, F.lit(-1)), F.try_element_at("won", day)
+        points = number(today["points"])
+        return F.concat(rows, F.array(F.struct(
+            day.alias("matchday"), points.alias("points"), number(today["correct_picks"]).alias("correct_picks"),
+            (number(before["total_points"]) + points).alias("total_points"),
+            before["matchday"].alias("last_matchday"), before["total_points"].alias("last_total"),
+        )))
+
+    seasons = profiles.select(F.col("id").alias("user_id")).join(won, "user_id", "left").crossJoin(F.broadcast(season))
+    totals = seasons.select("user_id", F.inline(F.aggregate("matchdays", F.array().cast(MATCHDAY_TOTALS), add_day)))
     ahead = Window.partitionBy("matchday").orderBy(F.desc("total_points")).rowsBetween(Window.unboundedPreceding, -1)
     ranks = totals.groupBy("matchday", "total_points").agg(F.count("*").alias("n")).select(
         "matchday", "total_points", (F.coalesce(F.sum("n").over(ahead), F.lit(0)) + 1).alias("rank")
     )
-    return totals.join(ranks, ["matchday", "total_points"]).select(
-        "user_id", "matchday", "points", "correct_picks", "total_points", "rank",
-        (F.lag("rank").over(player) - F.col("rank")).alias("rank_change"),
+    last = ranks.select(F.col("matchday").alias("last_matchday"), F.col("total_points").alias("last_total"), F.col("rank").alias("last_rank"))
+    ranked = totals.join(F.broadcast(ranks), ["matchday", "total_points"]).join(F.broadcast(last), ["last_matchday", "last_total"], "left")
+    return ranked.select(
+        "user_id", "matchday", "points", "correct_picks", "total_points", "rank", (F.col("last_rank") - F.col("rank")).alias("rank_change")
     )
 
 
