@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +46,10 @@ def test_a_broken_run_goes_on_and_a_further_one_changes_nothing(spark, small_dir
     first = run()
     got = spark_rows(first.predictions)
     assert got == expected, diff(got, expected)
+    # The exported picks are laid out once, in files that keep random ids short.
+    assert "start_predictions" not in os.listdir(folder)
+    file = glob.glob(f"{folder}/picks/store/picks/*/*/*.parquet")[0]
+    assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
     assert {r.source for r in first.refused.select("source").distinct().collect()} == {"signups", "profile_edits", "setting_requests", "pick_attempts"}
     before, refused = versions(), first.refused.count()
     again = run()

@@ -91,16 +91,15 @@ def catch_up(tables: Store, landed: Callable[[str], str], folder: str, as_of: cl
     profiles.apply("profile_edits", tables.profile_edits, "seq", players.update_profiles)
     profiles.apply("setting_requests", tables.setting_requests, "seq", players.apply_setting_changes)
 
-    for name in ("fixtures", "predictions"):
-        if not store.committed(f"start_{name}"):
-            store.write(f"start_{name}", 0, tables.table(name))
-    start = store.latest("start_fixtures", FIXTURES), store.latest("start_predictions", PREDICTIONS)
-    fixtures = streams.stream_fixture_sync(spark, start[0], tables.team_aliases, landed("feed_payloads"), f"{folder}/feed")
-    written = streams.stream_predictions(spark, start[1], tables.fixture_versions, landed("pick_attempts"), f"{folder}/picks")
+    if not store.committed("start_fixtures"):
+        store.write("start_fixtures", 0, tables.fixtures)
+    start = store.latest("start_fixtures", FIXTURES)
+    fixtures = streams.stream_fixture_sync(spark, start, tables.team_aliases, landed("feed_payloads"), f"{folder}/feed")
+    # The stream lays the exported picks out on its first run and keeps its own table from then on.
+    written = streams.stream_predictions(spark, tables.predictions, tables.fixture_versions, landed("pick_attempts"), f"{folder}/picks")
 
     runs = store.committed("auto_picks")
-    automatic = store.history("auto_picks", PREDICTIONS, runs[-1] if runs else -1)
-    picks = autopick.insert_auto_picks(written, automatic)
+    picks = autopick.insert_auto_picks(written, store.history("auto_picks", PREDICTIONS, runs[-1])) if runs else written
     added = auto_pick_tick(profiles.now(), picks, fixtures, as_of).added
     added = store.write("auto_picks", runs[-1] + 1 if runs else 0, added)
 
