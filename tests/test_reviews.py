@@ -9,9 +9,10 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from tests.test_rules import fixture_row
-from touchline.operators import picks, quality
+from touchline.operators import account_groups, picks, quality
 from touchline.operators.account_groups import linked_groups
 from touchline.operators.order_statistics import MIDDLE, nearest_rank, values_at
+from touchline.plans.publish import publish
 from touchline.sources.tables import FIXTURES, PREDICTIONS, PROFILES, SCHEMAS
 
 NOON = datetime(2025, 1, 18, 12, tzinfo=timezone.utc)
@@ -29,6 +30,20 @@ def test_long_chains_and_common_contacts_form_one_group_each(spark):
     assert len(found) == len(expected) and {r.id: r.group_id for r in found} == expected
 
 
+def test_only_accounts_that_tie_contacts_together_are_passed_on(spark, monkeypatch):
+    rounds = []
+
+    def written(df, name):
+        rounds.extend([df.count()] * (name == "account-moves"))
+        return publish(df, name)
+
+    monkeypatch.setattr(account_groups, "publish", written)
+    links = [(f"m{k:03d}", "mail") for k in range(200)] + [("z1", "mail"), ("z1", "phone"), ("a1", "phone"), ("b1", "other"), ("b2", "other")]
+    found = {r.id: r.group_id for r in linked_groups(spark.createDataFrame(links, "id string, contact string")).collect()}
+    assert found == {id_: "b1" if contact == "other" else "a1" for id_, contact in links}
+    assert rounds and max(rounds) == 1  # z1 alone has two contacts
+
+
 def test_bursts_across_slices_of_time(spark):
     rng = random.Random(5)
     seconds = [600 * 3 + rng.choice([-70, -59, -30, 0, 0, 29, 30, 31, 60, 90]) + rng.choice([0, 0.000001]) for _ in range(60)]

@@ -1,6 +1,7 @@
 """Accounts that belong together: linked by a shared email or phone, directly or through others.
 
-Accounts take the smallest id that they know of. In each round an account hears
+Most accounts share one contact at most and simply belong to it. Those with several
+tie contacts together and take the smallest id that they know of. In each round one hears
 of smaller ids through its emails and phones, passes them on to the account that
 it followed so far, and then follows whom that one follows. So even a long chain
 is one group after a few rounds. A value shared by very many accounts is a large
@@ -30,18 +31,34 @@ def contact_links(signups: DataFrame) -> DataFrame:
 def linked_groups(links: DataFrame) -> DataFrame:
     """``id, group_id``: the smallest id that each one reaches through shared contacts.
 
-    ``links``: id and contact. Ids that share no contact are left out. Each round
-    is written to the session's shared folder, so a lost executor costs one round.
+    ``links``: id and contact. Ids that share no contact are left out. Only ids
+    with several shared contacts tie contacts together; all others go with the one they have.
     """
     shared = links.groupBy("contact").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    links = publish(links.join(shared, "contact", "left_semi").distinct(), "contact-links")
+    shared = publish(shared.select("contact", "low"), "shared-contacts")
+    held = links.join(shared.select("contact"), "contact", "left_semi")
+    held = publish(held.groupBy("id").agg(F.collect_set("contact").alias("contacts")), "held-contacts")
+    ties = held.filter(F.size("contacts") > 1).select("id", F.explode("contacts").alias("contact"))
+    tied = _follow(ties).groupBy("contact").agg(F.min("group_id").alias("tie"))
+    contacts = shared.join(tied, "contact", "left").select("contact", "low", F.coalesce("tie", "contact").alias("tie"), F.col("tie").isNotNull().alias("tied"))
+    lowest = contacts.groupBy("tied", "tie").agg(F.min("low").alias("group_id"))
+    groups = contacts.join(lowest, ["tied", "tie"]).select("contact", "group_id")
+    return publish(held.select("id", F.array_min("contacts").alias("contact")).join(groups, "contact").select("id", "group_id"), "account-groups")
+
+
+def _follow(links: DataFrame) -> DataFrame:
+    """``contact, group_id``: the smallest id of ``links`` that each contact reaches.
+
+    Each round is written to the session's shared folder, so a lost executor costs one round.
+    """
+    links = publish(links, "contact-links")
     groups = publish(links.select("id", F.col("id").alias("group_id")).distinct(), "account-groups")
     state = None
     while True:
         seen = groups.agg(F.sum(F.xxhash64("id", "group_id").cast("decimal(38,0)"))).first()[0]
-        if seen == state:
-            return groups
         told = links.join(groups, "id")
+        if seen == state:
+            return told.select("contact", "group_id")
         lowest = told.groupBy("contact").agg(F.min("group_id").alias("low"))
         heard = told.join(lowest, "contact").select("id", "group_id", "low")
         moved = heard.select("id", "low").unionByName(heard.select(F.col("group_id").alias("id"), "low"))
