@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
@@ -44,6 +45,17 @@ def test_only_accounts_that_tie_contacts_together_are_passed_on(spark, monkeypat
     assert rounds and max(rounds) == 1  # z1 alone has two contacts
 
 
+@pytest.mark.parametrize("splits", [2, 6])
+def test_checks_of_picks_have_more_tasks_on_a_larger_table(spark, splits):
+    frame = spark.createDataFrame
+    predictions = frame(spark.sparkContext.parallelize([("a", 1, "H", NOON, "manual", None)] * 6, splits), PREDICTIONS)
+    found = quality.constraint_violations(
+        frame([], PROFILES), frame([], SCHEMAS["signups"]), frame([], FIXTURES), predictions, frame([], SCHEMAS["reminder_log"])
+    )
+    plan = found.quarantine._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\(user_id#\d+, {splits * quality.PARTS_PER_SPLIT}\)", plan), plan
+
+
 def test_bursts_across_slices_of_time(spark):
     rng = random.Random(5)
     seconds = [600 * 3 + rng.choice([-70, -59, -30, 0, 0, 29, 30, 31, 60, 90]) + rng.choice([0, 0.000001]) for _ in range(60)]

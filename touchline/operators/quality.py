@@ -48,6 +48,10 @@ NOT_NULL = {
 }
 
 
+#: Tasks that check picks, for each split in which the table is read. A larger table has more splits, so no task grows with it.
+PARTS_PER_SPLIT = 8
+
+
 @dataclass
 class Violations:
     counts: DataFrame
@@ -89,7 +93,8 @@ def constraint_violations(profiles: DataFrame, signups: DataFrame, fixtures: Dat
 
     players = profiles.join(accounts.withColumnRenamed("user_id", "id"), "id", "left")
     players = players.withColumns({"_id": _repeated("id"), "_phone": _repeated("phone")})
-    picks = predictions.drop("auto_reasoning").join(played, "fixture_id", "left").join(accounts, "user_id", "left")
+    picks = predictions.drop("auto_reasoning").join(played, "fixture_id", "left")
+    picks = picks.repartition(PARTS_PER_SPLIT * predictions.rdd.getNumPartitions(), "user_id").join(accounts, "user_id", "left")
     picks = picks.withColumn("_key", _repeated("user_id", "fixture_id"))
     reminders = reminder_log.join(accounts, "user_id", "left").withColumn("_key", _repeated("user_id", "matchday"))
     parts = [
