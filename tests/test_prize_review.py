@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 from itertools import combinations
@@ -10,7 +11,8 @@ from itertools import combinations
 from tests.test_rules import fixture_row
 from touchline import jobs
 from touchline.expected_sql import expected_sql
-from touchline.operators import fair_play, fixture_history, standings
+from touchline.operators import account_groups, fair_play, fixture_history, standings
+from touchline.plans.publish import publish
 from touchline.sources.tables import FIXTURES, PREDICTIONS, PROFILES, SCHEMAS
 
 NOON = datetime(2025, 1, 18, 12, tzinfo=timezone.utc)
@@ -50,6 +52,22 @@ def test_matching_sheets_equal_brute_force(spark, monkeypatch):
     assert {r.user_id: r.partners for r in fair_play.sheet_partners(*tables).collect()} == partners
 
 
+def test_sheets_send_a_player_once_and_links_need_no_profiles(spark, capsys):
+    """Long ids make up most of what is shuffled, so players are not sent for each matchday or for a column nobody reads."""
+    fixtures = publish(spark.createDataFrame([fixture_row(f, matchday=f % 2) for f in range(4)], FIXTURES), "fixtures")
+    picks = publish(spark.createDataFrame([(user, f, "H", NOON, "manual", None) for user in "ab" for f in range(4)], PREDICTIONS), "predictions")
+    sheets = fair_play.complete_sheets(picks, fixtures, times=False)
+    sheets.explain()
+    assert sorted(re.findall(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", capsys.readouterr().out))) == ["matchday", "user_id"]
+    assert sorted(tuple(r) for r in sheets.collect()) == [(user, day, ["H", "H"]) for user in "ab" for day in (0, 1)]
+
+    signups = spark.createDataFrame([(user, "one@example.com", None, NOON) for user in "ab"], SCHEMAS["signups"])
+    linked = account_groups.duplicate_accounts(signups, spark.createDataFrame([("a", "a", None, 20, NOON, False, None)], PROFILES))
+    linked.select("id", "accounts").explain()
+    assert "LeftOuter" not in capsys.readouterr().out
+    assert sorted(tuple(r) for r in linked.collect()) == [("a", "a", 2, True), ("b", "a", 2, False)]
+
+
 def test_late_picks_and_their_reasons(spark):
     fixtures = [
         fixture_row(1, "FINISHED", hours(0), 1, 0), fixture_row(2, "TIMED", hours(-5)), fixture_row(3, "TIMED", hours(48)),

@@ -76,7 +76,7 @@ def duplicate_accounts(signups: DataFrame, profiles: DataFrame) -> DataFrame:
     """
     groups = linked_groups(contact_links(signups))
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("accounts"))
-    players = profiles.select("id", F.lit(True).alias("registered")).distinct()
+    players = profiles.select("id").distinct().withColumn("registered", F.lit(True))
     return groups.join(sizes, "group_id").join(players, "id", "left").select(
         "id", "group_id", "accounts", F.coalesce("registered", F.lit(False)).alias("registered")
     )

@@ -49,28 +49,33 @@ def pick_lock_audit(predictions: DataFrame, fixtures: DataFrame, fixture_version
     )
 
 
-def complete_sheets(predictions: DataFrame, fixtures: DataFrame) -> DataFrame:
-    """``user_id, matchday, picks, times``: own picks of players who picked every fixture of a matchday, by fixture id."""
+def complete_sheets(predictions: DataFrame, fixtures: DataFrame, times: bool = True) -> DataFrame:
+    """``user_id, matchday, picks``: own picks of players who picked every fixture of a matchday, by fixture id.
+
+    ``times``, when each was written, comes along if wanted. Picks are shuffled as
+    one row for each player, so that long ids are sent once and not with every matchday.
+    """
     matchday = Window.partitionBy("matchday")
     days = fixtures.filter("matchday IS NOT NULL").select(
         F.col("id").alias("fixture_id"), "matchday", F.count("*").over(matchday).alias("fixtures")
     )
+    entry = F.struct("matchday", "fixtures", "fixture_id", "pick", *(["updated_at"] if times else []))
     own = predictions.filter("source = 'manual'").join(days, "fixture_id")
-    sheets = own.groupBy("user_id", "matchday", "fixtures").agg(
-        F.array_sort(F.collect_list(F.struct("fixture_id", "pick", "updated_at"))).alias("sheet")
-    )
-    return sheets.filter(F.size("sheet") == F.col("fixtures")).select(
-        "user_id", "matchday", F.col("sheet.pick").alias("picks"), F.col("sheet.updated_at").alias("times")
-    )
+    players = own.groupBy("user_id").agg(F.array_sort(F.collect_list(entry)).alias("own"))
+    picked_on = lambda day: F.filter("own", lambda pick: pick["matchday"] == day)
+    begun = F.array_distinct(F.transform("own", lambda pick: F.struct(pick["matchday"].alias("matchday"), pick["fixtures"].alias("fixtures"))))
+    complete = F.filter(begun, lambda day: F.size(picked_on(day["matchday"])) == day["fixtures"])
+    sheets = players.select("user_id", "own", F.explode(complete["matchday"]).alias("matchday")).withColumn("sheet", picked_on(F.col("matchday")))
+    return sheets.select("user_id", "matchday", F.col("sheet.pick").alias("picks"), *([F.col("sheet.updated_at").alias("times")] if times else []))
 
 
-def shared_sheets(predictions: DataFrame, fixtures: DataFrame) -> DataFrame:
+def shared_sheets(predictions: DataFrame, fixtures: DataFrame, times: bool = True) -> DataFrame:
     """Complete sheets that several players hold, with their number ``holders``.
 
     Complete sheets are few beside the picks; they are written once, so that the
     picks are grouped once however often the result is joined.
     """
-    sheets = publish(complete_sheets(predictions, fixtures), "pick-sheets")
+    sheets = publish(complete_sheets(predictions, fixtures, times), "pick-sheets")
     holders = sheets.groupBy("matchday", "picks").agg(F.count("*").alias("holders")).filter("holders > 1")
     return sheets.join(holders, ["matchday", "picks"])
 
@@ -107,7 +112,7 @@ def sheet_partners(predictions: DataFrame, fixtures: DataFrame) -> DataFrame:
     Players who share exactly the same sheets have the same partners. They count
     as one class, so a sheet copied by a crowd is not expanded into pairs of players.
     """
-    shared = shared_sheets(predictions, fixtures)
+    shared = shared_sheets(predictions, fixtures, times=False)
     players = shared.groupBy("user_id").agg(F.array_sort(F.collect_set(F.struct("matchday", "picks"))).alias("sheets"))
     classes = players.groupBy("sheets").agg(F.min("user_id").alias("class"), F.count("*").alias("players"))
     held = classes.select("class", "players", F.explode("sheets").alias("sheet"))
@@ -137,8 +142,12 @@ def prize_places(candidates: DataFrame) -> DataFrame:
 
 def prize_review(profiles: DataFrame, predictions: DataFrame, fixtures: DataFrame, fixture_versions: DataFrame,
                  signups: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Everyone eligible for a prize with their place and the evidence to look at; evidence moves nobody."""
-    places = prize_places(prize_candidates(profiles, predictions, fixtures)).withColumn("caller", F.lower("user_id"))
+    """Everyone eligible for a prize with their place and the evidence to look at; evidence moves nobody.
+
+    Candidates are written once, as their places are counted in several steps.
+    """
+    candidates = prize_candidates(profiles, predictions, fixtures).drop("full_name")
+    places = prize_places(publish(candidates, "prize-candidates")).withColumn("caller", F.lower("user_id"))
     linked = duplicate_accounts(signups, profiles).select(F.col("id").alias("user_id"), (F.col("accounts") - 1).alias("linked_accounts"))
     bursts = write_bursts(attempts).select(F.col("actor_id").alias("caller"), "burst_writes")
     late = pick_lock_audit(predictions, fixtures, fixture_versions).groupBy("user_id").agg(F.count("*").alias("late_picks"))
